@@ -176,30 +176,35 @@ def ingest_all_feeds(spark: SparkSession, log: DataFrame, lines: DataFrame, feed
     return df, rejected, failures
 
 
-# Backlog report of one run of ad_archive: ranges by the skip rule, with the
-# records and payload bytes they hold.
-INGEST_INCREMENTAL_SQL = f"""
-WITH {RECORDS_CTE}, {committed_cte('ad_archive')},
-f AS (SELECT * FROM feeds WHERE feed = 'ad_archive'),
+def ingest_ranges_cte(feed: str, skip_rule: bool = True) -> str:
+    """DuckDB statement of the ranges an incremental run of ``feed`` copies:
+    ``r(partition, from_offset, until_offset)`` and the feed row ``f``."""
+    resumed = ("CASE WHEN c.committed > earliest THEN c.committed "
+               "ELSE least(earliest + (SELECT skip FROM f), \"end\") END") if skip_rule else \
+        "greatest(c.committed, earliest)"
+    return f"""{RECORDS_CTE}, {committed_cte(feed)},
+f AS (SELECT * FROM feeds WHERE feed = '{feed}'),
 bounds AS (
   SELECT "partition", min("offset") AS earliest, max("offset") + 1 AS "end"
   FROM recs WHERE topic = (SELECT topic FROM f)
     AND "partition" >= 0 AND "partition" < (SELECT part_num FROM f)
   GROUP BY 1),
-r AS (
-  SELECT b."partition",
-         CASE WHEN c.committed IS NULL THEN earliest
-              WHEN c.committed > earliest THEN c.committed
-              ELSE least(earliest + (SELECT skip FROM f), "end") END AS from_offset,
-         "end"
-  FROM bounds b LEFT JOIN committed c USING ("partition"))
-SELECT (SELECT topic FROM f) AS topic, r."partition", from_offset,
-       greatest("end", from_offset) AS until_offset,
+r0 AS (
+  SELECT b."partition", CASE WHEN c.committed IS NULL THEN earliest ELSE {resumed} END AS from_offset, "end"
+  FROM bounds b LEFT JOIN committed c USING ("partition")),
+r AS (SELECT "partition", from_offset, greatest("end", from_offset) AS until_offset FROM r0)"""
+
+
+# Backlog report of one run of ad_archive: ranges by the skip rule, with the
+# records and payload bytes they hold.
+INGEST_INCREMENTAL_SQL = f"""
+WITH {ingest_ranges_cte('ad_archive')}
+SELECT (SELECT topic FROM f) AS topic, r."partition", from_offset, until_offset,
        count(x."offset") AS n_records,
        CAST(coalesce(sum(octet_length(x."value")), 0) AS BIGINT) AS n_bytes
 FROM r LEFT JOIN recs x
   ON x.topic = (SELECT topic FROM f) AND x."partition" = r."partition"
- AND x."offset" >= from_offset AND x."offset" < greatest("end", from_offset)
+ AND x."offset" >= from_offset AND x."offset" < until_offset
 GROUP BY ALL
 """
 
