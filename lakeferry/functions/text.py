@@ -34,3 +34,9 @@ def trim_json_ws(col: Column | str) -> Column:
     """Strip the whitespace JSON allows around a value (space, tab, CR, LF)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+
+
+def trim_unicode_ws(col: Column | str) -> Column:
+    """Strip surrounding Unicode whitespace (including no-break spaces)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
