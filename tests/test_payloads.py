@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from lakeferry.functions.beacons import beacon_columns
 from lakeferry.functions.protobuf import decode_app_event, decode_app_events
 from lakeferry.functions.text import utf8_text
