@@ -23,11 +23,15 @@ def distinct_records(log: DataFrame, *cols: str) -> DataFrame:
     """One row per (topic, partition, offset) carrying ``cols``.
 
     The key columns and the requested columns are projected first so that the
-    shuffle of the de-duplication moves only what is asked for.  The shuffle is
-    hashed on the full record key, which spreads a hot partition over all
-    reducers."""
+    shuffle of the de-duplication moves only what is asked for.  Rows sharing
+    a record key are landed copies of one record, identical in every column,
+    so a plain ``distinct`` over the projection removes them; it stays a
+    hash aggregation even with binary payloads (keeping ``first`` of a binary
+    column would force a sort-based aggregation with a sort on both sides of
+    the shuffle).  The shuffle hashes the whole row, record key included,
+    which spreads a hot partition over all reducers."""
     wanted = RECORD_KEY + [c for c in cols if c not in RECORD_KEY]
-    return log.select(*wanted).dropDuplicates(RECORD_KEY)
+    return log.select(*wanted).distinct()
 
 
 def of_topic(log: DataFrame, topic: str | None) -> DataFrame:

@@ -155,18 +155,25 @@ def scan_next_n(log: DataFrame, topic: str, positions: dict[int, int], n: int) -
     return scan_between_positions(log, topic, v.select(*PART, "offset"), stops)
 
 
-def records_in_ranges(log: DataFrame, ranges: DataFrame, *cols: str, n_ranges: int | None = None) -> DataFrame:
+def records_in_ranges(log: DataFrame, ranges: DataFrame, *cols: str, n_ranges: int | None = None,
+                      known: list | None = None) -> DataFrame:
     """Distinct records inside the ranges with the range bounds attached:
     topic, partition, offset, from_offset, until_offset and ``cols``.
 
     The scan is narrowed by literal bounds and the partitions named, so the
-    reader skips everything else before the de-duplication shuffle."""
+    reader skips everything else before the de-duplication shuffle.  ``known``
+    may carry the ranges as (topic, partition, from, until) tuples already on
+    the driver, which saves computing the bounds again."""
     live = ranges.where(F.col("from_offset") < F.col("until_offset"))
-    parts = sorted({(r.topic, r.partition) for r in live.select(*PART).distinct().collect()})
-    if not parts:
+    if known is None:
+        known = [tuple(r) for r in live.select(*RANGE_COLUMNS).collect()]
+    known = [k for k in known if k[2] < k[3]]
+    if not known:
         narrowed = log.limit(0)
     else:
-        narrowed = _literal_bounds(log, live).where(
-            F.col("partition").isin(*sorted({p for _, p in parts})))
+        narrowed = log.where(F.col("topic").isin(*sorted({k[0] for k in known}))
+                             & F.col("partition").isin(*sorted({k[1] for k in known}))
+                             & (F.col("offset") >= F.lit(min(k[2] for k in known)))
+                             & (F.col("offset") < F.lit(max(k[3] for k in known))))
     recs = distinct_records(narrowed, *cols)
-    return join_ranges(recs, live, n_ranges=n_ranges if n_ranges is not None else len(parts))
+    return join_ranges(recs, live, n_ranges=n_ranges if n_ranges is not None else len(known))

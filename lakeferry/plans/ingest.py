@@ -19,9 +19,11 @@ so each record lands exactly once in the committed output.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,13 @@ from lakeferry.operators.resume import ingest_ranges
 from lakeferry.operators.scans import records_in_ranges
 from lakeferry.plans.lake import LINE_SCHEMA, PLAN_SCHEMA, Lake
 from lakeferry.plans.sqlparts import RECORDS_CTE, committed_cte
+from lakeferry.sinks import fs
 from lakeferry.sinks.archive import claim_run_dir, write_sequence_file, write_text
 from lakeferry.sources.checkpoints import committed_offsets
 from lakeferry.sources.feeds import Feed, FeedError, load_feed, load_feeds
 
+# Feeds ingested at the same time by ingest_all_feeds.
+MAX_CONCURRENT_FEEDS = 4
 REPORT_SCHEMA = ("topic string, partition int, from_offset bigint, until_offset bigint, "
                  "n_records bigint, n_bytes bigint")
 
@@ -54,9 +59,11 @@ def _ms_ts(ms: int) -> datetime:
 
 
 def plan_ranges(log: DataFrame, lines: DataFrame, feeds: DataFrame, feed: Feed,
-                skip_rule: bool = True, on_missing: str = "earliest") -> DataFrame:
+                skip_rule: bool = True, on_missing: str = "earliest",
+                committed: DataFrame | None = None) -> DataFrame:
     """The ranges the next run of ``feed`` copies (one row per partition)."""
-    committed = committed_offsets(lines, feeds, feed.feed)
+    if committed is None:
+        committed = committed_offsets(lines, feeds, feed.feed)
     bounds = simple_bounds(log, feed.topic)
     return ingest_ranges(committed, bounds, feed.part_num, feed.skip if skip_rule else None, on_missing)
 
@@ -67,12 +74,12 @@ def _store_plan(spark: SparkSession, lake: Lake, feed: Feed, run_ms: int, ranges
         lake.plan_path(feed.feed, run_ms))
 
 
-def write_payloads(records: DataFrame, reader: str, path: str) -> dict:
+def write_payloads(records: DataFrame, reader: str, path: str, counts: tuple[int, int] | None = None) -> dict:
     """Archive payloads with the feed's reader; null payloads (and, for text,
     payloads with line breaks) are dropped and counted."""
     values = records.select("value")
     if reader == "bytebuffer":
-        rep = write_sequence_file(values, path, on_null="drop")
+        rep = write_sequence_file(values, path, on_null="drop", counts=counts)
     elif reader == "string":
         rep = write_text(values, path, on_bad="drop")
     else:
@@ -95,7 +102,8 @@ def commit_run(spark: SparkSession, lake: Lake, feed: Feed, run_ms: int, ranges:
     text = [f"{p}{feed.delimiter}{off}" for p, off in sorted(positions.items())]
     text.append(f"100{feed.delimiter}{run_ms}")
     ck_dir = f"{lake.dir(feed.output_base_dir)}/offsets/{run_ms}"
-    spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.mode("overwrite").text(ck_dir)
+    # One line per partition: a small file the driver writes directly.
+    fs.write_small_text(spark, f"{ck_dir}/part-00000", "".join(t + "\n" for t in text))
     written_at = datetime.now(timezone.utc)
     rows = [(feed.feed, f"{ck_dir}/part-00000", written_at, i + 1, t) for i, t in enumerate(text)]
     lake.append_lines(spark.createDataFrame(rows, LINE_SCHEMA), feed.feed, run_ms)
@@ -115,15 +123,20 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
     if not feed.reader_ok:
         raise FeedError(f"feed {feed.feed}: reader {feed.reader!r} is not one of bytebuffer, string")
     all_lines = lake.all_lines(lines)
+    # One row per committed partition; reused by the plan and the carry-over.
+    committed = committed_offsets(all_lines, feeds, feed.feed).collect()
+    committed_df = spark.createDataFrame(
+        [(c.feed, c.topic, c.partition, c.offset) for c in committed],
+        "feed string, topic string, partition int, offset bigint")
     pending = lake.pending_runs(feed.feed)
     if pending:
         run_ms = pending[0]
         ranges = lake.read_plan(feed.feed, run_ms).orderBy("partition").collect()
     else:
-        planned = ends if ends is not None else plan_ranges(log, all_lines, feeds, feed, skip_rule, on_missing)
+        planned = ends if ends is not None else plan_ranges(log, all_lines, feeds, feed, skip_rule, on_missing,
+                                                            committed=committed_df)
         ranges = planned.select("topic", "partition", "from_offset", "until_offset").orderBy("partition").collect()
         _store_plan(spark, lake, feed, run_ms, ranges)
-    committed = committed_offsets(all_lines, feeds, feed.feed).collect()
     in_plan = {r.partition for r in ranges}
     carried = [(c.partition, c.offset) for c in committed if c.partition not in in_plan]
 
@@ -131,17 +144,26 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
     out = claim_run_dir(spark, run_dir, f"{feed.feed}@{run_ms}")
     rdf = spark.createDataFrame([(r.topic, r.partition, r.from_offset, r.until_offset) for r in ranges],
                                 "topic string, partition int, from_offset bigint, until_offset bigint")
-    records = records_in_ranges(log, rdf, "value", n_ranges=len(ranges))
-    dropped = write_payloads(records, feed.reader, out)
-    stats = {r.partition: (r.n, r.b) for r in records.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("b")).collect()}
+    # The run's slice is read once from the log and kept (memory, spilling to
+    # disk) for the statistics pass and the write; a lost block is recomputed
+    # from the same deterministic ranges.
+    records = records_in_ranges(log, rdf, "value", n_ranges=len(ranges),
+                                known=[tuple(r) for r in ranges]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = {r.partition: (r.n, r.b, r.nn) for r in records.groupBy("partition").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("b"),
+            F.count(F.when(F.col("value").isNull(), 1)).alias("nn")).collect()}
+        totals = (sum(v[0] for v in stats.values()), sum(v[2] for v in stats.values()))
+        dropped = write_payloads(records, feed.reader, out, counts=totals)
+    finally:
+        records.unpersist()
     if fail_after_data:
         raise RuntimeError(f"run {feed.feed}@{run_ms} stopped before its commit")
-    counts = {p: {"n_records": n, "n_bytes": b} for p, (n, b) in stats.items()}
+    counts = {p: {"n_records": n, "n_bytes": b} for p, (n, b, _) in stats.items()}
     commit_run(spark, lake, feed, run_ms, ranges, carried, out, counts)
     report = [(r.topic, r.partition, r.from_offset, r.until_offset,
-               stats.get(r.partition, (0, 0))[0], int(stats.get(r.partition, (0, 0))[1] or 0)) for r in ranges]
+               stats.get(r.partition, (0, 0, 0))[0], int(stats.get(r.partition, (0, 0, 0))[1] or 0)) for r in ranges]
     return RunResult(feed, run_ms, out, report, dropped, records)
 
 
@@ -162,11 +184,18 @@ def ingest_all_feeds(spark: SparkSession, log: DataFrame, lines: DataFrame, feed
     all_feeds = load_feeds(feeds)
     rejected = [f.feed for f in all_feeds if not f.reader_ok]
     rows, failures = [], {}
-    for f in all_feeds:
-        if not f.reader_ok:
-            continue
+    accepted = [f for f in all_feeds if f.reader_ok]
+
+    def one(f: Feed):
+        return run_feed(spark, log, lines, feeds, f.feed, run_ms, lake)
+
+    # Feeds are independent: their runs are submitted concurrently and share
+    # the cluster; each keeps its own positions and commit.
+    with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_FEEDS, len(accepted)))) as pool:
+        futures = {f.feed: pool.submit(one, f) for f in accepted}
+    for f in accepted:
         try:
-            res = run_feed(spark, log, lines, feeds, f.feed, run_ms, lake)
+            res = futures[f.feed].result()
         except Exception as exc:  # one feed's failure must not stop the others
             failures[f.feed] = repr(exc)
             continue

@@ -43,19 +43,25 @@ def _policy(on_bad: str) -> str:
     return on_bad
 
 
-def write_sequence_file(values: DataFrame, path: str, on_null: str = "fail") -> SinkReport:
+def write_sequence_file(values: DataFrame, path: str, on_null: str = "fail",
+                        counts: tuple[int, int] | None = None) -> SinkReport:
     """Write a ``value`` binary column as gzip SequenceFiles of
     (NullWritable, BytesWritable).  Spark has no DataFrame writer for this
-    format, so the payload column alone crosses into the RDD API here."""
+    format, so the payload column alone crosses into the RDD API here.
+
+    ``counts`` (rows, null payloads), when the caller already has them, saves
+    the counting pass."""
     _policy(on_null)
-    counts = values.agg(F.count(F.lit(1)).alias("n"), F.count("value").alias("nn")).collect()[0]
-    n_null = counts.n - counts.nn
+    if counts is None:
+        c = values.agg(F.count(F.lit(1)).alias("n"), F.count("value").alias("nn")).collect()[0]
+        counts = (c.n, c.n - c.nn)
+    n, n_null = counts
     if n_null and on_null == "fail":
         raise BadPayload(f"{n_null} null payloads cannot be stored in a SequenceFile")
     rdd = values.where(F.col("value").isNotNull()).select("value").rdd.map(lambda r: (None, r[0]))
     rdd.saveAsNewAPIHadoopFile(path, SEQUENCE_OUTPUT, keyClass=NULL_WRITABLE,
                                valueClass=BYTES_WRITABLE, conf=GZIP_SEQUENCE_CONF)
-    return SinkReport(written=counts.nn, dropped={"null": n_null} if n_null else {})
+    return SinkReport(written=n - n_null, dropped={"null": n_null} if n_null else {})
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
