@@ -62,17 +62,38 @@ def consumer_lag_summary(commits: DataFrame, log: DataFrame) -> DataFrame:
                       F.col("_w.p").alias("max_lag_partition"), "n_ahead")
 
 
-def commit_regressions(commits: DataFrame) -> DataFrame:
-    """Commits whose offset is below the group's previous commit on the partition.
+def previous_in_order(df: DataFrame, part: list[str], order: list[str], carry: list[str],
+                      bucket: F.Column) -> DataFrame:
+    """Attach ``prev_<c>`` for each ``carry`` column: its value in the previous
+    row of ``part`` ordered by ``order``.
+
+    Rows are windowed per (part, bucket); the first row of a bucket takes the
+    last row of the nearest earlier bucket, found with a window over one
+    summary row per bucket.  A group holding a large share of all rows is
+    thereby split across many tasks."""
+    x = df.withColumn("_b", bucket)
+    w = Window.partitionBy(*part, "_b").orderBy(*order)
+    for c in carry:
+        x = x.withColumn(f"prev_{c}", F.lag(c).over(w))
+    x = x.withColumn("_first", F.row_number().over(w) == 1)
+    last = x.groupBy(*part, "_b").agg(
+        F.max(F.struct(*order, *[F.col(c).alias(f"_c_{c}") for c in carry])).alias("_last"))
+    wb = Window.partitionBy(*part).orderBy("_b")
+    last = last.withColumn("_pl", F.lag("_last").over(wb)).select(*part, "_b", "_pl")
+    x = x.join(last, part + ["_b"])
+    for c in carry:
+        x = x.withColumn(f"prev_{c}", F.when(F.col("_first"), F.col(f"_pl._c_{c}")).otherwise(F.col(f"prev_{c}")))
+    return x.drop("_b", "_first", "_pl")
+
 
-    Commits of one (group, topic, partition) are few compared with the log;
-    the window runs over the commit log only."""
+def commit_regressions(commits: DataFrame) -> DataFrame:
+    """Commits whose offset is below the group's previous commit on the partition."""
     c = distinct_commits(commits)
-    w = Window.partitionBy(*GROUP_PART).orderBy("commit_ts", "offset")
-    x = c.withColumn("previous_offset", F.lag("offset").over(w))
-    return (x.where(F.col("offset") < F.col("previous_offset"))
-            .select(*GROUP_PART, "commit_ts", "previous_offset", "offset",
-                    (F.col("previous_offset") - F.col("offset")).alias("drop")))
+    x = previous_in_order(c, GROUP_PART, ["commit_ts", "offset"], ["offset"],
+                          F.date_trunc("hour", F.col("commit_ts")))
+    return (x.where(F.col("offset") < F.col("prev_offset"))
+            .select(*GROUP_PART, "commit_ts", F.col("prev_offset").alias("previous_offset"), "offset",
+                    (F.col("prev_offset") - F.col("offset")).alias("drop")))
 
 
 def last_record_before(log_offsets: DataFrame, probes: DataFrame) -> DataFrame:
