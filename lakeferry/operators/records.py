@@ -110,3 +110,22 @@ def tag_record(topic: Column, partition: Column, offset: Column, key: Column, va
         "value_len": byte_len(value).cast("int"),
         "has_key": key.isNotNull(),
     }
+
+
+def map_records_arrow(log: DataFrame, fn, schema: str, topic: str | None = None) -> DataFrame:
+    """Apply an arbitrary Python function to each record, in Arrow batches.
+
+    ``fn`` receives a pandas DataFrame of (topic, partition, offset, key,
+    value) and returns a pandas DataFrame with ``schema`` and the same number
+    of rows.  Use column expressions (:func:`map_records`) where they suffice;
+    this path is for logic Spark cannot express."""
+    rows = of_topic(log, topic).select("topic", "partition", "offset", "key", "value")
+
+    def run(batches):
+        for pdf in batches:
+            out = fn(pdf)
+            if len(out) != len(pdf):
+                raise ValueError("a record function must return one row per record")
+            yield out
+
+    return rows.mapInPandas(run, schema)

@@ -21,6 +21,26 @@ CLOCK_PARTITIONS = (100, 200)
 INT_PATTERN = r"^[+-]?[0-9]+$"
 
 
+def read_checkpoint_files(spark, paths: list[str] | str, feed: str) -> DataFrame:
+    """Checkpoint text files as line rows (feed, file, written_at, line_no, line).
+
+    Files are small (one line per partition), so each is read whole and split
+    into numbered lines; ``written_at`` is the file's modification time."""
+    raw = (spark.read.text(paths, wholetext=True)
+           .select(F.col("_metadata.file_path").alias("file"),
+                   F.col("_metadata.file_modification_time").alias("written_at"), "value"))
+    body = F.regexp_replace(F.col("value"), "\n$", "")
+    return raw.select(F.lit(feed).alias("feed"), "file", "written_at",
+                      F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")) \
+        .select("feed", "file", "written_at", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def start_offset_lines(lines: DataFrame) -> DataFrame:
+    """Start-offset files hold three tab-separated columns, the first ignored;
+    drop that column so the lines read like ordinary checkpoint lines."""
+    return lines.withColumn("line", F.regexp_replace(F.col("line"), r"^[^\t]*\t", ""))
+
+
 def parse_lines(lines: DataFrame, feeds: DataFrame) -> DataFrame:
     """Classify every checkpoint line.
 

@@ -146,3 +146,30 @@ def test_kafka_options():
     assert o["startingOffsets"] == '{"t": {"0": 5}}' and o["endingOffsets"] == '{"t": {"0": 9}}'
     s = kafka.stream_options(["b", "a"], "h:9092", "earliest", 100)
     assert s["subscribe"] == "a,b" and s["maxOffsetsPerTrigger"] == "100"
+
+
+def test_map_records_python_path(spark):
+    from lakeferry.operators.records import map_records_arrow
+
+    def tag(pdf):
+        import pandas as pd
+        return pd.DataFrame({"tag": pdf["topic"] + "@" + pdf["offset"].astype(str),
+                             "n": pdf["value"].map(lambda v: None if v is None else len(v))})
+
+    out = map_records_arrow(small_log(spark), tag, "tag string, n long").collect()
+    assert sorted(r.tag for r in out) == [f"t@{o}" for o in range(10, 20)]
+    assert all(r.n == len(b"v%d" % int(r.tag.split("@")[1])) for r in out)
+
+
+def test_checkpoint_text_files_round_trip(spark):
+    from lakeferry.sinks import fs
+    d = tempfile.mkdtemp(prefix="lakeferry-test-")
+    fs.write_small_text(spark, d + "/1439510700000/part-00000", "0\t120\n1\t7\n100\t1439510700000\n")
+    fs.write_small_text(spark, d + "/start/part-00000", "t\t0\t55\nt\t1\t66\n")
+    feeds = spark.createDataFrame([("f", "t", 8, "\t")], "feed string, topic string, part_num int, delimiter string")
+    lines = C.read_checkpoint_files(spark, d + "/1439510700000", "f")
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3]
+    pos = {r.partition: r.offset for r in C.committed_offsets(lines, feeds, "f").collect()}
+    assert pos == {0: 120, 1: 7}
+    start = C.start_offset_lines(C.read_checkpoint_files(spark, d + "/start", "f"))
+    assert {r.partition: r.offset for r in C.committed_offsets(start, feeds, "f").collect()} == {0: 55, 1: 66}
