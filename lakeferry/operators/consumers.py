@@ -193,3 +193,13 @@ def set_group_offsets(commits: DataFrame, topic_partitions: DataFrame, group: st
     m = after.groupBy(*PART).agg(F.max(_newest_first()).alias("m"))
     readback = m.select(*PART, F.col("m.offset").alias("offset"), F.col("m.metadata").alias("metadata"))
     return new, readback
+
+
+def groups_behind_retention(commits: DataFrame, log: DataFrame) -> DataFrame:
+    """Groups whose current position lies below the partition's first retained
+    offset: resuming there skips data that has already expired."""
+    cur = current_commits(commits)
+    b = simple_bounds(log).select(*PART, "earliest")
+    j = cur.join(b, PART).where(F.col("committed_offset") < F.col("earliest"))
+    return j.select(*GROUP_PART, "committed_offset", "earliest",
+                    (F.col("earliest") - F.col("committed_offset")).alias("expired_positions"), "commit_ts")

@@ -101,3 +101,15 @@ def late_records(log: DataFrame, lateness_seconds: float = 60.0) -> DataFrame:
     return (x.withColumn("high", high).withColumn("lateness_seconds", late)
             .where(F.col("lateness_seconds") > F.lit(float(lateness_seconds)))
             .select(*RECORD_KEY, "timestamp", "high", "lateness_seconds"))
+
+
+def retention_window(log: DataFrame) -> DataFrame:
+    """How far back each partition still reaches: oldest and newest record
+    time, the span in hours and the record rate over it."""
+    r = distinct_records(log, "timestamp")
+    agg = r.groupBy(*PART).agg(
+        F.count(F.lit(1)).alias("n_records"), F.min("timestamp").alias("oldest_ts"),
+        F.max("timestamp").alias("newest_ts"))
+    span = (F.unix_micros("newest_ts") - F.unix_micros("oldest_ts")) / F.lit(3.6e9)
+    return agg.select(*PART, "n_records", "oldest_ts", "newest_ts", span.alias("span_hours"),
+                      F.when(span > 0, F.col("n_records") / span).alias("records_per_hour"))

@@ -142,3 +142,15 @@ SELECT topic, "partition", "offset", metadata FROM (
                                ORDER BY commit_ts DESC, "offset" DESC, metadata DESC NULLS LAST) AS rn
   FROM allc) WHERE rn = 1
 """
+
+
+def groups_behind_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return K.groups_behind_retention(*_load(spark, folder))
+
+
+GROUPS_BEHIND_RETENTION_SQL = f"""
+WITH {_CURRENT_CTE}
+SELECT c.group_id, c.topic, c."partition", c.committed_offset, e.least_offset AS earliest,
+       e.least_offset - c.committed_offset AS expired_positions, c.commit_ts
+FROM cur c JOIN ends e USING (topic, "partition") WHERE c.committed_offset < e.least_offset
+"""

@@ -258,3 +258,18 @@ SELECT t.topic, t."partition", CAST(len(t.replicas) AS INTEGER) AS n_replicas,
        (SELECT count(DISTINCT snapshot_id) FROM offset_snapshots) AS n_snapshot_runs
 FROM (SELECT DISTINCT * FROM topic_partitions WHERE leader IS NULL) t
 """
+
+
+def retention_window_job(spark, folder):
+    return TR.retention_window(_log(spark, folder))
+
+
+RETENTION_WINDOW_SQL = f"""
+WITH {RECORDS_CTE},
+a AS (SELECT topic, "partition", count(*) AS n_records, min("timestamp") AS oldest_ts, max("timestamp") AS newest_ts
+      FROM recs GROUP BY 1, 2)
+SELECT *, (epoch_us(newest_ts) - epoch_us(oldest_ts)) / 3.6e9 AS span_hours,
+       CASE WHEN epoch_us(newest_ts) > epoch_us(oldest_ts)
+            THEN n_records / ((epoch_us(newest_ts) - epoch_us(oldest_ts)) / 3.6e9) END AS records_per_hour
+FROM a
+"""
