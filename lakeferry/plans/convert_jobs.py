@@ -145,13 +145,13 @@ def json_archive_to_parquet_job(spark: SparkSession, folder: str, run=DEFAULT_RU
     run_ms = to_epoch_ms(run)
     values = of_topic(log, AD_TOPIC).where(J.is_utf8(F.col("value"))).select("value")
     archive = lake.dir("archive/ad_impressions")
-    write_text(values, archive, on_bad="drop")
-    rows, dropped = convert_json_lines(read_text(spark, archive), run_ms)
+    lines_written = write_text(values, archive, on_bad="drop").written
+    rows, _ = convert_json_lines(read_text(spark, archive), run_ms)
     out = lake.dir("parquet/ad_impressions")
-    n = rows.count()
-    write_hourly(rows, out, n)
-    n_dropped = dropped.count()
-    spark.createDataFrame([(run_ms, n, n_dropped)], "run_ms bigint, n_converted bigint, n_dropped bigint") \
+    write_hourly(rows, out, lines_written)
+    # Row counts of the written Parquet come from file footers.
+    n = spark.read.parquet(out).count()
+    spark.createDataFrame([(run_ms, n, lines_written - n)], "run_ms bigint, n_converted bigint, n_dropped bigint") \
         .write.mode("append").parquet(lake.control("conversion_report"))
     back = spark.read.parquet(out)
     return back.select("event", "event_time", "ad_id", "campaign_id", "device_id", "placement",
@@ -239,13 +239,12 @@ def protobuf_archive_to_parquet_job(spark: SparkSession, folder: str, run=DEFAUL
     lake = lake or Lake.scratch(spark, "pb-archive")
     run_ms = to_epoch_ms(run)
     archive = lake.dir("archive/app_activity")
-    write_sequence_file(of_topic(log, APP_TOPIC).select("value"), archive, on_null="drop")
+    n_in = write_sequence_file(of_topic(log, APP_TOPIC).select("value"), archive, on_null="drop").written
     payloads = read_sequence_file(spark, archive)
     rows = decode_app_events(payloads, []).select(*APP_EVENT_COLUMNS, *run_partition_columns(run_ms))
     out = lake.dir("parquet/app_activity")
-    n = rows.count()
-    write_hourly(rows, out, n)
-    n_in = payloads.count()
+    write_hourly(rows, out, n_in)
+    n = spark.read.parquet(out).count()
     spark.createDataFrame([(run_ms, n, n_in - n)], "run_ms bigint, n_converted bigint, n_dropped bigint") \
         .write.mode("append").parquet(lake.control("conversion_report"))
     back = spark.read.parquet(out)

@@ -12,6 +12,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions aim at 128 MiB after adaptive coalescing.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming de-duplication state lives in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":

@@ -79,18 +79,19 @@ def text_lines(values: DataFrame) -> DataFrame:
 
 
 def write_text(values: DataFrame, path: str, on_bad: str = "fail") -> SinkReport:
-    """Write one UTF-8 line per payload, no escaping and no codec."""
+    """Write one UTF-8 line per payload, no escaping and no codec.
+
+    One aggregation pass counts payloads by the reason they cannot be a line
+    (none, null, line_break); the write is the second and last pass."""
     _policy(on_bad)
     lines = text_lines(values)
-    bad = {r.reason: r.n for r in lines.where(F.col("reason").isNotNull())
-           .groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    by_reason = {r.reason: r.n for r in lines.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    bad = {k: v for k, v in by_reason.items() if k is not None}
     if bad and on_bad == "fail":
         raise BadPayload(f"payloads that cannot be text lines: {bad}")
     good = lines.where(F.col("reason").isNull()).select("line")
-    good.write.mode("overwrite").text(path)
-    n = sum(bad.values())
-    total = values.count()
-    return SinkReport(written=total - n, dropped=bad)
+    good.write.mode("errorifexists").text(path)
+    return SinkReport(written=by_reason.get(None, 0), dropped=bad)
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

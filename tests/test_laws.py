@@ -181,3 +181,32 @@ def test_parse_beacon_lines_on_tables(spark, folder):
     recs = _records(spark, folder, CJ.BEACON_TOPIC)
     want = {(p, o): _beacon_python(bytes(r.value)) for (t, p, o), r in recs.items() if r.value}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_protobuf_archive_matches_python(spark, folder):
+    from lakeferry.functions.protobuf import decode_app_event
+    from lakeferry.plans import convert_jobs as CJ
+    got = Counter((r.user_id, r.session_id, r.event_type, tuple(r.tags), r.amount_cents, r.date, r.hour)
+                  for r in CJ.protobuf_archive_to_parquet_job(spark, data_dir(folder)).collect())
+    raw = spark.read.parquet(data_dir(folder) + "/log_records.parquet").where(F.col("topic") == CJ.APP_TOPIC)
+    want = Counter()
+    for r in raw.collect():
+        d = decode_app_event(None if r.value is None else bytes(r.value))
+        if d is not None:
+            want[(d.get("user_id"), d.get("session_id"), d["event_type"], tuple(d["tags"]), d.get("amount_cents"),
+                  "2026-03-09", 0)] += 1
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_protobuf_feed_counts(spark, folder):
+    from lakeferry.functions.protobuf import decode_app_event
+    from lakeferry.plans import convert_jobs as CJ
+    rows = CJ.ingest_protobuf_feed_job(spark, data_dir(folder)).collect()
+    recs = _records(spark, folder, CJ.APP_TOPIC)
+    for r in rows:
+        inside = [x for (t, p, o), x in recs.items() if p == r.partition and r.from_offset <= o < r.until_offset]
+        ok = sum(1 for x in inside if decode_app_event(None if x.value is None else bytes(x.value)) is not None)
+        assert (r.n_records, r.n_converted, r.n_dropped) == (len(inside), ok, len(inside) - ok)
+        assert r.from_offset <= r.until_offset
