@@ -60,3 +60,14 @@ def shared_dir(spark: SparkSession) -> str:
         d = tempfile.mkdtemp(prefix="lakeferry-")
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
+
+
+def materialize(df):
+    """Write a reused control table once to the shared checkpoint folder and
+    continue from the written copy.
+
+    This cuts a long lineage (e.g. a ledger rebuilt from checkpoint lines) so
+    that later uses, and recomputation after a lost executor, read the
+    written table instead of replaying the whole plan."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -210,3 +210,20 @@ def test_ingest_protobuf_feed_counts(spark, folder):
         ok = sum(1 for x in inside if decode_app_event(None if x.value is None else bytes(x.value)) is not None)
         assert (r.n_records, r.n_converted, r.n_dropped) == (len(inside), ok, len(inside) - ok)
         assert r.from_offset <= r.until_offset
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_protobuf_feed_ranges_match_sql(spark, folder):
+    from helpers import duck, rows_of_duck
+    from lakeferry.plans import convert_jobs as CJ
+    from lakeferry.plans.ingest import ingest_ranges_cte
+    sql = f"""
+WITH {ingest_ranges_cte('app_archive', skip_rule=False)}
+SELECT (SELECT topic FROM f) AS topic, r."partition", from_offset, until_offset, count(x."offset") AS n_records
+FROM r LEFT JOIN recs x ON x.topic = (SELECT topic FROM f) AND x."partition" = r."partition"
+ AND x."offset" >= from_offset AND x."offset" < until_offset
+GROUP BY ALL"""
+    want = sorted(rows_of_duck(duck(data_dir(folder)), sql))
+    got = sorted((r.topic, r.partition, r.from_offset, r.until_offset, r.n_records)
+                 for r in CJ.ingest_protobuf_feed_job(spark, data_dir(folder)).collect())
+    assert got == want
