@@ -131,7 +131,8 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
     pending = lake.pending_runs(feed.feed)
     if pending:
         run_ms = pending[0]
-        ranges = lake.read_plan(feed.feed, run_ms).orderBy("partition").collect()
+        ranges = (lake.read_plan(feed.feed, run_ms)
+                  .select("topic", "partition", "from_offset", "until_offset").orderBy("partition").collect())
     else:
         planned = ends if ends is not None else plan_ranges(log, all_lines, feeds, feed, skip_rule, on_missing,
                                                             committed=committed_df)
@@ -148,7 +149,8 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
     # disk) for the statistics pass and the write; a lost block is recomputed
     # from the same deterministic ranges.
     records = records_in_ranges(log, rdf, "value", n_ranges=len(ranges),
-                                known=[tuple(r) for r in ranges]).persist(StorageLevel.MEMORY_AND_DISK)
+                                known=[(r.topic, r.partition, r.from_offset, r.until_offset) for r in ranges]
+                                ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = {r.partition: (r.n, r.b, r.nn) for r in records.groupBy("partition").agg(
             F.count(F.lit(1)).alias("n"),
