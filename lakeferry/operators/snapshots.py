@@ -90,3 +90,12 @@ def leaderless_partitions(topic_partitions: DataFrame, log: DataFrame, snapshots
     return j.select(*PART, "n_replicas", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
                     F.coalesce("n_snapshots", F.lit(0)).cast("bigint").alias("n_snapshots"),
                     F.lit(n_runs).cast("bigint").alias("n_snapshot_runs"))
+
+
+def current_snapshot(history: DataFrame) -> DataFrame:
+    """The current snapshot: each partition's rows from its newest snapshot
+    time in an append-only snapshot history (topic, partition, offsets,
+    snapshot_ts).  Appending a run replaces the current view without
+    rewriting anything."""
+    m = history.groupBy(*PART).agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    return history.join(m, PART + ["snapshot_ts"]).select(*PART, "offsets", "snapshot_ts")

@@ -124,3 +124,20 @@ def claim_run_dir(spark: SparkSession, run_dir: str, run_id: str) -> str:
     attempts = [d for d in fs.list_dirs(spark, run_dir) if d.startswith("attempt-")]
     n = 1 + max((int(d.split("-", 1)[1]) for d in attempts), default=0)
     return f"{run_dir}/attempt-{n}"
+
+
+def write_parquet_archive(records: DataFrame, base: str, run_ms: int, sort_within: bool = False) -> str:
+    """Archive records (envelope and payload) as Parquet under
+    ``base/year=YYYY/month=MM/day=DD/slot=HH-mm`` of the run clock in UTC.
+
+    With ``sort_within`` the rows of each log partition are written by one
+    task in offset order, as a broker-side copy would be, at the cost of a
+    shuffle keyed by (topic, partition)."""
+    ts = F.timestamp_millis(F.lit(run_ms))
+    out = records.select(
+        "*", F.date_format(ts, "yyyy").alias("year"), F.date_format(ts, "MM").alias("month"),
+        F.date_format(ts, "dd").alias("day"), F.date_format(ts, "HH-mm").alias("slot"))
+    if sort_within:
+        out = out.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+    out.write.mode("append").partitionBy("year", "month", "day", "slot").parquet(base)
+    return base

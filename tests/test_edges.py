@@ -173,3 +173,21 @@ def test_checkpoint_text_files_round_trip(spark):
     assert pos == {0: 120, 1: 7}
     start = C.start_offset_lines(C.read_checkpoint_files(spark, d + "/start", "f"))
     assert {r.partition: r.offset for r in C.committed_offsets(start, feeds, "f").collect()} == {0: 55, 1: 66}
+
+
+def test_parquet_archive_layout(spark):
+    from lakeferry.sinks.archive import write_parquet_archive
+    d = tempfile.mkdtemp(prefix="lakeferry-test-") + "/arch"
+    write_parquet_archive(small_log(spark), d, 1439510700000, sort_within=True)
+    back = spark.read.parquet(d)
+    row = back.select("year", "month", "day", "slot").distinct().collect()
+    assert [(str(r.year), str(r.month).zfill(2), str(r.day).zfill(2), r.slot) for r in row] == [("2015", "08", "14", "00-05")]
+    assert sorted(r.offset for r in back.collect()) == list(range(10, 20))
+
+
+def test_current_snapshot_is_newest(spark):
+    from lakeferry.operators.snapshots import current_snapshot
+    h = spark.createDataFrame([("t", 0, [5], T0), ("t", 0, [9], T0 + timedelta(hours=1)), ("t", 1, [3], T0)],
+                              "topic string, partition int, offsets array<bigint>, snapshot_ts timestamp")
+    got = {(r.partition, tuple(r.offsets)) for r in current_snapshot(h).collect()}
+    assert got == {(0, (9,)), (1, (3,))}
