@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.operators.records import RECORD_KEY, distinct_records, of_topic
+from lakeferry.operators.records import RECORD_KEY, of_topic
 
 PART = ["topic", "partition"]
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions import json_payloads as J
 from lakeferry.functions.paths import run_dir_suffix
-from lakeferry.functions.text import utf8_text
 from lakeferry.operators.bounds import simple_bounds
 from lakeferry.operators.consumers import COMMIT_COLUMNS, current_commits
 from lakeferry.operators.records import RECORD_KEY

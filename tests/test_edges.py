@@ -146,6 +146,7 @@ def test_kafka_options():
     assert o["startingOffsets"] == '{"t": {"0": 5}}' and o["endingOffsets"] == '{"t": {"0": 9}}'
     s = kafka.stream_options(["b", "a"], "h:9092", "earliest", 100)
     assert s["subscribe"] == "a,b" and s["maxOffsetsPerTrigger"] == "100"
+    assert kafka.sink_options("out", "h:9092") == {"kafka.bootstrap.servers": "h:9092", "topic": "out"}
 
 
 def test_map_records_python_path(spark):

@@ -162,7 +162,10 @@ def test_stream_for_group_matches_python(spark, folder):
     for (t, p, o) in recs:
         lo[(t, p)] = min(lo.get((t, p), o), o)
         end[(t, p)] = max(end.get((t, p), o + 1), o + 1)
-    dec = lambda b: None if b is None else bytes(b).decode("utf-8", "replace")  # noqa
+
+    def dec(b):
+        return None if b is None else bytes(b).decode("utf-8", "replace")
+
     want = {}
     for (t, p, o), r in recs.items():
         c = cur.get((t, p))

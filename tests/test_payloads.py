@@ -39,7 +39,10 @@ def test_decode_records_matches_python(spark, folder):
     df = RJ.decode_records_job(spark, data_dir(folder))
     got = {(r.partition, r.offset): (r.key, r.value) for r in df.collect()}
     raw = spark.read.parquet(data_dir(folder) + "/log_records.parquet").where(F.col("topic") == RJ.AD_TOPIC)
-    dec = lambda b: None if b is None else bytes(b).decode("utf-8", "replace")  # noqa
+
+    def dec(b):
+        return None if b is None else bytes(b).decode("utf-8", "replace")
+
     want = {(r.partition, r.offset): (dec(r.key), dec(r.value)) for r in raw.collect()}
     assert got == want
     assert df.count() == len(want)
@@ -49,7 +52,10 @@ def _beacon_python(b: bytes):
     text = b.decode("utf-8", "replace")
     first = text.split("\n", 1)[0].rstrip(" \r")
     parts = first.split(" ", 3)
-    tok = lambda i: parts[i] if i < len(parts) else None  # noqa
+
+    def tok(i):
+        return parts[i] if i < len(parts) else None
+
     try:
         ts = datetime.strptime(tok(0) or "", "%Y-%m-%dT%H:%M:%S.%fZ") if len(tok(0) or "") == 24 else None
     except ValueError:
