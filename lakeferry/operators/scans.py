@@ -103,8 +103,9 @@ def scan_topic(log: DataFrame, topic: str, ranges: dict[int, tuple[int, int]]) -
         raise RangeError(f"inverted offset range for partitions {bad}")
     _require_cover(log, topic, set(ranges), "offset range")
     spark = log.sparkSession
-    r = ranges_frame(spark, [(topic, p, a, b) for p, (a, b) in ranges.items()])
-    return scan_ranges(log, r)
+    listed = [(topic, int(p), int(a), int(b)) for p, (a, b) in ranges.items()]
+    r = ranges_frame(spark, listed)
+    return records_in_ranges(log, r, *LOG_COLUMNS, known=listed).select(*LOG_COLUMNS)
 
 
 def scan_between_positions(log: DataFrame, topic: str, starts: DataFrame, stops: DataFrame) -> DataFrame:
