@@ -2,9 +2,8 @@
 
 Ranges are small control tables.  Each scan adds the ranges' extreme bounds as
 literal predicates so Parquet row groups outside them are skipped, then joins
-the surviving rows to the ranges.  Up to ``BROADCAST_RANGES`` ranges are
-broadcast; a longer list is joined on (topic, partition, offset bucket) so that
-a hot partition is split across many reducers instead of one.
+the surviving rows to the ranges (see :func:`join_ranges` for how the join
+stays proportional to the records, not records times ranges).
 """
 
 from __future__ import annotations
@@ -17,10 +16,14 @@ from lakeferry.operators.records import LOG_COLUMNS, distinct_records, of_topic
 
 PART = ["topic", "partition"]
 RANGE_COLUMNS = ["topic", "partition", "from_offset", "until_offset"]
-# Longest range list joined by broadcast; longer lists use the bucketed join.
+# Range lists up to this length are joined on (topic, partition) directly.
+FEW_RANGES = 64
+# Longest range list whose offset index is broadcast; longer lists are shuffled.
 BROADCAST_RANGES = 100_000
-# Offsets per bucket in the bucketed range join.
+# Offsets per bucket in the range index, and the width past which a range is
+# joined without the index.
 RANGE_BUCKET = 1 << 16
+WIDE_RANGE_BUCKETS = 1024
 
 
 class RangeError(ValueError):
@@ -57,21 +60,33 @@ def join_ranges(records: DataFrame, ranges: DataFrame, n_ranges: int | None = No
                 keep: list[str] | None = None) -> DataFrame:
     """Rows of ``records`` inside each range, one row per (range, record).
 
-    ``keep`` names range columns to carry along (e.g. a range id)."""
+    ``keep`` names range columns to carry along.  A short list is broadcast
+    and joined on (topic, partition).  A longer list (e.g. years of run
+    history) is indexed by offset bucket, so each record meets only the ranges
+    overlapping its bucket; the index is broadcast while it has at most
+    ``BROADCAST_RANGES`` ranges and joined by a shuffle on (topic, partition,
+    bucket) beyond that, which also spreads a hot partition over many tasks.
+    Ranges wider than ``WIDE_RANGE_BUCKETS`` buckets stay on the plain path so
+    the index never explodes."""
     keep = keep or []
     r = ranges.where(F.col("from_offset") < F.col("until_offset")).select(*RANGE_COLUMNS, *keep)
     in_range = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
     if n_ranges is None:
         n_ranges = r.count()
-    if n_ranges <= BROADCAST_RANGES:
+    if n_ranges <= FEW_RANGES:
         return records.join(F.broadcast(r), PART).where(in_range)
-    # Bucketed range join: each range is exploded into the offset buckets it
-    # touches and joined on (topic, partition, bucket).
     b = F.lit(RANGE_BUCKET)
-    rb = r.withColumn("bucket", F.explode(F.sequence(
-        F.floor(F.col("from_offset") / b), F.floor((F.col("until_offset") - 1) / b))))
+    first, last = F.floor(F.col("from_offset") / b), F.floor((F.col("until_offset") - 1) / b)
+    narrow = r.where(last - first < WIDE_RANGE_BUCKETS)
+    wide = r.where(last - first >= WIDE_RANGE_BUCKETS)
+    index = narrow.withColumn("bucket", F.explode(F.sequence(first, last)))
+    if n_ranges <= BROADCAST_RANGES:
+        index = F.broadcast(index)
+        wide = F.broadcast(wide)
     recs = records.withColumn("bucket", F.floor(F.col("offset") / b))
-    return recs.join(rb, PART + ["bucket"]).where(in_range).drop("bucket")
+    by_bucket = recs.join(index, PART + ["bucket"]).where(in_range).drop("bucket")
+    by_partition = records.join(wide, PART).where(in_range)
+    return by_bucket.unionByName(by_partition)
 
 
 def scan_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -192,3 +192,17 @@ def test_current_snapshot_is_newest(spark):
                               "topic string, partition int, offsets array<bigint>, snapshot_ts timestamp")
     got = {(r.partition, tuple(r.offsets)) for r in current_snapshot(h).collect()}
     assert got == {(0, (9,)), (1, (3,))}
+
+
+@pytest.mark.parametrize("n_ranges", [None, 10, S.FEW_RANGES + 1, S.BROADCAST_RANGES + 1])
+def test_join_ranges_paths_agree(spark, n_ranges):
+    offs = list(range(0, 300000, 997))
+    recs = spark.createDataFrame([("t", 0, o) for o in offs], "topic string, partition int, offset bigint")
+    width = S.RANGE_BUCKET * (S.WIDE_RANGE_BUCKETS + 2)
+    listed = [("t", 0, 0, 5000), ("t", 0, 4000, 140000), ("t", 0, 65535, 65537), ("t", 0, 10, width),
+              ("t", 0, 70000, 70000), ("t", 1, 0, 999999), ("t", 0, 299000, 400000)]
+    r = S.ranges_frame(spark, listed)
+    kw = {} if n_ranges is None else {"n_ranges": n_ranges}
+    got = sorted((x.from_offset, x.until_offset, x.offset) for x in S.join_ranges(recs, r, **kw).collect())
+    want = sorted((a, b, o) for t, p, a, b in listed if p == 0 for o in offs if a <= o < b)
+    assert got == want
