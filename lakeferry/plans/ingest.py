@@ -187,6 +187,11 @@ def ingest_all_feeds(spark: SparkSession, log: DataFrame, lines: DataFrame, feed
     rejected = [f.feed for f in all_feeds if not f.reader_ok]
     rows, failures = [], {}
     accepted = [f for f in all_feeds if f.reader_ok]
+    report_ts = datetime.fromtimestamp(run_ms / 1000.0, tz=timezone.utc)
+    # Rejected feeds are reported before any feed writes output.
+    spark.createDataFrame([(f.feed, f.reader, report_ts) for f in all_feeds if not f.reader_ok],
+                          "feed string, reader string, run_ts timestamp") \
+        .coalesce(1).write.mode("append").parquet(lake.control(f"rejected_feeds/run_ms={run_ms}"))
 
     def one(f: Feed):
         return run_feed(spark, log, lines, feeds, f.feed, run_ms, lake)
@@ -202,6 +207,10 @@ def ingest_all_feeds(spark: SparkSession, log: DataFrame, lines: DataFrame, feed
             failures[f.feed] = repr(exc)
             continue
         rows += [(f.feed, t, p, a, b, n) for t, p, a, b, n, _ in res.report]
+    if failures:
+        spark.createDataFrame([(k, v, report_ts) for k, v in sorted(failures.items())],
+                              "feed string, error string, run_ts timestamp") \
+            .coalesce(1).write.mode("append").parquet(lake.control(f"failed_feeds/run_ms={run_ms}"))
     df = spark.createDataFrame(rows, "feed string, topic string, partition int, from_offset bigint, "
                                      "until_offset bigint, n_records bigint")
     return df, rejected, failures
