@@ -43,6 +43,23 @@ def dedupe_log(log: DataFrame) -> DataFrame:
     return distinct_records(log, *LOG_COLUMNS)
 
 
+# Records per output file block when a log is written laid out by partition.
+OFFSETS_PER_FILE = 1 << 20
+
+
+def dedupe_for_layout(log: DataFrame) -> DataFrame:
+    """Every record once, clustered for a ``partitionBy("topic", "partition")`` write.
+
+    One shuffle does both jobs: rows are hashed by (topic, partition, offset
+    block), which puts all copies of a record in one task and gives each task
+    a few partition folders to write, one file per block, instead of every
+    task writing into every folder.  A hot partition is spread over its
+    blocks."""
+    x = log.select(*LOG_COLUMNS).withColumn("_blk", F.floor(F.col("offset") / F.lit(OFFSETS_PER_FILE)))
+    return (x.repartition("topic", "partition", "_blk").distinct()
+            .sortWithinPartitions("topic", "partition", "offset").drop("_blk"))
+
+
 def removed_copies(log: DataFrame) -> DataFrame:
     """Rows removed by :func:`dedupe_log`, per (topic, partition).
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeferry.operators import keys as KY
 from lakeferry.operators import snapshots as SN
 from lakeferry.operators import traffic as TR
-from lakeferry.operators.records import dedupe_log, removed_copies
+from lakeferry.operators.records import dedupe_for_layout, removed_copies
 from lakeferry.plans.lake import Lake
 from lakeferry.plans.offset_jobs import LOOKUP_TIME, LOOKUP_TOPIC
 from lakeferry.plans.sqlparts import RECORDS_CTE
@@ -173,7 +173,7 @@ def dedupe_log_job(spark: SparkSession, folder: str, lake: Lake | None = None) -
     log = _log(spark, folder)
     lake = lake or Lake.scratch(spark, "dedupe")
     out = lake.dir("log_dedup")
-    dedupe_log(log).write.mode("errorifexists").partitionBy("topic", "partition").parquet(out)
+    dedupe_for_layout(log).write.mode("errorifexists").partitionBy("topic", "partition").parquet(out)
     removed_copies(log).coalesce(1).write.mode("errorifexists").parquet(lake.dir("log_dedup_report"))
     back = spark.read.parquet(out)
     return back.select("topic", "partition", "offset", "key", "value", "timestamp")
