@@ -143,19 +143,28 @@ def consumer_lag_history(commits: DataFrame, log: DataFrame) -> DataFrame:
     The end at time t is one past the greatest offset stamped at or before t.
     Records are first reduced to one row per partition and second (the
     greatest offset), a table bounded by the time span, not by the volume;
-    a running maximum over it answers every commit, and records in the
-    commit's own second are checked exactly."""
+    a running maximum over it (per day, plus the maximum of earlier days)
+    answers every commit, and records in the commit's own second are checked
+    exactly."""
     c = distinct_commits(commits).select("group_id", "topic", "partition", "commit_ts", "offset")
     recs = distinct_records(log.where(F.col("timestamp").isNotNull()), "timestamp")
     sec = F.date_trunc("second", F.col("timestamp"))
     per_sec = recs.groupBy(*PART, sec.alias("sec")).agg(F.max("offset").alias("m"))
     probes = c.select(*PART, F.date_trunc("second", "commit_ts").alias("sec")).distinct()
     marks = probes.select(*PART, "sec", F.lit(None).cast("bigint").alias("m"), F.lit(0).alias("kind"))
-    both = per_sec.withColumn("kind", F.lit(1)).unionByName(marks)
-    w = (Window.partitionBy(*PART).orderBy("sec", "kind")
+    both = per_sec.withColumn("kind", F.lit(1)).unionByName(marks).withColumn("_d", F.date_trunc("day", "sec"))
+    # Running maximum within each day, stitched with the maximum of all earlier
+    # days: window groups hold at most one day of seconds.
+    w = (Window.partitionBy(*PART, "_d").orderBy("sec", "kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = (both.withColumn("prior_max", F.max("m").over(w)).where(F.col("kind") == 0)
-              .select(*PART, "sec", "prior_max"))
+    days = both.where(F.col("kind") == 1).groupBy(*PART, "_d").agg(F.max("m").alias("_dm"))
+    wd = Window.partitionBy(*PART).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+    # Commit days without records still need the earlier days' maximum.
+    all_days = both.select(*PART, "_d").distinct().join(days, PART + ["_d"], "left")
+    earlier = all_days.withColumn("_pm", F.max("_dm").over(wd)).select(*PART, "_d", "_pm")
+    before = (both.withColumn("_in", F.max("m").over(w)).where(F.col("kind") == 0)
+              .join(earlier, PART + ["_d"], "left")
+              .select(*PART, "sec", F.greatest("_in", "_pm").alias("prior_max")))
     same_sec = (recs.withColumn("sec", sec)
                 .join(c.select(*PART, "commit_ts").distinct().withColumn("sec", F.date_trunc("second", "commit_ts")),
                       PART + ["sec"])
