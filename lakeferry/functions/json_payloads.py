@@ -21,11 +21,14 @@ def json_text(value: Column) -> Column:
 def parse(text: Column) -> Column:
     """VARIANT of a text holding exactly one JSON value, else null.
 
-    The parser ignores trailing content after a complete value, so an object
-    must also end with its closing brace."""
+    The VARIANT parser stops after the first complete value, so two wrapped
+    parses check that nothing follows it: ``[text]`` must be an array of one
+    element, and ``{"k":text}`` must parse, which fails when the text closes
+    the array wrapper early.  Both run only when the first parse succeeds."""
     v = F.try_parse_json(text)
-    closes = F.when(text.startswith("{"), text.endswith("}")).otherwise(F.lit(True))
-    return F.when(closes, v)
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
+    return F.when(v.isNotNull(), F.when(one & closed, v))
 
 
 def is_object(v: Column) -> Column:

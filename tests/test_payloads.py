@@ -142,3 +142,15 @@ def test_decode_app_events_matches_python(spark, folder):
     want = {(r.partition, r.offset) for r in raw.collect()
             if decode_app_event(None if r.value is None else bytes(r.value)) is not None}
     assert got == want
+
+
+def test_json_accepts_exactly_one_value(spark):
+    from lakeferry.functions import json_payloads as J
+    # Made-up payloads for the test, several deliberately malformed.
+    texts = ['{"a":1}', ' {"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}],[{"b":2}', '{"a":"x\ny"}',
+             '[1]', '"s"', '', 'NaN', '{"a":1,"a":2}', '{"a":"]"}', '{"a":1}\r\n', '{"a":[1,{"b":"}"}]}', '{"a":01}']
+    df = spark.createDataFrame([(bytearray(t.encode()),) for t in texts], "value binary")
+    got = [r.reason for r in df.select(J.quarantine_reason(F.col("value")).alias("reason")).collect()]
+    want = [None, "not_json", "not_json", "not_json", "not_json", "not_json", "not_object", "not_object", "empty",
+            "not_json", None, None, None, None, "not_json"]
+    assert got == want
