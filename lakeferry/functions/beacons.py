@@ -12,6 +12,7 @@ BEACON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def beacon_columns(value: Column) -> list[Column]:
+    """event_time, device, level, message and extra_lines of a beacon payload, from its repaired UTF-8 text."""
     text = utf8_text(value)
     first = F.regexp_replace(F.substring_index(text, "\n", 1), r"[ \r]+$", "")
     parts = F.split(first, " ", 4)

@@ -32,6 +32,7 @@ def parse(text: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when a parsed VARIANT is a JSON object (false for null)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
@@ -61,6 +62,7 @@ AD_EVENT_FIELDS = [
 
 
 def ad_event_columns(v: Column, names: list[str] | None = None) -> list[Column]:
+    """Typed ad event fields of a parsed payload, optionally only the named ones."""
     wanted = [f for f in AD_EVENT_FIELDS if names is None or f[0] in names]
     return [field(v, path, kind).alias(name) for name, path, kind in wanted]
 

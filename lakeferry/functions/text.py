@@ -20,6 +20,7 @@ def is_utf8(col: Column | str) -> Column:
 
 
 def byte_len(col: Column | str) -> Column:
+    """Payload length in bytes (null for null)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.octet_length(c)
 

@@ -35,6 +35,7 @@ def distinct_records(log: DataFrame, *cols: str) -> DataFrame:
 
 
 def of_topic(log: DataFrame, topic: str | None) -> DataFrame:
+    """The rows of one topic, or all rows when ``topic`` is None."""
     return log if topic is None else log.where(F.col("topic") == F.lit(topic))
 
 

@@ -135,6 +135,7 @@ def scan_between_positions(log: DataFrame, topic: str, starts: DataFrame, stops:
 
 
 def positions_frame(spark: SparkSession, topic: str, positions: dict[int, int]) -> DataFrame:
+    """A positions table (topic, partition, offset) from a partition -> offset map."""
     return spark.createDataFrame([(topic, int(p), int(v)) for p, v in positions.items()],
                                  "topic string, partition int, offset bigint")
 

@@ -56,6 +56,7 @@ def newest_snapshot_end(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_staleness(snapshots: DataFrame, log: DataFrame, topic_partitions: DataFrame) -> DataFrame:
+    """Each listed partition's newest snapshot end against the live end of the log, with a status."""
     listed = topic_partitions.select(*PART).distinct()
     live = simple_bounds(log).select(*PART, F.col("end").alias("live_end"))
     j = listed.join(newest_snapshot_end(snapshots), PART, "left").join(live, PART, "left")
@@ -80,6 +81,7 @@ def snapshot_throughput(snapshots: DataFrame) -> DataFrame:
 
 
 def leaderless_partitions(topic_partitions: DataFrame, log: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Partitions without a leader with their replicas, records and how many snapshot runs saw them."""
     lp = topic_partitions.where(F.col("leader").isNull()).select(
         *PART, F.size("replicas").cast("int").alias("n_replicas")).distinct()
     n = (log.join(F.broadcast(lp.select(*PART)), PART).select("topic", "partition", "offset").distinct()

@@ -54,6 +54,7 @@ def payload_class(value: F.Column) -> F.Column:
 
 
 def payload_format_census(log: DataFrame) -> DataFrame:
+    """Records and bytes per topic, partition and payload class (null, empty, not_utf8, multiline, ok)."""
     r = distinct_records(log, "value")
     return (r.groupBy(*PART, payload_class(F.col("value")).alias("class"))
             .agg(F.count(F.lit(1)).alias("n_records"),

@@ -93,6 +93,7 @@ def backfill_between_times(spark: SparkSession, log: DataFrame, topic: str, t1,
 
 
 def backfill_between_times_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Backfill the beacon topic between two times into a dated run folder of a fresh lake."""
     lake = lake or Lake.scratch(spark, "backfill")
     return backfill_between_times(spark, _log(spark, folder), BEACON_TOPIC, WINDOW_START, WINDOW_END,
                                   to_epoch_ms(DEFAULT_RUN), "backfill/device_beacons", lake)

@@ -18,6 +18,7 @@ def _load(spark: SparkSession, folder: str):
 
 
 def group_offsets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current position, metadata and backlog of every group on every partition it committed."""
     return K.group_offsets(*_load(spark, folder))
 
 
@@ -41,6 +42,7 @@ FROM cur c LEFT JOIN ends e USING (topic, "partition")
 
 
 def consumer_lag_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and worst backlog of each group on each topic, to spot consumers falling behind."""
     return K.consumer_lag_summary(*_load(spark, folder))
 
 
@@ -57,6 +59,7 @@ FROM g GROUP BY 1, 2
 
 
 def commit_regressions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits that moved a group's position backwards (resets, stale commits)."""
     prepare(spark)
     return K.commit_regressions(T.read_commits(spark, folder))
 
@@ -71,6 +74,7 @@ FROM x WHERE "offset" < prev
 
 
 def consumer_time_lag_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far behind in time each group is: newest record time minus the last consumed record's time."""
     return K.consumer_time_lag(*_load(spark, folder))
 
 
@@ -90,6 +94,7 @@ FROM lc LEFT JOIN d ON d.topic = lc.topic AND d."partition" = lc."partition" AND
 
 
 def consumer_lag_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For every commit, how many records the group was behind at that moment."""
     return K.consumer_lag_history(*_load(spark, folder))
 
 
@@ -145,6 +150,7 @@ SELECT topic, "partition", "offset", metadata FROM (
 
 
 def groups_behind_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups whose position has already expired from the log."""
     return K.groups_behind_retention(*_load(spark, folder))
 
 

@@ -90,6 +90,7 @@ def _ad_objects(values: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def hourly_event_counts(log: DataFrame) -> DataFrame:
+    """Decoded ad events per hour of event time and event name, with devices and spend."""
     r = distinct_records(of_topic(log, AD_TOPIC), "value")
     o = _ad_objects(r, [])
     x = o.select(*J.ad_event_columns(F.col("v"), ["event", "event_time", "device_id", "price_micros"]))
@@ -101,6 +102,7 @@ def hourly_event_counts(log: DataFrame) -> DataFrame:
 
 
 def hourly_event_counts_job(spark, folder):
+    """Hourly ad event counts over the whole log: the first check after hourly conversion."""
     return hourly_event_counts(_log(spark, folder))
 
 
@@ -219,6 +221,7 @@ FROM x GROUP BY ALL
 # ---- protobuf -------------------------------------------------------------
 
 def decode_app_events_job(spark, folder):
+    """Decode the app topic's protobuf payloads into typed rows keyed by partition and offset."""
     r = distinct_records(of_topic(_log(spark, folder), APP_TOPIC), "value")
     return decode_app_events(r, ["partition", "offset"])
 
@@ -265,10 +268,12 @@ def ingest_protobuf_feed_job(spark: SparkSession, folder: str, run=DEFAULT_RUN,
 # ---- beacon text ------------------------------------------------------------
 
 def parse_beacon_lines(log: DataFrame) -> DataFrame:
+    """Beacon text payloads split into time, device, level, message and extra lines."""
     r = distinct_records(of_topic(log, BEACON_TOPIC), "value")
     r = r.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
     return r.select("partition", "offset", *beacon_columns(F.col("value")))
 
 
 def parse_beacon_lines_job(spark, folder):
+    """Parse every device beacon payload of the log."""
     return parse_beacon_lines(_log(spark, folder))

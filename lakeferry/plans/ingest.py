@@ -269,6 +269,7 @@ def ingest_incremental_job(spark: SparkSession, folder: str, feed: str = "ad_arc
 
 
 def ingest_all_feeds_job(spark: SparkSession, folder: str, run=DEFAULT_RUN, lake: Lake | None = None) -> DataFrame:
+    """Run every valid feed into a fresh lake and report each feed's ranges."""
     from lakeferry.functions.paths import to_epoch_ms
     log, lines, feeds = _tables(spark, folder)
     lake = lake or Lake.scratch(spark, "ingest-all")

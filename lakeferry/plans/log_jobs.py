@@ -28,6 +28,7 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def throughput_per_minute_job(spark, folder):
+    """Records, bytes and distinct keys per topic and minute of record time."""
     return TR.throughput_per_minute(_log(spark, folder))
 
 
@@ -40,6 +41,7 @@ FROM recs WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
 
 
 def partition_skew_job(spark, folder):
+    """How unevenly each topic's records and bytes spread over its partitions."""
     return TR.partition_skew(_log(spark, folder), T.read_topic_partitions(spark, folder))
 
 
@@ -57,6 +59,7 @@ FROM j GROUP BY topic
 
 
 def payload_format_census_job(spark, folder):
+    """Payload classes per topic and partition, to size quarantine and repair work."""
     return TR.payload_format_census(_log(spark, folder))
 
 
@@ -75,10 +78,12 @@ FROM c GROUP BY 1, 2, 3
 
 
 def payload_size_quantiles_job(spark, folder):
+    """Approximate payload size quantiles per topic, for choosing fetch and file sizes."""
     return TR.payload_size_quantiles(_log(spark, folder))
 
 
 def oversized_records_job(spark, folder):
+    """Records too large for the fetch size limit."""
     return TR.oversized_records(_log(spark, folder), FETCH_LIMIT_BYTES)
 
 
@@ -90,6 +95,7 @@ FROM recs WHERE octet_length("value") > {FETCH_LIMIT_BYTES}
 
 
 def late_records_job(spark, folder):
+    """Records stamped well before an earlier record of their partition."""
     return TR.late_records(_log(spark, folder), LATENESS_SECONDS)
 
 
@@ -105,6 +111,7 @@ FROM x WHERE (epoch_us(high) - epoch_us("timestamp")) / 1e6 > {LATENESS_SECONDS}
 
 
 def hot_keys_top_k_job(spark, folder):
+    """The most frequent keys per topic with their share of records."""
     return KY.hot_keys_top_k(_log(spark, folder), HOT_K)
 
 
@@ -124,14 +131,17 @@ FROM r JOIN tot USING (topic) WHERE rank <= {HOT_K}
 
 
 def approx_heavy_keys_job(spark, folder):
+    """Keys carrying at least a given share of their topic's records."""
     return KY.heavy_keys(_log(spark, folder), HEAVY_PHI)
 
 
 def approx_distinct_keys_job(spark, folder):
+    """Estimated distinct keys per partition, for capacity planning."""
     return KY.approx_distinct_keys(_log(spark, folder))
 
 
 def key_partition_consistency_job(spark, folder):
+    """Keys found in more than one partition of a topic, which breaks per-key order."""
     return KY.key_partition_consistency(_log(spark, folder))
 
 
@@ -142,6 +152,7 @@ SELECT topic, "key", CAST(n_partitions AS INTEGER) AS n_partitions, partitions,
 
 
 def latest_value_per_key_job(spark, folder):
+    """Compacted view of the ad topic: newest value per key and partition."""
     return KY.latest_value_per_key(_log(spark, folder), LOOKUP_TOPIC)
 
 
@@ -154,6 +165,7 @@ SELECT "partition", "key", "offset", "value", "timestamp" FROM r WHERE rn = 1 AN
 
 
 def producer_retry_duplicates_job(spark, folder):
+    """Records repeating an earlier record's key and payload, as producer retries create."""
     return KY.producer_retry_duplicates(_log(spark, folder))
 
 
@@ -212,6 +224,7 @@ FROM tp LEFT JOIN a USING (topic, "partition") WHERE tp.led
 
 
 def snapshot_staleness_job(spark, folder):
+    """Newest offset snapshot against the live end, per listed partition."""
     log = _log(spark, folder)
     return SN.snapshot_staleness(T.read_snapshots(spark, folder), log, T.read_topic_partitions(spark, folder))
 
@@ -232,6 +245,7 @@ FROM tp LEFT JOIN (SELECT * FROM n WHERE rn = 1) n USING (topic, "partition") LE
 
 
 def snapshot_throughput_job(spark, folder):
+    """Production rate per partition between consecutive snapshots."""
     prepare(spark)
     return SN.snapshot_throughput(T.read_snapshots(spark, folder))
 
@@ -247,6 +261,7 @@ FROM x WHERE pts IS NOT NULL
 
 
 def leaderless_partition_report_job(spark, folder):
+    """Partitions without a leader, which lookups skip, with what they hold."""
     log = _log(spark, folder)
     return SN.leaderless_partitions(T.read_topic_partitions(spark, folder), log, T.read_snapshots(spark, folder))
 
@@ -261,6 +276,7 @@ FROM (SELECT DISTINCT * FROM topic_partitions WHERE leader IS NULL) t
 
 
 def retention_window_job(spark, folder):
+    """How far back each partition still reaches and its record rate."""
     return TR.retention_window(_log(spark, folder))
 
 

@@ -95,6 +95,7 @@ def write_text(values: DataFrame, path: str, on_bad: str = "fail") -> SinkReport
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read text archives back as a ``line`` column."""
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 

@@ -18,6 +18,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 
@@ -46,6 +47,7 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of a path, sorted (empty when the path is absent)."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return []

@@ -48,6 +48,7 @@ class Feed:
 
 
 def load_feed(feeds: DataFrame, feed: str) -> Feed:
+    """One feed's settings; an unknown feed is an error."""
     rows = feeds.where(F.col("feed") == feed).collect()
     if not rows:
         raise FeedError(f"unknown feed {feed!r}")
@@ -55,4 +56,5 @@ def load_feed(feeds: DataFrame, feed: str) -> Feed:
 
 
 def load_feeds(feeds: DataFrame) -> list[Feed]:
+    """All feeds' settings, ordered by name."""
     return [Feed(**{k: r[k] for k in Feed.__dataclass_fields__}) for r in feeds.orderBy("feed").collect()]

@@ -13,6 +13,7 @@ import json
 
 
 def assign(partitions: dict[str, list[int]]) -> str:
+    """The ``assign`` option: topics with their partition lists."""
     return json.dumps({t: sorted(ps) for t, ps in sorted(partitions.items())})
 
 

@@ -17,10 +17,12 @@ TOPIC_PARTITIONS = "topic_partitions"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a table of a folder is stored."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table of a folder lazily."""
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -30,20 +32,25 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed settings: topic, partitions, reader, delimiter, skip, output folder, rate."""
     return read_table(spark, folder, FEEDS)
 
 
 def read_checkpoint_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Checkpoint files of past runs, one row per line."""
     return read_table(spark, folder, CHECKPOINT_LINES)
 
 
 def read_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumer-group offset commits."""
     return read_table(spark, folder, CONSUMER_COMMITS)
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Offset snapshots taken by the monitor."""
     return read_table(spark, folder, OFFSET_SNAPSHOTS)
 
 
 def read_topic_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Partition metadata: leader and replicas of every partition."""
     return read_table(spark, folder, TOPIC_PARTITIONS)

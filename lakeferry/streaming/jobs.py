@@ -29,6 +29,7 @@ STORE_ATTEMPTS = 4
 
 
 def batch_done(spark: SparkSession, path: str) -> bool:
+    """True when a batch folder carries its completion marker."""
     return fs.exists(spark, f"{path}/_SUCCESS")
 
 
