@@ -82,3 +82,39 @@ def test_stale_snapshot_never_moves_back(spark):
                                    "snapshot_id bigint, snapshot_ts timestamp, topic string, partition int, offsets array<bigint>")
     r = snapshot_ranges(log, lines, feeds, snaps2, "f").collect()
     assert [(x.from_offset, x.until_offset) for x in r] == [(15, 18)]
+
+
+def _flaky_store(fail_times):
+    calls = {"n": 0}
+
+    def store(df, path):
+        calls["n"] += 1
+        if calls["n"] <= fail_times:
+            raise OSError("made-up storage failure for the test")
+        df.write.mode("errorifexists").parquet(path)
+
+    return store, calls
+
+
+def test_store_then_commit_retries_then_commits(spark):
+    import pytest
+    root = tempfile.mkdtemp(prefix="lakeferry-commit-")
+    log = spark.read.parquet(data_dir("sf0.001") + "/log_records.parquet").where(F.col("topic") == "device_beacons")
+    log.write.parquet(f"{root}/landing")
+    starts = log.groupBy("topic", "partition").agg(F.min("offset").alias("offset"))
+    store, calls = _flaky_store(2)
+    stream = SJ.from_offsets(log_stream(spark, f"{root}/landing", file_glob="*.parquet"), starts)
+    SJ.store_then_commit(stream, "g", f"{root}/store", f"{root}/commits", f"{root}/ck", store=store)
+    assert calls["n"] == 3
+    commits = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/commits")
+    ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+    got = {(r.topic, r.partition): r.offset for r in commits.collect()}
+    assert got == {(r.topic, r.partition): r.end for r in ends.collect()}
+
+    store, calls = _flaky_store(10)
+    stream = SJ.from_offsets(log_stream(spark, f"{root}/landing", file_glob="*.parquet"), starts)
+    with pytest.raises(Exception):
+        SJ.store_then_commit(stream, "g2", f"{root}/store2", f"{root}/commits2", f"{root}/ck2", store=store)
+    assert calls["n"] == SJ.STORE_ATTEMPTS
+    from lakeferry.sinks import fs
+    assert not fs.exists(spark, f"{root}/commits2")
