@@ -82,9 +82,9 @@ def payload_size_quantiles_job(spark, folder):
     return TR.payload_size_quantiles(_log(spark, folder))
 
 
-def oversized_records_job(spark, folder):
-    """Records too large for the fetch size limit."""
-    return TR.oversized_records(_log(spark, folder), FETCH_LIMIT_BYTES)
+def oversized_records_job(spark, folder, max_bytes: int = FETCH_LIMIT_BYTES):
+    """Records too large for the fetch size limit ``max_bytes``."""
+    return TR.oversized_records(_log(spark, folder), max_bytes)
 
 
 OVERSIZED_RECORDS_SQL = f"""
@@ -94,9 +94,9 @@ FROM recs WHERE octet_length("value") > {FETCH_LIMIT_BYTES}
 """
 
 
-def late_records_job(spark, folder):
-    """Records stamped well before an earlier record of their partition."""
-    return TR.late_records(_log(spark, folder), LATENESS_SECONDS)
+def late_records_job(spark, folder, lateness_seconds: float = LATENESS_SECONDS):
+    """Records stamped more than ``lateness_seconds`` before an earlier record of their partition."""
+    return TR.late_records(_log(spark, folder), lateness_seconds)
 
 
 LATE_RECORDS_SQL = f"""
@@ -110,9 +110,9 @@ FROM x WHERE (epoch_us(high) - epoch_us("timestamp")) / 1e6 > {LATENESS_SECONDS}
 """
 
 
-def hot_keys_top_k_job(spark, folder):
-    """The most frequent keys per topic with their share of records."""
-    return KY.hot_keys_top_k(_log(spark, folder), HOT_K)
+def hot_keys_top_k_job(spark, folder, k: int = HOT_K):
+    """The ``k`` most frequent keys per topic with their share of records."""
+    return KY.hot_keys_top_k(_log(spark, folder), k)
 
 
 _KEY_COUNTS_CTE = f"""{RECORDS_CTE},
@@ -130,9 +130,9 @@ FROM r JOIN tot USING (topic) WHERE rank <= {HOT_K}
 """
 
 
-def approx_heavy_keys_job(spark, folder):
-    """Keys carrying at least a given share of their topic's records."""
-    return KY.heavy_keys(_log(spark, folder), HEAVY_PHI)
+def approx_heavy_keys_job(spark, folder, phi: float = HEAVY_PHI):
+    """Keys carrying at least a share ``phi`` of their topic's records."""
+    return KY.heavy_keys(_log(spark, folder), phi)
 
 
 def approx_distinct_keys_job(spark, folder):
@@ -151,9 +151,9 @@ SELECT topic, "key", CAST(n_partitions AS INTEGER) AS n_partitions, partitions,
 """
 
 
-def latest_value_per_key_job(spark, folder):
-    """Compacted view of the ad topic: newest value per key and partition."""
-    return KY.latest_value_per_key(_log(spark, folder), LOOKUP_TOPIC)
+def latest_value_per_key_job(spark, folder, topic: str = LOOKUP_TOPIC):
+    """Compacted view of ``topic``: newest value per key and partition."""
+    return KY.latest_value_per_key(_log(spark, folder), topic)
 
 
 LATEST_VALUE_PER_KEY_SQL = f"""
