@@ -52,3 +52,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when the path exists and is a folder."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
