@@ -61,10 +61,35 @@ AD_EVENT_FIELDS = [
 ]
 
 
+def _struct_schema(fields) -> str:
+    """A struct of VARIANT fields mirroring the JSON paths, e.g. geo.country."""
+    top: dict[str, list[str]] = {}
+    for _, path, _ in fields:
+        parts = path[2:].split(".")
+        top.setdefault(parts[0], [])
+        if len(parts) == 2:
+            top[parts[0]].append(parts[1])
+    items = [f"{k}: struct<{', '.join(f'{c}: variant' for c in v)}>" if v else f"{k}: variant"
+             for k, v in top.items()]
+    return f"struct<{', '.join(items)}>"
+
+
 def ad_event_columns(v: Column, names: list[str] | None = None) -> list[Column]:
-    """Typed ad event fields of a parsed payload, optionally only the named ones."""
+    """Typed ad event fields of a parsed payload, optionally only the named ones.
+
+    The object is cast once into a struct of VARIANT fields; each field is then
+    kept only when its JSON type matches (a number sent as text is null)."""
     wanted = [f for f in AD_EVENT_FIELDS if names is None or f[0] in names]
-    return [field(v, path, kind).alias(name) for name, path, kind in wanted]
+    s = F.try_variant_get(v, "$", _struct_schema(wanted))
+    out = []
+    for name, path, kind in wanted:
+        f = s.getField(path[2:].split(".")[0])
+        if "." in path[2:]:
+            f = f.getField(path[2:].split(".")[1])
+        t = F.schema_of_variant(f)
+        want = "STRING" if kind == "string" else "BIGINT"
+        out.append(F.when(t == want, F.try_variant_get(f, "$", kind)).alias(name))
+    return out
 
 
 def quarantine_reason(value: Column) -> Column:

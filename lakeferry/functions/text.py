@@ -28,13 +28,13 @@ def byte_len(col: Column | str) -> Column:
 def trim_blanks_cr(col: Column | str) -> Column:
     """Strip surrounding blanks and carriage returns."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^[ \r]+|[ \r]+$", "")
+    return F.btrim(c, F.lit(" \r"))
 
 
 def trim_json_ws(col: Column | str) -> Column:
     """Strip the whitespace JSON allows around a value (space, tab, CR, LF)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.btrim(c, F.lit(" \t\r\n"))
 
 
 def trim_unicode_ws(col: Column | str) -> Column:

@@ -154,3 +154,15 @@ def test_json_accepts_exactly_one_value(spark):
     want = [None, "not_json", "not_json", "not_json", "not_json", "not_json", "not_object", "not_object", "empty",
             "not_json", None, None, None, None, "not_json"]
     assert got == want
+
+
+def test_ad_fields_keep_json_types(spark):
+    from lakeferry.functions import json_payloads as J
+    # Made-up ad events for the test, with fields of the wrong JSON type.
+    rows = ['{"event":"x","geo":"str","event_time":5}', '{"event":"y","geo":[1],"price_micros":"7"}',
+            '{"event":3,"geo":{"country":1,"city":"c"}}', '{"geo":null,"event":"z","campaign_id":1.5}']
+    df = spark.createDataFrame([(bytearray(r.encode()),) for r in rows], "value binary")
+    v = J.parse(J.json_text(F.col("value")))
+    got = [tuple(r) for r in df.select(*J.ad_event_columns(v)).collect()]
+    none = [None] * 9
+    assert got == [("x", 5, *none[2:]), ("y", *none[1:]), (*none[:8], "c"), ("z", *none[1:])]
