@@ -18,21 +18,37 @@ def json_text(value: Column) -> Column:
     return F.when(is_utf8(value), trim_json_ws(value.cast("string")))
 
 
-def parse(text: Column) -> Column:
-    """VARIANT of a text holding exactly one JSON value, else null.
+# The 32 ASCII control characters, which JSON allows only as whitespace
+# between tokens, never raw inside strings.
+CONTROL_CHARS = "".join(chr(i) for i in range(32))
+
+
+def exactly_one_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value (RFC 8259), false otherwise.
 
-    The VARIANT parser stops after the first complete value, so two wrapped
-    parses check that nothing follows it: ``[text]`` must be an array of one
-    element, and ``{"k":text}`` must parse, which fails when the text closes
-    the array wrapper early.  Both run only when the first parse succeeds."""
-    v = F.try_parse_json(text)
+    Two streaming parses decide it without building any value: ``[text]`` must
+    be an array of one element, and ``{"k":text}`` must parse, which fails when
+    the text closes the array wrapper early.  They reject trailing content,
+    NaN and leading zeros but tolerate raw control characters inside strings,
+    so a text holding any control character is also parsed strictly."""
     one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     closed = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
-    return F.when(v.isNotNull(), F.when(one & closed, v))
+    has_control = F.length(F.translate(text, CONTROL_CHARS, "")) < F.length(text)
+    strict = F.when(has_control, F.try_parse_json(text).isNotNull()).otherwise(F.lit(True))
+    return F.coalesce(one & closed & strict, F.lit(False))
+
+
+def is_object_text(text: Column) -> Column:
+    """True when the text is exactly one JSON value and that value is an object."""
+    return exactly_one_value(text) & F.coalesce(text.startswith("{"), F.lit(False))
+
+
+def parse(text: Column) -> Column:
+    """VARIANT of a text holding exactly one JSON value, else null."""
+    return F.when(exactly_one_value(text), F.try_parse_json(text))
 
 
 def is_object(v: Column) -> Column:
-    """True when a parsed VARIANT is a JSON object (false for null)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
@@ -80,24 +96,48 @@ def ad_event_columns(v: Column, names: list[str] | None = None) -> list[Column]:
     The object is cast once into a struct of VARIANT fields; each field is then
     kept only when its JSON type matches (a number sent as text is null)."""
     wanted = [f for f in AD_EVENT_FIELDS if names is None or f[0] in names]
-    s = F.try_variant_get(v, "$", _struct_schema(wanted))
+    return _typed_fields(F.try_variant_get(v, "$", _struct_schema(wanted)), wanted)
+
+
+def _typed_fields(s: Column, wanted) -> list[Column]:
     out = []
     for name, path, kind in wanted:
-        f = s.getField(path[2:].split(".")[0])
-        if "." in path[2:]:
-            f = f.getField(path[2:].split(".")[1])
-        t = F.schema_of_variant(f)
+        parts = path[2:].split(".")
+        f = s.getField(parts[0])
+        if len(parts) == 2:
+            f = f.getField(parts[1])
         want = "STRING" if kind == "string" else "BIGINT"
-        out.append(F.when(t == want, F.try_variant_get(f, "$", kind)).alias(name))
+        out.append(F.when(F.schema_of_variant(f) == want, F.try_variant_get(f, "$", kind)).alias(name))
     return out
 
 
+def decode_ad_events(df, keep: list[str], names: list[str] | None = None):
+    """Rows of ``df`` whose binary ``value`` is one JSON object, as ``keep``
+    plus typed ad event fields (all, or the named ones).
+
+    Each payload is parsed once: the validity checks and the VARIANT parse run
+    inside a one-row generator, so the optimizer cannot copy them into filters
+    it pushes further down the plan; the object is then cast once into a
+    struct of VARIANT fields."""
+    wanted = [f for f in AD_EVENT_FIELDS if names is None or f[0] in names]
+    text = json_text(F.col("value"))
+    v = F.when(is_object_text(text), F.try_parse_json(text))
+    g = df.select(*keep, F.inline(F.array(F.struct(v.alias("_v")))))
+    s = g.where(F.col("_v").isNotNull()).select(
+        *keep, F.try_variant_get(F.col("_v"), "$", _struct_schema(wanted)).alias("_s"))
+    return s.select(*keep, *_typed_fields(F.col("_s"), wanted))
+
+
+def object_flag(df, keep: list[str]):
+    """``keep`` plus ``is_object``: whether ``value`` is one JSON object (no parse)."""
+    return df.select(*keep, is_object_text(json_text(F.col("value"))).alias("is_object"))
+
+
 def quarantine_reason(value: Column) -> Column:
     """null, empty, not_utf8, not_json, not_object, or null for a clean object."""
     text = json_text(value)
-    v = parse(text)
     return (F.when(value.isNull(), "null")
             .when(F.octet_length(value) == 0, "empty")
             .when(~is_utf8(value), "not_utf8")
-            .when(v.isNull(), "not_json")
-            .when(~is_object(v), "not_object"))
+            .when(~exactly_one_value(text), "not_json")
+            .when(~F.coalesce(text.startswith("{"), F.lit(False)), "not_object"))

@@ -82,18 +82,10 @@ SELECT "partition", "offset", reason, CAST(octet_length("value") AS INTEGER) AS
 """
 
 
-def _ad_objects(values: DataFrame, keep: list[str]) -> DataFrame:
-    """Rows whose payload is one JSON object, with the parsed VARIANT as ``v``."""
-    text = J.json_text(F.col("value"))
-    x = values.select(*keep, J.parse(text).alias("v"))
-    return x.where(J.is_object(F.col("v")))
-
-
 def hourly_event_counts(log: DataFrame) -> DataFrame:
     """Decoded ad events per hour of event time and event name, with devices and spend."""
     r = distinct_records(of_topic(log, AD_TOPIC), "value")
-    o = _ad_objects(r, [])
-    x = o.select(*J.ad_event_columns(F.col("v"), ["event", "event_time", "device_id", "price_micros"]))
+    x = J.decode_ad_events(r, [], ["event", "event_time", "device_id", "price_micros"])
     x = x.where(F.col("event").isNotNull() & F.col("event_time").isNotNull())
     hour = F.date_trunc("hour", F.timestamp_millis("event_time"))
     return (x.groupBy(hour.alias("hour"), F.lower(trim_unicode_ws("event")).alias("event"))
@@ -128,14 +120,11 @@ FROM e WHERE event IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
 """
 
 
-def convert_json_lines(lines: DataFrame, run_ms: int) -> tuple[DataFrame, DataFrame]:
-    """Typed ad events from text lines, and the lines that did not convert."""
+def convert_json_lines(lines: DataFrame, run_ms: int) -> DataFrame:
+    """Typed ad events from text lines that are one JSON object each."""
     x = lines.select(F.col("line").cast("binary").alias("value"))
-    ok = _ad_objects(x, [])
-    rows = ok.select(*J.ad_event_columns(F.col("v")), *run_partition_columns(run_ms))
-    text = J.json_text(F.col("value"))
-    dropped = x.where(~F.coalesce(J.is_object(J.parse(text)), F.lit(False)))
-    return rows, dropped
+    ev = J.decode_ad_events(x, [])
+    return ev.select("*", *run_partition_columns(run_ms))
 
 
 def json_archive_to_parquet_job(spark: SparkSession, folder: str, run=DEFAULT_RUN,
@@ -148,7 +137,7 @@ def json_archive_to_parquet_job(spark: SparkSession, folder: str, run=DEFAULT_RU
     values = of_topic(log, AD_TOPIC).where(J.is_utf8(F.col("value"))).select("value")
     archive = lake.dir("archive/ad_impressions")
     lines_written = write_text(values, archive, on_bad="drop").written
-    rows, _ = convert_json_lines(read_text(spark, archive), run_ms)
+    rows = convert_json_lines(read_text(spark, archive), run_ms)
     out = lake.dir("parquet/ad_impressions")
     write_hourly(rows, out, lines_written)
     # Row counts of the written Parquet come from file footers.
@@ -194,9 +183,11 @@ def ingest_json_feed_job(spark: SparkSession, folder: str, run=DEFAULT_RUN, lake
     run_ms = to_epoch_ms(run)
     res = run_feed(spark, log, lines, feeds, "ad_archive", run_ms, lake)
     recs = res.records
-    ok = _ad_objects(recs, ["topic", "partition", "offset"])
-    rows = ok.select("partition", *J.ad_event_columns(F.col("v")), *run_partition_columns(run_ms))
-    n_conv = {r.partition: r.n for r in ok.groupBy("partition").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ok = J.decode_ad_events(recs, ["partition", "offset"])
+    rows = ok.drop("offset").select("*", *run_partition_columns(run_ms))
+    flags = J.object_flag(recs, ["partition"])
+    n_conv = {r.partition: r.n for r in flags.where("is_object").groupBy("partition")
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
     write_hourly(rows, lake.dir("parquet/ad_impressions"), sum(n_conv.values()))
     report = [(t, p, a, b, n, n_conv.get(p, 0), n - n_conv.get(p, 0)) for t, p, a, b, n, _ in res.report]
     df = spark.createDataFrame(report, "topic string, partition int, from_offset bigint, until_offset bigint, "

@@ -165,16 +165,12 @@ def json_to_parquet(stream: DataFrame, out: str, report: str, checkpoint: str, t
         path = f"{out}/batch={batch_id}"
         if batch_done(spark, path):
             return
-        text = J.json_text(F.col("value"))
-        x = df.select("partition", "offset", J.parse(text).alias("v"))
-        ok = x.where(J.is_object(F.col("v")))
-        cols = J.ad_event_columns(F.col("v"), ["event", "event_time", "device_id", "campaign_id",
-                                               "price_micros", "country"])
-        rows = ok.select("partition", "offset", *cols)
+        rows = J.decode_ad_events(df, ["partition", "offset"], ["event", "event_time", "device_id", "campaign_id",
+                                                                 "price_micros", "country"])
         rows.write.mode("append").parquet(path)
-        counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(J.is_object(J.parse(text))).alias("ok")).first()
-        spark.createDataFrame([(batch_id, counts.n, counts.n - counts.ok)],
-                              "batch_id bigint, n_records bigint, n_dropped bigint") \
+        n = df.count()
+        n_ok = spark.read.parquet(path).count()
+        spark.createDataFrame([(batch_id, n, n - n_ok)], "batch_id bigint, n_records bigint, n_dropped bigint") \
             .write.mode("append").parquet(f"{report}/batch={batch_id}")
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

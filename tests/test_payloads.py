@@ -162,7 +162,8 @@ def test_ad_fields_keep_json_types(spark):
     rows = ['{"event":"x","geo":"str","event_time":5}', '{"event":"y","geo":[1],"price_micros":"7"}',
             '{"event":3,"geo":{"country":1,"city":"c"}}', '{"geo":null,"event":"z","campaign_id":1.5}']
     df = spark.createDataFrame([(bytearray(r.encode()),) for r in rows], "value binary")
+    got = [tuple(r) for r in J.decode_ad_events(df, []).collect()]
     v = J.parse(J.json_text(F.col("value")))
-    got = [tuple(r) for r in df.select(*J.ad_event_columns(v)).collect()]
+    assert [tuple(r) for r in df.select(*J.ad_event_columns(v)).collect()] == got
     none = [None] * 9
     assert got == [("x", 5, *none[2:]), ("y", *none[1:]), (*none[:8], "c"), ("z", *none[1:])]
