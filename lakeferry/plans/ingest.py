@@ -112,13 +112,17 @@ def commit_run(spark: SparkSession, lake: Lake, feed: Feed, run_ms: int, ranges:
 def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds: DataFrame,
              feed_name: str, run_ms: int, lake: Lake, skip_rule: bool = True,
              on_missing: str = "earliest", ends: DataFrame | None = None,
-             fail_after_data: bool = False) -> RunResult:
+             fail_after_data: bool = False, cap: int | None = None) -> RunResult:
     """One incremental run of a feed; see the module docstring.
 
     ``ends`` optionally replaces the live partition ends (topic, partition,
     from_offset, until_offset already chosen), as the snapshot-driven job does.
+    ``cap`` limits each partition to ``cap`` offsets per run (the exact form of
+    a rate-capped stream: repeated runs walk the backlog in capped steps).
     ``fail_after_data`` stops the run between the data write and the commit,
     as a crash would."""
+    if cap is not None and cap < 1:
+        raise FeedError("a cap below one offset per run never advances")
     feed = load_feed(feeds, feed_name)
     if not feed.reader_ok:
         raise FeedError(f"feed {feed.feed}: reader {feed.reader!r} is not one of bytebuffer, string")
@@ -136,6 +140,8 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
     else:
         planned = ends if ends is not None else plan_ranges(log, all_lines, feeds, feed, skip_rule, on_missing,
                                                             committed=committed_df)
+        if cap is not None:
+            planned = planned.withColumn("until_offset", F.least(F.col("until_offset"), F.col("from_offset") + cap))
         ranges = planned.select("topic", "partition", "from_offset", "until_offset").orderBy("partition").collect()
         _store_plan(spark, lake, feed, run_ms, ranges)
     in_plan = {r.partition for r in ranges}

@@ -49,3 +49,22 @@ def test_invalid_reader_is_rejected_before_output(spark):
     from lakeferry.sinks import fs
     assert not fs.exists(spark, lake.root)
     assert feeds.where(F.col("feed") == "beacon_legacy").count() == 1
+
+
+def test_capped_runs_walk_the_backlog(spark):
+    log, lines, feeds = _tables(spark, "sf0.01")
+    lake = Lake.scratch(spark, "test-capped")
+    full = run_feed(spark, log, lines, feeds, "beacon_archive", to_epoch_ms("2026-03-09T00:00:00Z"),
+                    Lake.scratch(spark, "test-capped-full"))
+    want = {r[1]: (r[2], r[3]) for r in full.report}
+    seen, t = {}, to_epoch_ms("2026-03-09T00:00:00Z")
+    for i in range(40):
+        res = run_feed(spark, log, lines, feeds, "beacon_archive", t + i * 60_000, lake, cap=30)
+        for _, p, a, b, n, _ in res.report:
+            assert b - a <= 30
+            lo, hi = seen.get(p, (a, a))
+            assert a == hi or p not in seen
+            seen[p] = (lo if p in seen else a, b)
+        if all(seen.get(p, (0, -1))[1] >= want[p][1] for p in want):
+            break
+    assert {p: v for p, v in seen.items() if p in want} == want
