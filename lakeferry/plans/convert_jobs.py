@@ -84,9 +84,11 @@ SELECT "partition", "offset", reason, CAST(octet_length("value") AS INTEGER) AS
 
 def hourly_event_counts(log: DataFrame) -> DataFrame:
     """Decoded ad events per hour of event time and event name, with devices and spend."""
-    r = distinct_records(of_topic(log, AD_TOPIC), "value")
-    x = J.decode_ad_events(r, [], ["event", "event_time", "device_id", "price_micros"])
-    x = x.where(F.col("event").isNotNull() & F.col("event_time").isNotNull())
+    # Parse where the data is read, then de-duplicate the few typed columns:
+    # copies of a record parse to equal rows, and payloads never cross the shuffle.
+    ev = J.decode_ad_events(of_topic(log, AD_TOPIC), ["topic", "partition", "offset"],
+                            ["event", "event_time", "device_id", "price_micros"])
+    x = ev.distinct().where(F.col("event").isNotNull() & F.col("event_time").isNotNull())
     hour = F.date_trunc("hour", F.timestamp_millis("event_time"))
     return (x.groupBy(hour.alias("hour"), F.lower(trim_unicode_ws("event")).alias("event"))
             .agg(F.count(F.lit(1)).alias("n_events"), F.count_distinct("device_id").alias("n_devices"),
