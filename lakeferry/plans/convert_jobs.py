@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +61,14 @@ def json_decode_quarantine(log: DataFrame, topic: str = AD_TOPIC) -> DataFrame:
 
 def json_decode_quarantine_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Split the ad topic into clean records and a quarantine with reasons."""
-    classified = json_decode_quarantine(_log(spark, folder))
+    # Classified once and kept (memory, spilling to disk) for the two writes.
+    classified = json_decode_quarantine(_log(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     lake = lake or Lake.scratch(spark, "json-quarantine")
-    classified.where(F.col("reason").isNotNull()).write.mode("append").parquet(lake.dir("quarantine"))
-    classified.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(lake.dir("clean"))
+    try:
+        classified.where(F.col("reason").isNotNull()).write.mode("append").parquet(lake.dir("quarantine"))
+        classified.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(lake.dir("clean"))
+    finally:
+        classified.unpersist()
     q = spark.read.parquet(lake.dir("quarantine"))
     return q.select("partition", "offset", "reason", "value_len")
 
