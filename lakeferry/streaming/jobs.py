@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,30 +34,44 @@ def batch_done(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, f"{path}/_SUCCESS")
 
 
-def run_available(stream_writer, timeout_s: int = 600):
-    """Start a query that processes everything available, then stops."""
+class StreamUnfinished(TimeoutError):
+    """A stream did not process everything available within the caller's limit."""
+
+
+def run_available(stream_writer, timeout_s: float | None = None):
+    """Start a query that processes everything available, and wait until it has.
+
+    There is no limit unless the caller sets one; when it passes, the query is
+    stopped and the call fails, so a partial result is never taken for a whole one."""
     q = stream_writer.trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s)
+    ended = q.awaitTermination() if timeout_s is None else q.awaitTermination(timeout_s)
+    if ended is False:
+        q.stop()
+        raise StreamUnfinished(f"the stream was stopped after {timeout_s} s with records left")
     if q.exception():
         raise q.exception()
     return q
 
 
-def from_offsets(stream: DataFrame, starts: DataFrame) -> DataFrame:
+def from_offsets(stream: DataFrame, starts: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """Records of the named partitions at or after their start offsets.
 
     ``starts`` (topic, partition, offset) has one row per partition; it is
-    broadcast to every micro-batch."""
+    broadcast to every micro-batch.  With ``topics``, partitions of these topics
+    that have no start, such as those added later, are read from their first
+    record; without it they are left out."""
     s = starts.select(*PART, F.col("offset").alias("_start"))
-    return (stream.join(F.broadcast(s), PART)
-            .where(F.col("offset") >= F.col("_start")).drop("_start")
+    if topics is not None:
+        stream = stream.where(F.col("topic").isin(*topics))
+    return (stream.join(F.broadcast(s), PART, "inner" if topics is None else "left")
+            .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
             .dropDuplicates(RECORD_KEY))
 
 
 def archive_stream(stream: DataFrame, base: str, checkpoint: str, columns: list[str] | None = None,
-                   timeout_s: int = 600) -> None:
+                   timeout_s: float | None = None) -> None:
     """Archive every record once: each micro-batch lands under
-    ``base/<yyyy/MM/dd/HH-mm of the batch clock>/batch=<id>/attempt=<n>``.
+    ``base/<yyyy/MM/dd/HH-mm of the batch clock>/batch=<id>/attempt=<unique>``.
 
     A marker per batch id names the attempt that completed; a replayed batch
     whose marker exists is skipped, and an interrupted attempt is left aside
@@ -70,10 +85,8 @@ def archive_stream(stream: DataFrame, base: str, checkpoint: str, columns: list[
             return
         when_ms = int(time.time() * 1000)
         sub = spark.range(1).select(run_dir_suffix(F.lit(when_ms))).first()[0]
-        attempt = len(fs.list_dirs(spark, marker)) if fs.exists(spark, marker) else 0
-        out = f"{base}/{sub}/batch={batch_id}/attempt={attempt}"
+        out = f"{base}/{sub}/batch={batch_id}/attempt={uuid.uuid4().hex}"
         df.select(*cols).write.mode("errorifexists").parquet(out)
-        fs.write_small_text(spark, f"{marker}/attempt={attempt}/_DONE", out)
         fs.write_small_text(spark, f"{marker}/_SUCCESS", out)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -123,10 +136,13 @@ def group_starts(commits: DataFrame, log_now: DataFrame, group: str, topics: lis
 
 
 def store_then_commit(stream: DataFrame, group: str, store_dir: str, commit_dir: str, checkpoint: str,
-                      timeout_s: int = 600, store=None) -> None:
+                      timeout_s: float | None = None, store=None) -> None:
     """Store each micro-batch under its batch id, then append the group's new
     positions (next offset to read) to the commit log.  A batch whose store
-    fails four times stops the stream without committing."""
+    fails four times stops the stream without committing.
+
+    Every attempt has a folder of its own, also after a restart, and the batch's
+    marker names the one that counts (:func:`stored_batches`)."""
 
     def default_store(df: DataFrame, path: str) -> None:
         df.write.mode("append").parquet(path)
@@ -138,10 +154,11 @@ def store_then_commit(stream: DataFrame, group: str, store_dir: str, commit_dir:
         path = f"{store_dir}/batch={batch_id}"
         if not batch_done(spark, path):
             last = None
-            for attempt in range(STORE_ATTEMPTS):
+            for _ in range(STORE_ATTEMPTS):
                 try:
-                    do_store(df.select(*RECORD_KEY, "key", "value", "timestamp"), f"{path}/attempt={attempt}")
-                    fs.write_small_text(spark, f"{path}/_SUCCESS", str(attempt))
+                    attempt = f"{path}/attempt={uuid.uuid4().hex}"
+                    do_store(df.select(*RECORD_KEY, "key", "value", "timestamp"), attempt)
+                    fs.write_small_text(spark, f"{path}/_SUCCESS", attempt)
                     last = None
                     break
                 except Exception as exc:  # retried, then surfaced below
@@ -157,8 +174,17 @@ def store_then_commit(stream: DataFrame, group: str, store_dir: str, commit_dir:
     run_available(w, timeout_s)
 
 
-def json_to_parquet(stream: DataFrame, out: str, report: str, checkpoint: str, timeout_s: int = 600) -> None:
-    """Convert JSON payloads to typed rows per micro-batch; count drops per batch."""
+def stored_batches(spark: SparkSession, folder: str) -> list[str]:
+    """The folder of each completed batch's one attempt that counts."""
+    marks = [fs.read_small_text(spark, f"{folder}/{b}/_SUCCESS") for b in fs.list_dirs(spark, folder)]
+    return [m.strip() for m in marks if m]
+
+
+def json_to_parquet(stream: DataFrame, out: str, report: str, checkpoint: str, timeout_s: float | None = None) -> None:
+    """Convert JSON payloads to typed rows per micro-batch; count drops per batch.
+
+    A batch is complete once its rows and its counts are written; the marker then
+    names the attempt, so a stop in between repeats both."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
@@ -167,11 +193,13 @@ def json_to_parquet(stream: DataFrame, out: str, report: str, checkpoint: str, t
             return
         rows = J.decode_ad_events(df, ["partition", "offset"], ["event", "event_time", "device_id", "campaign_id",
                                                                  "price_micros", "country"])
-        rows.write.mode("append").parquet(path)
+        attempt = f"{path}/attempt={uuid.uuid4().hex}"
+        rows.write.parquet(attempt)
         n = df.count()
-        n_ok = spark.read.parquet(path).count()
+        n_ok = spark.read.schema(rows.schema).parquet(attempt).count()
         spark.createDataFrame([(batch_id, n, n - n_ok)], "batch_id bigint, n_records bigint, n_dropped bigint") \
-            .write.mode("append").parquet(f"{report}/batch={batch_id}")
+            .write.mode("overwrite").parquet(f"{report}/batch={batch_id}")
+        fs.write_small_text(spark, f"{path}/_SUCCESS", attempt)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     run_available(w, timeout_s)
@@ -204,23 +232,3 @@ def rate_limited_plan(offsets: DataFrame, starts: DataFrame, rate: int, batch_se
     return (batches.join(n, PART + ["batch"], "left")
             .select(*PART, F.col("batch").cast("int"), "from_offset", "until_offset",
                     F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records")))
-
-
-def approx_capped_batches(offsets: DataFrame, total_cap: int) -> DataFrame:
-    """Assign each record to a micro-batch under one total cap per trigger.
-
-    Each partition advances by a step proportional to its share of the
-    backlog (at least one record), so a trigger takes about ``total_cap``
-    records split in proportion to backlog, plus at most one per partition."""
-    if total_cap < 1:
-        raise ValueError("total_cap must be >= 1")
-    per = offsets.groupBy(*PART).agg(F.count(F.lit(1)).alias("backlog"))
-    total = per.agg(F.sum("backlog")).first()[0] or 0
-    step = F.greatest(F.floor(F.col("backlog") * F.lit(total_cap) / F.lit(max(total, 1))), F.lit(1))
-    per = per.withColumn("step", step)
-    from lakeferry.operators.publish import position_within
-    ranked = position_within(offsets, PART, "offset")
-    # One row per partition: bounded by partition metadata.
-    return (ranked.join(F.broadcast(per.select(*PART, "step")), PART)
-            .withColumn("batch", F.floor(F.col("pos") / F.col("step")).cast("int"))
-            .drop("pos", "step"))

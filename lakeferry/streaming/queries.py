@@ -25,8 +25,6 @@ AD_TOPIC = "ad_impressions"
 APP_TOPIC = "app_activity_pb"
 DASH_GROUP = "realtime-dash"
 ARCHIVER_GROUP = "lake-archiver"
-# Total records per trigger in the approximately capped stream.
-TOTAL_CAP = 2000
 
 
 def _setup(spark: SparkSession, folder: str, name: str):
@@ -65,9 +63,9 @@ def stream_from_reset_job(spark: SparkSession, folder: str) -> DataFrame:
     state = lake.control("stream_state/from_reset")
     starts = SJ.fixed_start(spark, log, feed.topic, feed.starts_at, state)
     base, ck = lake.dir("stream/from_reset"), lake.control("checkpoints/from_reset")
-    _twice(lambda: SJ.archive_stream(SJ.from_offsets(log_stream(spark, folder), starts), base, ck))
+    _twice(lambda: SJ.archive_stream(SJ.from_offsets(log_stream(spark, folder), starts, [feed.topic]), base, ck))
     got = SJ.read_archive(spark, base, LOG_SCHEMA).groupBy("topic", "partition").agg(
-        F.count_distinct("offset").alias("n_records"))
+        F.count("*").alias("n_records"))
     with_records = simple_bounds(log, feed.topic).select("topic", "partition")
     return (with_records.join(starts, ["topic", "partition"]).join(got, ["topic", "partition"], "left")
             .select("topic", "partition", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
@@ -120,7 +118,7 @@ def stream_for_group_job(spark: SparkSession, folder: str) -> DataFrame:
     topics = [AD_TOPIC, BEACON_TOPIC]
     starts = SJ.group_starts(T.read_commits(spark, folder), log, DASH_GROUP, topics)
     base, ck = lake.dir("stream/for_group"), lake.control("checkpoints/for_group")
-    stream = SJ.from_offsets(log_stream(spark, folder), starts)
+    stream = SJ.from_offsets(log_stream(spark, folder), starts, topics)
     _twice(lambda: SJ.archive_stream(stream, base, ck))
     got = SJ.read_archive(spark, base, LOG_SCHEMA)
     return got.select("topic", "partition", "offset", utf8_text("key").alias("key"), utf8_text("value").alias("value"))
@@ -132,10 +130,11 @@ def stream_store_then_commit_job(spark: SparkSession, folder: str) -> DataFrame:
     starts = SJ.group_starts(T.read_commits(spark, folder), log, ARCHIVER_GROUP, [APP_TOPIC])
     store, commits = lake.dir("stream/store"), lake.control("stream_commits")
     ck = lake.control("checkpoints/store_then_commit")
-    _twice(lambda: SJ.store_then_commit(SJ.from_offsets(log_stream(spark, folder), starts),
+    _twice(lambda: SJ.store_then_commit(SJ.from_offsets(log_stream(spark, folder), starts, [APP_TOPIC]),
                                         ARCHIVER_GROUP, store, commits, ck))
-    stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(store)
-    n = stored.groupBy("topic", "partition").agg(F.count_distinct("offset").alias("n_stored"))
+    paths = SJ.stored_batches(spark, store)
+    stored = spark.read.schema(LOG_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], LOG_SCHEMA)
+    n = stored.groupBy("topic", "partition").agg(F.count("*").alias("n_stored"))
     committed = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(commits)
                  .groupBy("topic", "partition").agg(F.max("offset").alias("committed")))
     parts = simple_bounds(log, APP_TOPIC).select("topic", "partition")
@@ -171,7 +170,7 @@ def stream_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     _twice(lambda: SJ.archive_stream(stream, base, ck))
     got = SJ.read_archive(spark, base, LOG_SCHEMA)
     return got.groupBy("topic", "partition").agg(
-        F.count_distinct("offset").alias("n_records"), F.min("offset").alias("min_offset"),
+        F.count("*").alias("n_records"), F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"))
 
 
@@ -190,17 +189,12 @@ def stream_json_to_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
     _twice(lambda: SJ.json_to_parquet(stream, out, report, ck))
     schema = ("partition int, offset bigint, event string, event_time bigint, device_id string, "
               "campaign_id bigint, price_micros bigint, country string")
-    paths = [f"{out}/{d}" for d in _done_batches(spark, out)]
+    paths = SJ.stored_batches(spark, out)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _done_batches(spark, out):
-    from lakeferry.sinks import fs
-    return [d for d in fs.list_dirs(spark, out) if fs.exists(spark, f"{out}/{d}/_SUCCESS")]
-
-
 def _stream_json_sql() -> str:
     from lakeferry.plans.convert_jobs import _AD_JSON_CTE
     return f"""
@@ -210,20 +204,3 @@ SELECT "partition", "offset", event, event_time, device_id, campaign_id, price_m
 
 
 STREAM_JSON_TO_PARQUET_SQL = _stream_json_sql()
-
-
-def stream_approx_rate_capped_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the ad topic with one total record cap per trigger; batches are
-    planned in proportion to each partition's backlog and landed by batch."""
-    log, lake = _setup(spark, folder, "stream-capped")
-    offs = distinct_records(of_topic(log, AD_TOPIC), "value")
-    assigned = SJ.approx_capped_batches(offs, TOTAL_CAP)
-    out = lake.dir("stream/capped")
-    assigned.write.mode("errorifexists").partitionBy("batch").parquet(out)
-    got = spark.read.parquet(out)
-    return got.groupBy("topic", "partition").agg(
-        F.count_distinct("offset").alias("n_records"), F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"))
-
-
-STREAM_APPROX_RATE_CAPPED_SQL = STREAM_ARCHIVE_SQL

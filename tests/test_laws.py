@@ -230,25 +230,3 @@ GROUP BY ALL"""
     got = sorted((r.topic, r.partition, r.from_offset, r.until_offset, r.n_records)
                  for r in CJ.ingest_protobuf_feed_job(spark, data_dir(folder)).collect())
     assert got == want
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("cap", [50, 700, 5000])
-def test_total_capped_batches_are_bounded(spark, folder, cap):
-    from lakeferry.operators.records import distinct_records, of_topic
-    from lakeferry.streaming.jobs import approx_capped_batches
-    log = spark.read.parquet(data_dir(folder) + "/log_records.parquet")
-    offs = distinct_records(of_topic(log, "ad_impressions"))
-    rows = approx_capped_batches(offs, cap).collect()
-    total, parts = len(rows), len({r.partition for r in rows})
-    sizes = Counter(r.batch for r in rows)
-    assert total == offs.count()
-    assert max(sizes.values()) <= 1.1 * cap + parts
-    assert len(sizes) >= math.ceil(total / (1.1 * cap + parts))
-    # Each partition is read in offset order: batch numbers never fall as offsets rise.
-    by_part = defaultdict(list)
-    for r in rows:
-        by_part[r.partition].append((r.offset, r.batch))
-    for seq in by_part.values():
-        seq.sort()
-        assert all(a[1] <= b[1] for a, b in zip(seq, seq[1:]))
