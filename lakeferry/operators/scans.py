@@ -44,16 +44,22 @@ def _check_not_inverted(ranges: DataFrame) -> None:
         raise RangeError(f"inverted offset range: {shown}")
 
 
-def _literal_bounds(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Narrow the log with literal predicates derived from the ranges (one small
-    aggregate), so the Parquet reader can skip row groups."""
-    agg = ranges.where(F.col("from_offset") < F.col("until_offset")).agg(
-        F.collect_set("topic").alias("topics"), F.min("from_offset").alias("lo"),
-        F.max("until_offset").alias("hi")).collect()[0]
-    if agg.lo is None:
+def within_bounds(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Rows of the log between the lowest and the highest offset that the ranges name for their partition.
+
+    The extremes over all partitions are literals, so the Parquet reader skips row groups; each partition's
+    own bounds, one row each, then meet the scan as a broadcast. Only rows in reach go on to a shuffle."""
+    bounds = ranges.where(F.col("from_offset") < F.col("until_offset")).groupBy(*PART).agg(
+        F.min("from_offset").alias("lo"), F.max("until_offset").alias("hi")).collect()
+    if not bounds:
         return log.limit(0)
-    return log.where(F.col("topic").isin(*sorted(agg.topics))
-                     & (F.col("offset") >= F.lit(agg.lo)) & (F.col("offset") < F.lit(agg.hi)))
+    near = log.where(F.col("topic").isin(*sorted({b.topic for b in bounds}))
+                     & F.col("partition").isin(*sorted({b.partition for b in bounds}))
+                     & (F.col("offset") >= F.lit(min(b.lo for b in bounds)))
+                     & (F.col("offset") < F.lit(max(b.hi for b in bounds))))
+    own = log.sparkSession.createDataFrame(
+        [(b.topic, b.partition, b.lo, b.hi) for b in bounds], "topic string, partition int, _lo bigint, _hi bigint")
+    return near.join(F.broadcast(own), PART).where("offset >= _lo and offset < _hi").select(*log.columns)
 
 
 def join_ranges(records: DataFrame, ranges: DataFrame, n_ranges: int | None = None,
@@ -95,8 +101,7 @@ def scan_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     Overlapping ranges repeat shared records, empty ranges give nothing and an
     inverted range fails the job."""
     _check_not_inverted(ranges)
-    narrowed = _literal_bounds(log, ranges)
-    recs = distinct_records(narrowed, *LOG_COLUMNS)
+    recs = distinct_records(within_bounds(log, ranges), *LOG_COLUMNS)
     return join_ranges(recs, ranges).select(*LOG_COLUMNS)
 
 
@@ -120,7 +125,7 @@ def scan_topic(log: DataFrame, topic: str, ranges: dict[int, tuple[int, int]]) -
     spark = log.sparkSession
     listed = [(topic, int(p), int(a), int(b)) for p, (a, b) in ranges.items()]
     r = ranges_frame(spark, listed)
-    return records_in_ranges(log, r, *LOG_COLUMNS, known=listed).select(*LOG_COLUMNS)
+    return records_in_ranges(log, r, *LOG_COLUMNS, n_ranges=len(listed)).select(*LOG_COLUMNS)
 
 
 def scan_between_positions(log: DataFrame, topic: str, starts: DataFrame, stops: DataFrame) -> DataFrame:
@@ -128,10 +133,7 @@ def scan_between_positions(log: DataFrame, topic: str, starts: DataFrame, stops:
     (topic, partition, offset).  Partitions missing from either side give nothing."""
     r = (starts.select(*PART, F.col("offset").alias("from_offset"))
          .join(stops.select(*PART, F.col("offset").alias("until_offset")), PART))
-    r = r.where(F.col("from_offset") < F.col("until_offset"))
-    recs = distinct_records(of_topic(log, topic), *LOG_COLUMNS)
-    # One row per partition of the topic: bounded by partition metadata.
-    return join_ranges(recs, r, n_ranges=0).select(*LOG_COLUMNS)
+    return records_in_ranges(of_topic(log, topic), r, *LOG_COLUMNS, n_ranges=0).select(*LOG_COLUMNS)
 
 
 def positions_frame(spark: SparkSession, topic: str, positions: dict[int, int]) -> DataFrame:
@@ -172,25 +174,11 @@ def scan_next_n(log: DataFrame, topic: str, positions: dict[int, int], n: int) -
     return scan_between_positions(log, topic, v.select(*PART, "offset"), stops)
 
 
-def records_in_ranges(log: DataFrame, ranges: DataFrame, *cols: str, n_ranges: int | None = None,
-                      known: list | None = None) -> DataFrame:
+def records_in_ranges(log: DataFrame, ranges: DataFrame, *cols: str, n_ranges: int | None = None) -> DataFrame:
     """Distinct records inside the ranges with the range bounds attached:
     topic, partition, offset, from_offset, until_offset and ``cols``.
 
-    The scan is narrowed by literal bounds and the partitions named, so the
-    reader skips everything else before the de-duplication shuffle.  ``known``
-    may carry the ranges as (topic, partition, from, until) tuples already on
-    the driver, which saves computing the bounds again."""
+    Rows outside the ranges' reach leave before the de-duplication shuffle (:func:`within_bounds`). ``n_ranges``
+    saves counting the ranges."""
     live = ranges.where(F.col("from_offset") < F.col("until_offset"))
-    if known is None:
-        known = [tuple(r) for r in live.select(*RANGE_COLUMNS).collect()]
-    known = [k for k in known if k[2] < k[3]]
-    if not known:
-        narrowed = log.limit(0)
-    else:
-        narrowed = log.where(F.col("topic").isin(*sorted({k[0] for k in known}))
-                             & F.col("partition").isin(*sorted({k[1] for k in known}))
-                             & (F.col("offset") >= F.lit(min(k[2] for k in known)))
-                             & (F.col("offset") < F.lit(max(k[3] for k in known))))
-    recs = distinct_records(narrowed, *cols)
-    return join_ranges(recs, live, n_ranges=n_ranges if n_ranges is not None else len(known))
+    return join_ranges(distinct_records(within_bounds(log, live), *cols), live, n_ranges=n_ranges)

@@ -12,8 +12,10 @@ One run of a feed:
    ``output_base_dir + yyyy/MM/dd/HH-mm`` of the run clock in UTC;
 6. append the ledger entry and the new checkpoint, never rewriting old ones.
 
-A run that stopped after step 4 is redone with the same ranges and run clock,
-so each record lands exactly once in the committed output.
+The ledger entry is the one commit point. A run that stopped between steps 4 and
+6 is redone with the same ranges and run clock; one that stopped after its ledger
+entry gets its checkpoint written from that entry, and nothing is copied again. A
+run time that is in the ledger already returns its stored report and writes nothing.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from lakeferry.functions.paths import run_dir_for
 from lakeferry.operators.bounds import simple_bounds
 from lakeferry.operators.resume import ingest_ranges
 from lakeferry.operators.scans import records_in_ranges
-from lakeferry.plans.lake import LINE_SCHEMA, PLAN_SCHEMA, Lake
+from lakeferry.plans.lake import LEDGER_SCHEMA, LINE_SCHEMA, PLAN_SCHEMA, Lake
 from lakeferry.plans.sqlparts import RECORDS_CTE, committed_cte
 from lakeferry.sinks import fs
 from lakeferry.sinks.archive import claim_run_dir, write_sequence_file, write_text
@@ -88,14 +90,17 @@ def write_payloads(records: DataFrame, reader: str, path: str, counts: tuple[int
 
 
 def commit_run(spark: SparkSession, lake: Lake, feed: Feed, run_ms: int, ranges: list,
-               carried: list, output_dir: str, counts: dict) -> None:
-    """Append the ledger entry, then the checkpoint (text file and control rows)."""
+               output_dir: str, counts: dict) -> None:
+    """Append the ledger entry, which commits the run."""
     run_ts = _ms_ts(run_ms)
     ledger = [(feed.feed, run_ms, run_ts, r.topic, r.partition, r.from_offset, r.until_offset,
                output_dir, json.dumps(counts.get(r.partition, {}))) for r in ranges]
-    from lakeferry.plans.lake import LEDGER_SCHEMA
     spark.createDataFrame(ledger, LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         lake.ledger_path(feed.feed, run_ms))
+
+
+def write_checkpoint(spark: SparkSession, lake: Lake, feed: Feed, run_ms: int, ranges: list, carried: list) -> None:
+    """Append the checkpoint of a committed run: its text file, then the control rows."""
     positions = {r.partition: r.until_offset for r in ranges}
     for p, off in carried:
         positions.setdefault(p, off)
@@ -109,6 +114,26 @@ def commit_run(spark: SparkSession, lake: Lake, feed: Feed, run_ms: int, ranges:
     lake.append_lines(spark.createDataFrame(rows, LINE_SCHEMA), feed.feed, run_ms)
 
 
+def _committed(spark: SparkSession, lake: Lake, lines: DataFrame | None, feeds: DataFrame, feed: Feed) -> list:
+    """The feed's committed positions, after finishing commits that stopped halfway."""
+    for run in lake.unfinished_commits(feed.feed):
+        entry = lake.read_entry(feed.feed, run)
+        before = committed_offsets(lake.all_lines(lines), feeds, feed.feed).collect()
+        write_checkpoint(spark, lake, feed, run, entry, [(c.partition, c.offset) for c in before])
+    return committed_offsets(lake.all_lines(lines), feeds, feed.feed).collect()
+
+
+def _stored_result(lake: Lake, log: DataFrame, feed: Feed, run_ms: int) -> RunResult:
+    """What a committed run reported, from its ledger entry."""
+    entry = lake.read_entry(feed.feed, run_ms)
+    counts = [json.loads(r.metadata or "{}") for r in entry]
+    report = [(r.topic, r.partition, r.from_offset, r.until_offset, c.get("n_records", 0), c.get("n_bytes", 0))
+              for r, c in zip(entry, counts)]
+    ranges = lake.ledger().where((F.col("group_id") == feed.feed) & (F.col("run_id") == run_ms))
+    return RunResult(feed, run_ms, entry[0].output_dir if entry else "", report, {},
+                     records_in_ranges(log, ranges, "value", n_ranges=len(entry)))
+
+
 def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds: DataFrame,
              feed_name: str, run_ms: int, lake: Lake, skip_rule: bool = True,
              on_missing: str = "earliest", ends: DataFrame | None = None,
@@ -126,9 +151,11 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
     feed = load_feed(feeds, feed_name)
     if not feed.reader_ok:
         raise FeedError(f"feed {feed.feed}: reader {feed.reader!r} is not one of bytebuffer, string")
-    all_lines = lake.all_lines(lines)
     # One row per committed partition; reused by the plan and the carry-over.
-    committed = committed_offsets(all_lines, feeds, feed.feed).collect()
+    committed = _committed(spark, lake, lines, feeds, feed)
+    if lake.is_committed(feed.feed, run_ms):
+        return _stored_result(lake, log, feed, run_ms)
+    all_lines = lake.all_lines(lines)
     committed_df = spark.createDataFrame(
         [(c.feed, c.topic, c.partition, c.offset) for c in committed],
         "feed string, topic string, partition int, offset bigint")
@@ -154,9 +181,7 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
     # The run's slice is read once from the log and kept (memory, spilling to
     # disk) for the statistics pass and the write; a lost block is recomputed
     # from the same deterministic ranges.
-    records = records_in_ranges(log, rdf, "value", n_ranges=len(ranges),
-                                known=[(r.topic, r.partition, r.from_offset, r.until_offset) for r in ranges]
-                                ).persist(StorageLevel.MEMORY_AND_DISK)
+    records = records_in_ranges(log, rdf, "value", n_ranges=len(ranges)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = {r.partition: (r.n, r.b, r.nn) for r in records.groupBy("partition").agg(
             F.count(F.lit(1)).alias("n"),
@@ -169,7 +194,8 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
     if fail_after_data:
         raise RuntimeError(f"run {feed.feed}@{run_ms} stopped before its commit")
     counts = {p: {"n_records": n, "n_bytes": b} for p, (n, b, _) in stats.items()}
-    commit_run(spark, lake, feed, run_ms, ranges, carried, out, counts)
+    commit_run(spark, lake, feed, run_ms, ranges, out, counts)
+    write_checkpoint(spark, lake, feed, run_ms, ranges, carried)
     report = [(r.topic, r.partition, r.from_offset, r.until_offset,
                stats.get(r.partition, (0, 0, 0))[0], int(stats.get(r.partition, (0, 0, 0))[1] or 0)) for r in ranges]
     return RunResult(feed, run_ms, out, report, dropped, records)

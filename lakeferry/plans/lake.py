@@ -77,6 +77,20 @@ class Lake:
                 out.append(int(d))
         return sorted(out)
 
+    def is_committed(self, feed: str, run_ms: int) -> bool:
+        """True once a run's ledger entry is complete: that is its commit."""
+        return fs.exists(self.spark, f"{self.ledger_path(feed, run_ms)}/_SUCCESS")
+
+    def unfinished_commits(self, feed: str) -> list[int]:
+        """Committed runs that stopped before their checkpoint was written, oldest first."""
+        runs = (int(d) for d in fs.list_dirs(self.spark, f"{self.control('ledger')}/{feed}"))
+        return sorted(r for r in runs if self.is_committed(feed, r) and not fs.exists(
+            self.spark, f"{self.control('checkpoint_lines')}/feed_dir={feed}/run_ms={r}/_SUCCESS"))
+
+    def read_entry(self, feed: str, run_ms: int) -> list:
+        """Ledger rows of one committed run, by partition."""
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path(feed, run_ms)).orderBy("partition").collect()
+
     def read_plan(self, feed: str, run_ms: int) -> DataFrame:
         return self.spark.read.schema(PLAN_SCHEMA).parquet(self.plan_path(feed, run_ms))
 

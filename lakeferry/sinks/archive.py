@@ -121,7 +121,8 @@ def claim_run_dir(spark: SparkSession, run_dir: str, run_id: str) -> str:
     if owner is None:
         if fs.exists(spark, run_dir):
             raise RunDirectoryTaken(f"{run_dir} exists and belongs to no known run")
-        fs.write_small_text(spark, marker, run_id)
+        if not fs.create_small_text(spark, marker, run_id):
+            raise RunDirectoryTaken(f"{run_dir} was claimed by another run just now")
     attempts = [d for d in fs.list_dirs(spark, run_dir) if d.startswith("attempt-")]
     n = 1 + max((int(d.split("-", 1)[1]) for d in attempts), default=0)
     return f"{run_dir}/attempt-{n}"

@@ -7,6 +7,7 @@ data is always written by Spark tasks.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +47,22 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_small_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small marker file; false, and nothing written, if it exists already."""
+    fs, p = _fs_path(spark, path)
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a path, sorted (empty when the path is absent)."""
     fs, p = _fs_path(spark, path)
