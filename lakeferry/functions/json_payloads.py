@@ -21,6 +21,8 @@ def json_text(value: Column) -> Column:
 # The 32 ASCII control characters, which JSON allows only as whitespace
 # between tokens, never raw inside strings.
 CONTROL_CHARS = "".join(chr(i) for i in range(32))
+# Characters that the streaming JSON functions accept where the standard doesn't.
+LENIENT_CHARS = CONTROL_CHARS + "'"
 
 
 def exactly_one_value(text: Column) -> Column:
@@ -29,12 +31,12 @@ def exactly_one_value(text: Column) -> Column:
     Two streaming parses decide it without building any value: ``[text]`` must
     be an array of one element, and ``{"k":text}`` must parse, which fails when
     the text closes the array wrapper early.  They reject trailing content,
-    NaN and leading zeros but tolerate raw control characters inside strings,
-    so a text holding any control character is also parsed strictly."""
+    NaN and leading zeros but tolerate raw control characters inside strings and
+    single-quoted strings, so a text holding any such character is also parsed strictly."""
     one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     closed = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
-    has_control = F.length(F.translate(text, CONTROL_CHARS, "")) < F.length(text)
-    strict = F.when(has_control, F.try_parse_json(text).isNotNull()).otherwise(F.lit(True))
+    doubtful = F.length(F.translate(text, LENIENT_CHARS, "")) < F.length(text)
+    strict = F.when(doubtful, F.try_parse_json(text).isNotNull()).otherwise(F.lit(True))
     return F.coalesce(one & closed & strict, F.lit(False))
 
 

@@ -49,14 +49,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` as configured for the whole
-    cluster.  Only when it is unset (a local session, a test) a private folder
-    is created and registered so that later calls agree.
+    cluster, which must have set it: executors don't see a folder on this
+    machine.  Only a local session (a test) gets a private folder, registered so
+    that later calls agree.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = d.get() if d.isDefined() else None
     if not d:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
         d = tempfile.mkdtemp(prefix="lakeferry-")
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
