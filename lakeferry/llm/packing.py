@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,9 +23,9 @@ from tokenizers import Tokenizer
 
 PIECE = ("start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 #: Tokens that are packed in one pass, about; the open last sequence goes on into the next pass.
-PASS_TOKENS = 1 << 20
+PASS_TOKENS = 1 << 19
 #: Words whose tokens a task remembers at most.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 600_000
 
 
 @dataclass(frozen=True)
@@ -37,28 +39,44 @@ class Packing:
     longest_run: int = 256  # tokens without a sentence's end after which a cut is allowed anyway
 
 
+# A mark after a letter and before white space is a token run of its own, so it may be parted from its word.
+MARKS = re.compile(r"[.,;:!?](?<=[^\W\d_].)[.,;:!?]*(?=\s)")
+# With these characters, lower-casing a text before the tokenizer does may give other tokens.
+CASE_MATTERS = re.compile("[\u0130\u0300-\u036f\u03a3]")
+# str.split() parts here, where the tokenizer sees ordinary characters.
+NOT_BLANK = re.compile("[\x1c-\x1f]")
+#: Words that are encoded at once.
+ENCODE_WORDS = 5000
+
+
 class WordTokens:
     """Token ids of texts, by way of a bounded cache of words: white space always parts tokens here."""
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
-        self.sentence_ends = np.array(sorted(
-            i for token, i in self.tokenizer.get_vocab().items() if re.fullmatch(r"[.!?]+</w>", token)), np.uint32)
+        # Kept on the class, which a Python worker keeps from one task to the next.
+        made = getattr(WordTokens, "made", None)
+        if made is None or made[0] != vocabulary:
+            made = WordTokens.made = (vocabulary, Tokenizer.from_str(vocabulary), {})
+        _, self.tokenizer, self.known = made
+        size = self.tokenizer.get_vocab_size()
+        self.ends_sentence = np.zeros(size + 1, bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.ends_sentence[i] = bool(re.fullmatch(r"[.!?]+</w>", token))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for i in range(0, len(texts), ENCODE_WORDS)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + ENCODE_WORDS], add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        # str.split() also parts at \\x1c-\\x1f, which this tokenizer takes for ordinary characters.
-        whole = [i for i, t in enumerate(texts) if re.search("[\x1c-\x1f]", t)]
-        words = [t.split() for t in texts]
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
-        new = list({w for ws in words for w in ws}.difference(self.known))
+        whole = [i for i, t in enumerate(texts) if NOT_BLANK.search(t)]
+        words = [MARKS.sub(r" \g<0>", t if CASE_MATTERS.search(t) else t.lower()).split() for t in texts]
+        new = list(set(chain.from_iterable(words)).difference(self.known))
         self.known.update(zip(new, self._encode(new)))
         out = [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+        if len(self.known) > CACHE_WORDS:  # words seen first are the most frequent ones
+            for w in new:
+                del self.known[w]
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
             out[i] = ids
         return [np.frombuffer(ids, "<u4") for ids in out]
@@ -88,9 +106,9 @@ def choose_cuts(points: np.ndarray, penalties: np.ndarray, length: int) -> np.nd
     return points[cuts[::-1]]
 
 
-def _cut_points(ids: np.ndarray, doc_ends: np.ndarray, sentence_ends: np.ndarray, how: Packing) -> tuple[np.ndarray, np.ndarray]:
+def _cut_points(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray, how: Packing) -> tuple[np.ndarray, np.ndarray]:
     """Where cuts are allowed, and what each costs: nothing at a document's end."""
-    soft = np.union1d(np.flatnonzero(np.isin(ids, sentence_ends)) + 1, doc_ends)
+    soft = np.union1d(np.flatnonzero(ends_sentence[ids]) + 1, doc_ends)
     edges = np.union1d(soft, [0, len(ids)])
     wide = np.flatnonzero(np.diff(edges) > how.longest_run)
     inner = [np.arange(edges[i] + how.longest_run, edges[i + 1], how.longest_run) for i in wide]
@@ -123,7 +141,7 @@ def _pack(how: Packing, key_names: list[str]):
             ends = np.cumsum(sizes) - skip
             starts = ends - sizes  # the first may lie before 0
             ids = np.concatenate(parts)[skip:]
-            cuts = choose_cuts(*_cut_points(ids, ends, tokens.sentence_ends, how), how.length)
+            cuts = choose_cuts(*_cut_points(ids, ends, tokens.ends_sentence, how), how.length)
             if last:
                 cuts = np.concatenate((cuts[:-1], cuts[-2] + np.cumsum(_tail_cuts(int(cuts[-1] - cuts[-2]), how))))
             else:
@@ -146,8 +164,8 @@ def _pack(how: Packing, key_names: list[str]):
 
         waiting = 0
         for frame in frames:
-            for i in range(0, len(frame), 1000):
-                some = frame.iloc[i:i + 1000]
+            for i in range(0, len(frame), 500):
+                some = frame.iloc[i:i + 500]
                 encoded = tokens.encode(some["_text"].fillna("").tolist())
                 keys.append(some[key_names])
                 parts += [np.append(ids, np.uint32(how.end_token)) for ids in encoded]
