@@ -142,7 +142,7 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     clean = F.aggregate(by_place, F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), replace,
                         lambda done: F.concat(done["text"], F.substring(field(text_col), done["at"] + 1, 2**31 - 1)))
     text = F.when(F.col("spans").isNull(), field(text_col)).otherwise(clean)
-    return unpacked(rows, {text_col: text}).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return unpacked(rows.withColumn("redacted", text), {text_col: F.col("redacted")}).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def _digest(spans: Column) -> Column:
@@ -159,7 +159,8 @@ def secret_findings_job(spark: SparkSession, tables: str) -> DataFrame:
 
     common = F.filter("spans", lambda s: s["kind"].isin(*kinds))
     found = find_secrets(docs, "doc_id", "text").select(
-        "blob", *[number(k) for k in kinds], F.sha2(_digest(common), 256).alias("base_sha256"), _digest(F.col("spans")).alias("spans"))
+        "blob", *[number(k) for k in kinds], F.sha2(_digest(common), 256).alias("base_sha256"),
+        _digest(F.col("spans")).alias("spans"))
     rows = docs.select("doc_id", content(F.col("text")).alias("blob")).join(found, "blob", "left")
     return rows.select("doc_id", *[F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in kinds],
                        F.coalesce("base_sha256", F.sha2(F.lit(""), 256)).alias("base_sha256"),

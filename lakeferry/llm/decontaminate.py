@@ -166,7 +166,6 @@ def leaked_words(match: Column) -> Column:
     return F.size(F.array_distinct(places)).cast("long")
 
 
-@F.pandas_udf("string")
 def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """Texts without the words in the spans, and without what stands between those words."""
     def cut(text: bytes, found: list) -> str:
@@ -188,7 +187,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text", win
     rows = rows.withColumn("n_hit", leaked_words(F.col("match")))
     rows = rows.where(F.col("n_hit") <= max_coverage * F.col("match.n_words"))
     leaked = F.when(F.col("n_hit") > 0, field(text_col).cast("binary"))  # others aren't sent to Python again
-    return unpacked(rows, {text_col: F.coalesce(_without(leaked, F.col("match.spans")), field(text_col))}).select(
+    return unpacked(rows, {text_col: F.coalesce(F.pandas_udf(_without, "string")(leaked, F.col("match.spans")), field(text_col))}).select(
         *[F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -151,14 +151,13 @@ def visible_text(html: str) -> str:
     return str(stack[0].text).strip()
 
 
-@F.pandas_udf("string")
 def _render(pages: pd.Series) -> pd.Series:
     return pages.map(visible_text, na_action="ignore")
 
 
 def page_text(html: Column) -> Column:
     """Visible text of an HTML column; null for null."""
-    return _render(html)
+    return F.pandas_udf(_render, "string")(html)
 
 
 def page_texts_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -39,7 +39,6 @@ def trigram_shares(text: bytes | None) -> np.ndarray:
     return np.sqrt(np.bincount(codes, minlength=FEATURES) / max(len(codes), 1))
 
 
-@F.pandas_udf("array<double>")
 def _features(texts: pd.Series) -> pd.Series:
     return pd.Series([trigram_shares(t) for t in texts])
 
@@ -74,7 +73,7 @@ def _fit_vote(sample: DataFrame, label: str, labels: list[str]) -> Vote:
         model = LinearSVC(maxIter=30, regParam=1e-4, standardization=False).fit(rows)
         weights.append(model.coefficients.toArray())
         offsets.append(model.intercept)
-    return Vote(labels, pairs, np.array(weights).reshape(len(pairs), -1), np.array(offsets))
+    return Vote(labels, pairs, np.array(weights).reshape(len(pairs), FEATURES), np.array(offsets))
 
 
 @dataclass
@@ -118,7 +117,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     chosen = rows.where(F.pmod("hash", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).dropDuplicates(["lang", "hash"])
     family = F.coalesce(F.create_map(*[F.lit(x) for pair in FAMILY_OF.items() for x in pair])[F.col("lang")], "lang")
     sample = materialize(chosen.select("lang", family.alias("family"), array_to_vector(
-        _features(F.col("text").cast("binary"))).alias("features")))
+        F.pandas_udf(_features, "array<double>")(F.col("text").cast("binary"))).alias("features")))
     found: dict[str, list[str]] = {}
     for r in sample.select("family", "lang").distinct().orderBy("family", "lang").collect():
         found.setdefault(r.family, []).append(r.lang)

@@ -89,7 +89,6 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
-@F.pandas_udf(FOUND)
 def _scan(texts: pd.Series) -> pd.DataFrame:
     automaton, rows = _automaton(), []
     for text in texts:
@@ -123,7 +122,7 @@ def licenses(text: Column) -> Column:
     their labels `common`, all `labels`, and `restriction` from 0 (free to use, or nothing found) to 1.
 
     Expressions count as a whole, so `MIT OR GPL-3.0-only` restricts as MIT does. A null text is an empty one."""
-    return _scan(text.cast("binary"))
+    return F.pandas_udf(_scan, FOUND)(text.cast("binary"))
 
 
 def license_notices_job(spark: SparkSession, tables: str) -> DataFrame:

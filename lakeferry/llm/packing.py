@@ -110,8 +110,8 @@ def _cut_points(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray
     """Where cuts are allowed, and what each costs: nothing at a document's end."""
     soft = np.union1d(np.flatnonzero(ends_sentence[ids]) + 1, doc_ends)
     edges = np.union1d(soft, [0, len(ids)])
-    wide = np.flatnonzero(np.diff(edges) > how.longest_run)
-    inner = [np.arange(edges[i] + how.longest_run, edges[i + 1], how.longest_run) for i in wide]
+    run = min(how.longest_run, how.length)
+    inner = [np.arange(edges[i] + run, edges[i + 1], run) for i in np.flatnonzero(np.diff(edges) > run)]
     points = np.union1d(edges, np.concatenate(inner)) if inner else edges
     points = points.astype(np.int64)
     penalties = np.where(np.isin(points, soft), how.sentence_cut, how.word_cut)

@@ -185,7 +185,6 @@ def removed_spans(places: np.ndarray | None) -> list[tuple[int, int]]:
     return list(zip(low[new].tolist(), end[np.append(new[1:], True)].tolist()))
 
 
-@F.pandas_udf("struct<kept:binary, n_removed:bigint, n_spans:bigint>")
 def _cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
     rows = []
     for text, at in zip(texts, places):
@@ -205,7 +204,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = packed(docs).select(ROW, F.xxhash64(text).alias("key"), text.alias("text"))
     found = repeated_windows(docs.select(F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit(b"")).alias("text")).select(
         F.xxhash64("text").alias("key"), "text"))
-    cut = rows.join(found, "key", "left").select(ROW, _cut("text", "places").alias("cut"))
+    cut = rows.join(found, "key", "left").select(ROW, F.pandas_udf(_cut, "struct<kept:binary, n_removed:bigint, n_spans:bigint>")("text", "places").alias("cut"))
     return unpacked(cut, {c: F.col(f"cut.{c}") for c in ("kept", "n_removed", "n_spans")})
 
 
