@@ -12,10 +12,11 @@ from array import array
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -39,14 +40,16 @@ class Packing:
     longest_run: int = 256  # tokens without a sentence's end after which a cut is allowed anyway
 
 
-# A mark after a letter and before white space is a token run of its own, so it may be parted from its word.
-MARKS = re.compile(r"[.,;:!?](?<=[^\W\d_].)[.,;:!?]*(?=\s)")
+# Marks after a letter and before white space are a token run of their own, so they may be parted from their word.
+# Apostrophes can belong to the word's tokens, and bars to a special token.
+MARKS = re.compile(r"[!-&(-/:-@\[-`{}~](?<=[^\W\d_].)[!-&(-/:-@\[-`{}~]*(?=\s)")
 # With these characters, lower-casing a text before the tokenizer does may give other tokens.
 CASE_MATTERS = re.compile("[\u0130\u0300-\u036f\u03a3]")
-# str.split() parts here, where the tokenizer sees ordinary characters.
+# Words are parted here, where the tokenizer sees ordinary characters.
 NOT_BLANK = re.compile("[\x1c-\x1f]")
-#: Words that are encoded at once.
+#: Words that are encoded at once, and how many of them make one text.
 ENCODE_WORDS = 5000
+JOIN_WORDS = 500
 
 
 class WordTokens:
@@ -57,29 +60,50 @@ class WordTokens:
         # Kept on the class, which a Python worker keeps from one task to the next.
         made = getattr(WordTokens, "made", None)
         if made is None or made[0] != vocabulary:
-            made = WordTokens.made = (vocabulary, Tokenizer.from_str(vocabulary), {})
-        _, self.tokenizer, self.known = made
-        size = self.tokenizer.get_vocab_size()
-        self.ends_sentence = np.zeros(size + 1, bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.ends_sentence[i] = bool(re.fullmatch(r"[.!?]+</w>", token))
+            tokenizer = Tokenizer.from_str(vocabulary)
+            names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())] + [""]
+            ends_run = np.array([name.endswith("</w>") for name in names])
+            ends_sentence = np.array([bool(re.fullmatch(r"[.!?]+</w>", name)) for name in names])
+            made = WordTokens.made = (vocabulary, tokenizer, {}, ends_run, ends_sentence)
+        _, self.tokenizer, self.known, self.ends_run, self.ends_sentence = made
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for i in range(0, len(texts), ENCODE_WORDS)
                 for e in self.tokenizer.encode_batch_fast(texts[i:i + ENCODE_WORDS], add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Tokens of each word. Words that are one run of tokens each are encoded as one text, which is faster."""
+        out = []
+        for i in range(0, len(words), JOIN_WORDS):
+            some = words[i:i + JOIN_WORDS]
+            ids = np.frombuffer(self._encode([" ".join(some)])[0], "<u4")
+            ends = np.flatnonzero(self.ends_run[ids]) + 1
+            if len(ends) == len(some) and ends[-1] == len(ids):
+                data, ends = ids.tobytes(), (ends * 4).tolist()
+                out += [data[a:b] for a, b in zip([0] + ends, ends)]
+            else:  # some word has several runs
+                out += self._encode(some)
+        return out
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        whole = [i for i, t in enumerate(texts) if NOT_BLANK.search(t)]
-        words = [MARKS.sub(r" \g<0>", t if CASE_MATTERS.search(t) else t.lower()).split() for t in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        out = [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+        lists = pc.utf8_split_whitespace(pa.array(
+            [MARKS.sub(r" \g<0>", t if CASE_MATTERS.search(t) else t.lower()) for t in texts], pa.large_string()))
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = sorted((w for w in words if w not in self.known), key=str.isalpha)
+        mixed = len(new) - sum(map(str.isalpha, new))  # letters alone are one run
+        self.known.update(zip(new, self._encode(new[:mixed]) + self._encode_words(new[mixed:])))
+        tokens = pa.array([self.known[w] for w in words], pa.large_binary()).take(coded.indices)
         if len(self.known) > CACHE_WORDS:  # words seen first are the most frequent ones
             for w in new:
                 del self.known[w]
-        for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
-            out[i] = ids
-        return [np.frombuffer(ids, "<u4") for ids in out]
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(tokens).to_numpy() // 4)))[lists.offsets.to_numpy()]
+        ids = np.frombuffer(tokens.buffers()[2] or b"", "<u4")
+        out = [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        whole = [i for i, t in enumerate(texts) if NOT_BLANK.search(t)]
+        for i, own in zip(whole, self._encode([texts[i] for i in whole])):
+            out[i] = np.frombuffer(own, "<u4")
+        return out
 
 
 def choose_cuts(points: np.ndarray, penalties: np.ndarray, length: int) -> np.ndarray:
@@ -108,14 +132,18 @@ def choose_cuts(points: np.ndarray, penalties: np.ndarray, length: int) -> np.nd
 
 def _cut_points(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray, how: Packing) -> tuple[np.ndarray, np.ndarray]:
     """Where cuts are allowed, and what each costs: nothing at a document's end."""
-    soft = np.union1d(np.flatnonzero(ends_sentence[ids]) + 1, doc_ends)
-    edges = np.union1d(soft, [0, len(ids)])
+    soft = np.zeros(len(ids) + 1, bool)
+    soft[1:] = ends_sentence[ids]
+    soft[doc_ends] = True
+    allowed = soft.copy()
+    allowed[[0, -1]] = True
+    edges = np.flatnonzero(allowed)
     run = min(how.longest_run, how.length)
-    inner = [np.arange(edges[i] + run, edges[i + 1], run) for i in np.flatnonzero(np.diff(edges) > run)]
-    points = np.union1d(edges, np.concatenate(inner)) if inner else edges
-    points = points.astype(np.int64)
-    penalties = np.where(np.isin(points, soft), how.sentence_cut, how.word_cut)
-    penalties[np.isin(points, doc_ends)] = 0
+    for i in np.flatnonzero(np.diff(edges) > run):
+        allowed[edges[i] + run:edges[i + 1]:run] = True
+    points = np.flatnonzero(allowed)
+    penalties = np.where(soft[points], how.sentence_cut, how.word_cut)
+    penalties[np.searchsorted(points, doc_ends)] = 0
     return points, penalties
 
 

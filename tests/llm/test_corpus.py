@@ -121,6 +121,14 @@ def test_languages(spark, docs, none):
     assert {r.p.lang for r in docs.select(nothing.predict(F.col("text")).alias("p")).collect()} == {"und"}
 
 
+def test_words_get_the_tokens_of_whole_texts():
+    words = packing.WordTokens(packing.read_vocabulary())
+    texts = ["", "  ", "a<|endoftext|> b|> c<|endoftext|>", "x_ y#' z'# q\"'s don't. it's|> c-d e-- f-", "x1# ab½# é́#.  Fuß;;",
+             "İstanbul's Σας ΟΔΟΣ.", "a\x1cb#c# ", "... *** 12.5% ", "日本語。 中文# ไทย!"]
+    for text, got in zip(texts * 2, words.encode(texts) + words.encode(texts[::-1])[::-1]):
+        assert got.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token(docs, none, rows):
     how = packing.Packing(packing.read_vocabulary(), length=128)
     encode = packing.Tokenizer.from_str(how.vocabulary).encode
