@@ -26,7 +26,7 @@ PIECE = ("start bigint, length bigint, ids binary, doc_tokens bigint, sequence_i
 #: Tokens that are packed in one pass, about; the open last sequence goes on into the next pass.
 PASS_TOKENS = 1 << 19
 #: Words whose tokens a task remembers at most.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -57,15 +57,16 @@ class WordTokens:
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        # Kept on the class, which a Python worker keeps from one task to the next.
+        # The vocabulary is kept on the class, which a Python worker keeps from one task to the next.
         made = getattr(WordTokens, "made", None)
         if made is None or made[0] != vocabulary:
             tokenizer = Tokenizer.from_str(vocabulary)
             names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())] + [""]
             ends_run = np.array([name.endswith("</w>") for name in names])
             ends_sentence = np.array([bool(re.fullmatch(r"[.!?]+</w>", name)) for name in names])
-            made = WordTokens.made = (vocabulary, tokenizer, {}, ends_run, ends_sentence)
-        _, self.tokenizer, self.known, self.ends_run, self.ends_sentence = made
+            made = WordTokens.made = (vocabulary, tokenizer, ends_run, ends_sentence)
+        _, self.tokenizer, self.ends_run, self.ends_sentence = made
+        self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for i in range(0, len(texts), ENCODE_WORDS)
@@ -201,9 +202,12 @@ def _pack(how: Packing, key_names: list[str]):
                 if waiting >= PASS_TOKENS:
                     yield packed(False)
                     waiting = 0
+                    pa.default_memory_pool().release_unused()
         out = packed(True)
         if out is not None:
             yield out
+        tokens.known.clear()  # the worker may serve other stages next
+        pa.default_memory_pool().release_unused()
 
     return run
 
