@@ -6,6 +6,7 @@ languages in a family, that vote.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -29,6 +30,7 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 FEATURES = 4096
+FEATURE_ROWS = 128
 UNKNOWN = "und"
 
 
@@ -39,8 +41,12 @@ def trigram_shares(text: bytes | None) -> np.ndarray:
     return np.sqrt(np.bincount(codes, minlength=FEATURES) / max(len(codes), 1))
 
 
-def _features(texts: pd.Series) -> pd.Series:
-    return pd.Series([trigram_shares(t) for t in texts])
+def _features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Features in place of texts, few rows at a time: each row's take 32 KB."""
+    for frame in frames:
+        for i in range(0, len(frame), FEATURE_ROWS):
+            some = frame.iloc[i:i + FEATURE_ROWS]
+            yield some[["lang", "family"]].assign(features=[trigram_shares(t) for t in some["text"]])
 
 
 @dataclass
@@ -116,8 +122,9 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
     chosen = rows.where(F.pmod("hash", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).dropDuplicates(["lang", "hash"])
     family = F.coalesce(F.create_map(*[F.lit(x) for pair in FAMILY_OF.items() for x in pair])[F.col("lang")], "lang")
-    sample = materialize(chosen.select("lang", family.alias("family"), array_to_vector(
-        F.pandas_udf(_features, "array<double>")(F.col("text").cast("binary"))).alias("features")))
+    sample = chosen.select("lang", family.alias("family"), F.col("text").cast("binary").alias("text")).mapInPandas(
+        _features, "lang string, family string, features array<double>")
+    sample = materialize(sample.withColumn("features", array_to_vector("features")))
     found: dict[str, list[str]] = {}
     for r in sample.select("family", "lang").distinct().orderBy("family", "lang").collect():
         found.setdefault(r.family, []).append(r.lang)
