@@ -131,7 +131,7 @@ def _matcher(items: list[tuple[str | None, bytes]], window: int):
             rows.append((len(words), longest, [{"first": a, "until": b} for a, b in spans], sorted(names)))
         return pd.DataFrame(rows, columns=["n_words", "longest", "spans", "items"])
 
-    return match
+    return match.asNondeterministic()  # or filters on the result would run it twice
 
 
 def _blocks(items: DataFrame, id_col: str, text_col: str) -> list[list[tuple[str | None, bytes]]]:

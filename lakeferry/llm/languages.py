@@ -105,6 +105,7 @@ class LanguageModel:
                 out.append((lang, min(sure, within)))
             return pd.DataFrame(out, columns=["lang", "score"])
 
+        of = of.asNondeterministic()  # or filters on the result would run it twice
         return of(F.when(text.rlike(r"\p{L}"), text).cast("binary"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 ROW = "_row"
 
@@ -19,6 +19,12 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.translate(WORD_BYTES).split() if text else []
 
 
+def send_few_rows(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Python functions get few rows at a time in this session: texts can be long, and a batch is held
+    several times over while it is sent."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def packed(df: DataFrame) -> DataFrame:
     """The input rows as one struct column, so computed columns never clash with theirs."""
     return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias(ROW))

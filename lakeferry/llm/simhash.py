@@ -48,7 +48,8 @@ def fingerprint_column(text: Column, shingle: int = 3) -> Column:
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return of(text.cast("binary"))
+    # Otherwise the join on fingerprints would run it again, to leave out nulls.
+    return of.asNondeterministic()(text.cast("binary"))
 
 
 def bit_counts(x: Column) -> Column:
