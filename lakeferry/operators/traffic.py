@@ -12,20 +12,25 @@ from lakeferry.operators.records import RECORD_KEY, distinct_records
 PART = ["topic", "partition"]
 
 
+def _sized(log: DataFrame) -> DataFrame:
+    """The log with each payload's length, so that de-duplication shuffles lengths instead of payloads."""
+    return log.withColumn("_size", byte_len("value").cast("bigint"))
+
+
 def throughput_per_minute(log: DataFrame) -> DataFrame:
     """Records, payload bytes and distinct keys per topic and minute of record time."""
-    r = distinct_records(log.where(F.col("timestamp").isNotNull()), "key", "value", "timestamp")
+    r = distinct_records(_sized(log).where(F.col("timestamp").isNotNull()), "key", "_size", "timestamp")
     return (r.groupBy("topic", F.date_trunc("minute", "timestamp").alias("minute"))
             .agg(F.count(F.lit(1)).alias("n_records"),
-                 F.sum(F.coalesce(byte_len("value"), F.lit(0))).cast("bigint").alias("n_bytes"),
+                 F.sum(F.coalesce("_size", F.lit(0))).cast("bigint").alias("n_bytes"),
                  F.count_distinct("key").alias("n_keys")))
 
 
 def partition_skew(log: DataFrame, topic_partitions: DataFrame) -> DataFrame:
     """Per topic: spread of records and bytes over its listed partitions."""
-    r = distinct_records(log, "value")
+    r = distinct_records(_sized(log), "_size")
     per = r.groupBy(*PART).agg(F.count(F.lit(1)).alias("n"),
-                               F.sum(F.coalesce(byte_len("value"), F.lit(0))).alias("b"))
+                               F.sum(F.coalesce("_size", F.lit(0))).alias("b"))
     listed = topic_partitions.select(*PART).distinct()
     j = listed.join(per, PART, "left").select(
         *PART, F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("b", F.lit(0)).alias("b"))
@@ -55,18 +60,18 @@ def payload_class(value: F.Column) -> F.Column:
 
 def payload_format_census(log: DataFrame) -> DataFrame:
     """Records and bytes per topic, partition and payload class (null, empty, not_utf8, multiline, ok)."""
-    r = distinct_records(log, "value")
-    return (r.groupBy(*PART, payload_class(F.col("value")).alias("class"))
+    r = distinct_records(_sized(log).withColumn("class", payload_class(F.col("value"))), "class", "_size")
+    return (r.groupBy(*PART, "class")
             .agg(F.count(F.lit(1)).alias("n_records"),
-                 F.sum(F.coalesce(byte_len("value"), F.lit(0))).cast("bigint").alias("n_bytes")))
+                 F.sum(F.coalesce("_size", F.lit(0))).cast("bigint").alias("n_bytes")))
 
 
 def payload_size_quantiles(log: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10000) -> DataFrame:
     """Approximate payload size quantiles per topic from a mergeable sketch;
     each answer is a size that occurs, with rank error at most 1/accuracy."""
     qs = [float(q) for q in quantiles]
-    sizes = distinct_records(log.where(F.col("value").isNotNull()), "value").select(
-        "topic", byte_len("value").cast("bigint").alias("size"))
+    sizes = distinct_records(_sized(log).where(F.col("value").isNotNull()), "_size").select(
+        "topic", F.col("_size").alias("size"))
     agg = sizes.groupBy("topic").agg(
         F.percentile_approx("size", qs, accuracy).alias("_q"),
         F.count(F.lit(1)).alias("n_values"), F.max("size").alias("max_bytes"))
