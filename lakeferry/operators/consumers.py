@@ -147,7 +147,8 @@ def consumer_lag_history(commits: DataFrame, log: DataFrame) -> DataFrame:
     answers every commit, and records in the commit's own second are checked
     exactly."""
     c = distinct_commits(commits).select("group_id", "topic", "partition", "commit_ts", "offset")
-    recs = distinct_records(log.where(F.col("timestamp").isNotNull()), "timestamp")
+    # Only maxima are taken, which landed copies don't change.
+    recs = log.where(F.col("timestamp").isNotNull()).select(*RECORD_KEY, "timestamp")
     sec = F.date_trunc("second", F.col("timestamp"))
     per_sec = recs.groupBy(*PART, sec.alias("sec")).agg(F.max("offset").alias("m"))
     probes = c.select(*PART, F.date_trunc("second", "commit_ts").alias("sec")).distinct()

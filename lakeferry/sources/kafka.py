@@ -10,6 +10,7 @@ prefix; there are no built-in addresses.
 from __future__ import annotations
 
 import json
+from datetime import datetime, timedelta, timezone
 
 
 def assign(partitions: dict[str, list[int]]) -> str:
@@ -44,6 +45,26 @@ def batch_read_options(ranges, bootstrap: str, extra: dict | None = None) -> dic
     return opts
 
 
+def time_read_options(topics: list[str], bootstrap: str, start: datetime, end: datetime | None = None) -> dict[str, str]:
+    """Options for ``spark.read.format("kafka")`` from the first record stamped at or after ``start`` up to, and
+    without, the first one stamped at or after ``end`` (the log's end if None).
+
+    Times need a time zone.  Partitions without a record since ``start`` give no rows."""
+    if start.tzinfo is None or (end is not None and end.tzinfo is None):
+        raise ValueError("times need a time zone")
+    if end is not None and end < start:
+        raise ValueError("end lies before start")
+    opts = {"kafka.bootstrap.servers": bootstrap, "subscribe": ",".join(sorted(topics)),
+            "startingTimestamp": _millis(start), "startingOffsetsByTimestampStrategy": "latest",
+            "failOnDataLoss": "true"}
+    return opts if end is None else opts | {"endingTimestamp": _millis(end)}
+
+
+def _millis(at: datetime) -> str:
+    """Milliseconds since 1970, rounded up: Kafka stamps records in whole milliseconds."""
+    return str(-((datetime(1970, 1, 1, tzinfo=timezone.utc) - at) // timedelta(milliseconds=1)))
+
+
 def stream_options(topics: list[str], bootstrap: str, starting: str | dict = "earliest",
                    max_offsets_per_trigger: int | None = None) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")``."""

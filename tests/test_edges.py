@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +206,16 @@ def test_join_ranges_paths_agree(spark, n_ranges):
     got = sorted((x.from_offset, x.until_offset, x.offset) for x in S.join_ranges(recs, r, **kw).collect())
     want = sorted((a, b, o) for t, p, a, b in listed if p == 0 for o in offs if a <= o < b)
     assert got == want
+
+
+def test_kafka_time_bounds():
+    start = datetime(2026, 3, 5, 12, 0, 0, 1, tzinfo=timezone.utc)
+    opts = kafka.time_read_options(["b", "a"], "host:1", start, start + timedelta(hours=1))
+    assert opts["subscribe"] == "a,b"
+    assert opts["startingTimestamp"] == "1772712000001"
+    assert opts["endingTimestamp"] == "1772715600001"
+    assert "endingTimestamp" not in kafka.time_read_options(["a"], "host:1", start)
+    with pytest.raises(ValueError):
+        kafka.time_read_options(["a"], "host:1", start, start - timedelta(hours=1))
+    with pytest.raises(ValueError):
+        kafka.time_read_options(["a"], "host:1", start.replace(tzinfo=None))
