@@ -28,6 +28,18 @@ class Rule:
     least: int = 1
 
 
+END = r"-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+EDGE = r"-----(?:BEGIN|END) "
+BREAK = r"(?:\\[nrt]|[\s\p{Punct}]){1,40}+"  # line ends, also escaped ones, and marks around quoted lines
+BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+# What follows the first line of a private key: everything up to its END line if long base64 comes soon; short base64
+# up to that line; or, where the line is missing, headers and lines of base64 with a shorter last one.
+KEY_BODY = (
+    rf"(?:(?:(?!{EDGE}|{BASE64}{{32}})[\s\S]){{0,300}}+{BASE64}{{32}}(?:(?!{EDGE})[\s\S])*+{END}"
+    rf"|(?:\\[nrt]|\s|{BASE64})*+{END}"
+    rf"|(?:{BREAK}[A-Za-z-]++:\x20*+[\w,-]++)*+(?:{BREAK}{BASE64}{{16,}}+)++"
+    rf"(?:{BREAK}{BASE64}++(?:(?<==)|(?=\s*+$|\x20*+[\r\n\\\"'])))?+)?+")
+
 RULES = (
     Rule("assign", r"""(?i)((?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""", 6),
     Rule("access", r"()(AKIA[A-Z0-9]+)", 20),
@@ -35,7 +47,7 @@ RULES = (
     Rule("hosting", r"()(gh[pousr]_[A-Za-z0-9]{36,})"),
     Rule("chat", r"()(xox[abprs]-[A-Za-z0-9-]{10,})"),
     Rule("web", r"()(eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})"),
-    Rule("key", r"()(-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----)"),
+    Rule("key", r"()(-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----" + KEY_BODY + ")"),
 )
 
 

@@ -109,6 +109,23 @@ def test_secrets_are_found_once_and_redacted(spark, none):
     assert credentials.redact_secrets(none).count() == 0
 
 
+def test_nothing_of_a_private_key_is_left(spark):
+    # Made-up keys: random base64 between the lines that mark a key.
+    lines = ["".join(RNG.choices("ABCDEFabcdef0123456789+/", k=64)) for _ in range(5)] + ["Qm9ndXM="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    keys = ["\n".join([begin, *lines, end]), "\r\n".join([begin, *head, *lines, end]), "\\n".join([begin, *lines, end]),
+            " ".join([begin, *lines, end]), "\n> ".join([begin, *lines, end]), '\\n" +\n  "'.join([begin, *lines, end]),
+            "\n".join([begin, "Qm9n", "dXM=", end]), "\n".join([begin, *lines]), "\n".join([begin, *head, *lines]),
+            "\n".join([begin, *lines[:2], "Qm9ndXMx"]), "\n".join([begin, *lines[:5] * 5000])]
+    texts = [f"before\n{key}\nSome words after it." for key in keys]
+    prose = f"A file starts with {begin} and goes on.\nNote: read it"
+    table = spark.createDataFrame([*enumerate(texts), (-1, prose), (-2, f"{keys[7]}\n{keys[0]}")], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in credentials.redact_secrets(table).collect()}
+    assert clean.pop(-1) == prose.replace(begin, "[secret]") and clean.pop(-2) == "[secret]\n[secret]"
+    assert clean == dict.fromkeys(range(len(keys)), "before\n[secret]\nSome words after it.")
+
+
 def test_languages(spark, docs, none):
     model = languages.fit_languages(spark.createDataFrame(
         [(f"the dog and the cat {i}", "en") for i in range(9)] + [(f"der Hund und die Katze {i}", "de") for i in range(9)]
