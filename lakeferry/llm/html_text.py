@@ -18,7 +18,9 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*+>"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.I | re.S)
 HIDDEN_STYLE = re.compile(r"""(?ix) (?:^|\s)hidden(?=[\s=/]|$) | style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""")
-HIDDEN = {"head", "datalist", "object", "audio", "video", "canvas"}
+HIDDEN = {"head", "title", "datalist", "object", "audio", "video", "canvas"}
+#: Elements that may stand in a head; any other one, and text, ends it.
+IN_HEAD = {"title", "meta", "link", "base", "style", "script", "noscript", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Blank lines around a block: 2 line ends where a browser leaves a margin, else 1.
 BLOCKS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure fieldset hr".split(), 2) | dict.fromkeys(
@@ -104,6 +106,8 @@ def _close(stack: list[Element]) -> None:
 
 
 def _open(stack: list[Element], tag: str, attributes: str) -> None:
+    if stack[-1].tag == "head" and tag not in IN_HEAD:
+        _close(stack)
     closes, within = IMPLIED.get(tag, ((), ()))
     for i in range(len(stack) - 1, 0, -1):
         if stack[i].tag in within:
@@ -133,6 +137,8 @@ def visible_text(html: str) -> str:
     stack, at = [Element("", False, Text())], 0
 
     def write(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip():
+            _close(stack)
         if text and not stack[-1].hidden:
             stack[-1].text.write(unescape(text) if "&" in text else text, as_is=stack[-1].tag in ("pre", "textarea"))
 

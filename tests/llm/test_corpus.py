@@ -205,3 +205,10 @@ def test_arc_versions_and_text_layout():
     assert html_text.visible_text("<p>a<p>b<ul><li>x<li hidden>no</ul><table><tr><th>Name<th>N<tr><td>Al<td>3") == (
         "a\n\nb\n\n- x\n\nName  N\nAl    3")
     assert html_text.visible_text("") == html_text.visible_text("<!-- open") == ""
+
+
+def test_a_head_ends_without_its_end_tag():
+    for page in ("<html><head><title>T</title><meta name=a><p>Text <b>goes</b> on", "<head>\n<title>T</title>\nText <b>goes</b> on",
+                 "<title>T</title><p>Text goes on", "<head><title>T <b></title></head><body>Text goes on",
+                 "<head><link rel=a><div>Text</div><title>T</title> goes on"):
+        assert html_text.visible_text(page).split() == ["Text", "goes", "on"]
