@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*+>"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.I | re.S)
-HIDDEN_STYLE = re.compile(r"""(?ix) (?:^|\s)hidden(?=[\s=/]|$) | style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""")
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+MAY_HIDE = re.compile("hidden|style", re.I)
+HIDDEN_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 HIDDEN = {"head", "title", "datalist", "object", "audio", "video", "canvas"}
 #: Elements that may stand in a head; any other one, and text, ends it.
 IN_HEAD = {"title", "meta", "link", "base", "style", "script", "noscript", "template"}
@@ -89,6 +91,16 @@ def aligned(rows: list[list[str]]) -> str:
     return "\n".join(lines)
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element: by the one named hidden or by style."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))  # of equal names the first counts
+    return "hidden" in values or bool(HIDDEN_STYLE.search(unescape(values.get("style", ""))))
+
+
 def _close(stack: list[Element]) -> None:
     element = stack.pop()
     outer = stack[-1]
@@ -116,7 +128,7 @@ def _open(stack: list[Element], tag: str, attributes: str) -> None:
             while len(stack) > i:
                 _close(stack)
     outer = stack[-1]
-    hidden = outer.hidden or tag in HIDDEN or bool(attributes and HIDDEN_STYLE.search(attributes))
+    hidden = outer.hidden or tag in HIDDEN or _hides(attributes)
     if not hidden:
         if tag in BLOCKS:
             outer.text.line(BLOCKS[tag])

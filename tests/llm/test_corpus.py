@@ -212,3 +212,11 @@ def test_a_head_ends_without_its_end_tag():
                  "<title>T</title><p>Text goes on", "<head><title>T <b></title></head><body>Text goes on",
                  "<head><link rel=a><div>Text</div><title>T</title> goes on"):
         assert html_text.visible_text(page).split() == ["Text", "goes", "on"]
+
+
+def test_only_attributes_hide_elements():
+    for shown in ('class="menu hidden wide"', 'title="A hidden gem"', "data-style='display:none'", "title=\"style='display:none'\"",
+                  "aria-hidden=false", 'style="backface-visibility: hidden"', "class = hidden"):
+        assert html_text.visible_text(f"<div {shown}>a <b>b</b></div>") == "a b"
+    for hidden in ("hidden", "HIDDEN=''", 'class="a"hidden', "id=a hidden/", 'style="color:red; Display : none"', "style=visibility:hidden"):
+        assert html_text.visible_text(f"<div {hidden}>a <b>b</b></div>") == ""
