@@ -76,6 +76,7 @@ class Element:
     tag: str
     hidden: bool
     text: Text  # where its content goes
+    as_is: bool = False  # white space counts
     rows: list[list[str]] = field(default_factory=list)  # of a table
     items: int = 0  # of a list
 
@@ -141,7 +142,7 @@ def _open(stack: list[Element], tag: str, attributes: str) -> None:
             table.rows.append([])
     if tag not in VOID:
         cell = tag in ("td", "th") and any(e.tag == "table" for e in stack)
-        stack.append(Element(tag, hidden, Text() if cell else outer.text))
+        stack.append(Element(tag, hidden, Text() if cell else outer.text, outer.as_is or tag in ("pre", "textarea")))
 
 
 def visible_text(html: str) -> str:
@@ -152,7 +153,7 @@ def visible_text(html: str) -> str:
         if stack[-1].tag == "head" and text.strip():
             _close(stack)
         if text and not stack[-1].hidden:
-            stack[-1].text.write(unescape(text) if "&" in text else text, as_is=stack[-1].tag in ("pre", "textarea"))
+            stack[-1].text.write(unescape(text) if "&" in text else text, as_is=stack[-1].as_is)
 
     for token in TOKEN.finditer(html):
         write(html[at:token.start()])

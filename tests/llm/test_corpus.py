@@ -220,3 +220,11 @@ def test_only_attributes_hide_elements():
         assert html_text.visible_text(f"<div {shown}>a <b>b</b></div>") == "a b"
     for hidden in ("hidden", "HIDDEN=''", 'class="a"hidden', "id=a hidden/", 'style="color:red; Display : none"', "style=visibility:hidden"):
         assert html_text.visible_text(f"<div {hidden}>a <b>b</b></div>") == ""
+
+
+def test_code_keeps_its_lines_and_indentation():
+    code = "def f(x):\n    if x:\n        return  1\n\n    return 2"
+    marked = code.replace("return", "<span class=k>return</span>").replace("if", "<b><i>if</i></b>")
+    for inner in (code, marked):
+        assert html_text.visible_text(f"<p>See  this:<pre><code>{inner}</code></pre><p>and  <code>a  b</code>") == (
+            f"See this:\n\n{code}\n\nand a b")
