@@ -7,13 +7,16 @@ gives the longest run of item words ending at each place; runs of a window or mo
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass, field as attribute
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lakeferry.llm.rows import ROW, WORD_BYTES, field, packed, unpacked, words_of
+from lakeferry.llm.credentials import content
+from lakeferry.llm.rows import WORD_BYTES, field, packed, unpacked, words_of
+from lakeferry.session import shared_dir
 
 #: Bytes of item text, about, that one automaton holds; more items take several automata, one after the other.
 AUTOMATON_BYTES = 1_000_000
@@ -134,30 +137,42 @@ def _matcher(items: list[tuple[str | None, bytes]], window: int):
     return match.asNondeterministic()  # or filters on the result would run it twice
 
 
-def _blocks(items: DataFrame, id_col: str, text_col: str) -> list[list[tuple[str | None, bytes]]]:
-    """Items in groups of bounded size; each is read to the driver, used for one automaton and forgotten."""
-    items = items.select(F.col(f"`{id_col}`").cast("string").alias("id"),
-                         F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit(b"")).alias("text")).distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = -(-size // AUTOMATON_BYTES) or 1
-    part = F.pmod(F.xxhash64("id", "text"), F.lit(n))
-    return [[(r.id, bytes(r.text)) for r in items.where(part == i).collect()] for i in range(n)]
+def _collected(items: DataFrame) -> list[tuple[str | None, bytes]]:
+    return [(r.id, bytes(r.text)) for r in items.select("id", "text").collect()]
 
 
-def leaked_spans(text: Column, items: DataFrame, id_col: str = "item_id", text_col: str = "text",
-                 window: int = 10) -> Column:
-    """Leaks of benchmark items in a text column: a struct of `n_words`, `longest` (the longest run of words
-    that some item has too), `spans` (of leaked words, by word number) and `items` (their ids).
+def leaked_spans(rows: DataFrame, text: Column, items: DataFrame, id_col: str = "item_id", text_col: str = "text",
+                 window: int = 10) -> DataFrame:
+    """The rows with the leaks of benchmark items in a text of theirs, `match`: a struct of `n_words`, `longest` (the
+    longest run of words that some item has too), `spans` (of leaked words, by word number) and `items` (their ids).
 
     A word is leaked if it lies in `window` consecutive words that an item has as well, or in an item of
     fewer words that occurs whole. Items without words match nothing; those without an id are found but
-    not named. A null text has no words."""
-    found = [_matcher(block, window)(text.cast("binary")) for block in _blocks(items, id_col, text_col)]
-    if len(found) == 1:
-        return found[0]
-    return F.struct(found[0]["n_words"].alias("n_words"), F.greatest(*[m["longest"] for m in found]).alias("longest"),
-                    F.concat(*[m["spans"] for m in found]).alias("spans"),
-                    F.array_distinct(F.concat(*[m["items"] for m in found])).alias("items"))
+    not named. A null text has no words.
+
+    Items that are too many for one automaton are taken in groups, one after the other: each is matched with all
+    texts by a job of its own, so neither the driver nor a task ever holds more than one group."""
+    items = items.select(F.col(f"`{id_col}`").cast("string").alias("id"),
+                         F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit(b"")).alias("text")).distinct()
+    n = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // AUTOMATON_BYTES) or 1
+    if n == 1:
+        return rows.withColumn("match", _matcher(_collected(items), window)(text.cast("binary")))
+    spark = rows.sparkSession
+    folder = f"{shared_dir(spark)}/leaks/{uuid.uuid4().hex}"
+    items.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(n))).repartition("part") \
+        .write.partitionBy("part").parquet(f"{folder}/items")
+    texts = rows.select(content(text).alias("_blob"), text.cast("binary").alias("text"))
+    for i in range(n):
+        match = _matcher(_collected(spark.read.parquet(f"{folder}/items").where(F.col("part") == i)), window)
+        found = texts.select("_blob", match("text").alias("match")).select("_blob", "match.*")
+        # The first group notes every text, for its number of words.
+        (found.where("longest > 0") if i else found).write.parquet(f"{folder}/found/part={i}")
+    merged = spark.read.parquet(f"{folder}/found").groupBy("_blob").agg(
+        F.max("n_words").alias("n_words"), F.max("longest").alias("longest"),
+        F.flatten(F.collect_set("spans")).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+    merged = merged.select("_blob", F.struct("n_words", "longest", "spans", "items").alias("match"))
+    return rows.withColumn("_blob", content(text)).join(merged, "_blob").drop("_blob")
 
 
 def leaked_words(match: Column) -> Column:
@@ -183,7 +198,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text", win
                   max_coverage: float = 0.5) -> DataFrame:
     """Documents without benchmark text: leaked spans are cut out, and a document of which more than
     `max_coverage` of the words is leaked goes altogether. Others come back unchanged, with all columns."""
-    rows = packed(docs).select(ROW, leaked_spans(field(text_col), items, window=window).alias("match"))
+    rows = leaked_spans(packed(docs), field(text_col), items, window=window)
     rows = rows.withColumn("n_hit", leaked_words(F.col("match")))
     rows = rows.where(F.col("n_hit") <= max_coverage * F.col("match.n_words"))
     leaked = F.when(F.col("n_hit") > 0, field(text_col).cast("binary"))  # others aren't sent to Python again
@@ -193,9 +208,9 @@ def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text", win
 
 def leaked_items_job(spark: SparkSession, tables: str) -> DataFrame:
     """Which benchmark items leaked into each document, and how many of its words they cover."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
-    match = leaked_spans(F.col("text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
-    found = docs.select("doc_id", match.alias("match")).withColumn("n_hit", leaked_words(F.col("match")))
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    match = leaked_spans(docs, F.col("text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    found = match.select("doc_id", "match").withColumn("n_hit", leaked_words(F.col("match")))
     return found.select(
         "doc_id", "match.n_words", "n_hit", F.size("match.items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", F.array_sort("match.items")), 256).alias("items_sha256"),

@@ -79,15 +79,21 @@ def test_repeated_substrings(docs, none, rows, monkeypatch):
     assert substrings.remove_repeats(none).count() == 0
 
 
-def test_leaked_items(spark, docs, none, rows):
+@pytest.mark.parametrize("group_bytes", [1_000_000, 60])
+def test_leaked_items(spark, docs, none, rows, monkeypatch, group_bytes):
+    monkeypatch.setattr(decontaminate, "AUTOMATON_BYTES", group_bytes)
     long = rows[3][1].split()
     items = [("a", " ".join(long[20:45])), ("b", "X"), ("c", None), ("d", "never seen"), (None, " ".join(long[40:52]))]
     table = spark.createDataFrame(items, "item_id string, text string")
-    match = decontaminate.leaked_spans(F.col("text"), table)
-    got = docs.select("doc_id", match.alias("m")).withColumn("n", decontaminate.leaked_words(F.col("m"))).collect()
+    match = decontaminate.leaked_spans(docs, F.col("text"), table).select("doc_id", F.col("match").alias("m"))
+    got = match.withColumn("n", decontaminate.leaked_words(F.col("m"))).collect()
+    assert len(got) == len(rows)
     found = {r.doc_id: (r.n, r.m["items"]) for r in got if r.n}
     assert found[3] == (32, ["a"]) and found[9] == (1, ["b"])
-    clean = {r.doc_id: r.text for r in decontaminate.decontaminate(docs, table).collect()}
+    kept = decontaminate.decontaminate(docs, table)
+    # Several groups of items never meet in one job.
+    assert ("match(" in kept._jdf.queryExecution().optimizedPlan().toString()) == (group_bytes > 60)
+    clean = {r.doc_id: r.text for r in kept.collect()}
     assert 9 not in clean and clean[3].split() == long[:20] + long[52:] and clean[5] is None and clean[11] == rows[11][1]
     assert decontaminate.decontaminate(none, table).count() == 0
     assert decontaminate.decontaminate(docs, table.limit(0)).count() == len(rows)
