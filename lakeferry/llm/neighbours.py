@@ -41,7 +41,7 @@ def build_tree(vectors: np.ndarray, points: np.ndarray) -> Node:
 
 
 class TreeSearch:
-    """The k nearest different vectors of one shard for a block of queries."""
+    """The k nearest different vectors of one shard for a block of queries; of equally near ones the first count."""
 
     def __init__(self, vectors: np.ndarray, longest: float, queries: np.ndarray, k: int, factor: float):
         extra = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
@@ -62,10 +62,14 @@ class TreeSearch:
 
     def look(self, node: Node, of: np.ndarray) -> None:
         scores = self.queries[of] @ self.vectors[node.points].T
-        better = (scores > self.scores[of, -1:]).any(1)
+        better = (scores >= self.scores[of, -1:]).any(1)
         of, scores = of[better], np.hstack((self.scores[of[better]], scores[better]))
         found = np.hstack((self.found[of], np.broadcast_to(node.points, (len(of), len(node.points)))))
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :self.k]
+        best = np.argsort(-scores, axis=1, kind="stable")
+        last = np.take_along_axis(scores, best[:, self.k - 1:self.k + 1], 1)
+        tied = last[:, 0] == last[:, 1]  # the last one kept and the first one dropped
+        best[tied] = np.lexsort((found[tied], -scores[tied]), axis=1)
+        best = best[:, :self.k]
         self.scores[of], self.found[of] = np.take_along_axis(scores, best, 1), np.take_along_axis(found, best, 1)
 
     def distances(self, node: Node, of: np.ndarray) -> np.ndarray:
@@ -106,7 +110,9 @@ def _search(k: int, factor: float, longest: float):
         ids, queries = shard["id"].to_numpy(), np.stack(asked["vector"].to_numpy())
         order = ids.argsort(kind="stable")
         ids, vectors = ids[order], np.stack(shard["vector"].to_numpy())[order]
-        different, group = np.unique(vectors, axis=0, return_inverse=True)
+        different, first, group = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+        by_id = first.argsort()  # the points are numbered by their smallest ids
+        different, group = different[by_id], by_id.argsort()[group]
         members = np.split(ids[group.argsort(kind="stable")], np.cumsum(np.bincount(group))[:-1])
         search = TreeSearch(different, longest, queries, k + 1, factor)
         out = []

@@ -194,6 +194,16 @@ def test_nearest(spark, factor, recall):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_of_equal_scores_are_the_smallest_ids(spark):
+    vectors = np.random.default_rng(4).integers(0, 3, size=(900, 7)).astype(float)
+    vectors[:, 0] = 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 9 == 0, k=7, shard_rows=450).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: [i for i in np.lexsort((np.arange(900), -(vectors @ vectors[q]))) if i != q][:7] for q in range(0, 900, 9)}
+
+
 def test_licenses(spark, none):
     text = "CC-BY 4.0. All rights reserved!\n// SPDX-License-Identifier: MIT OR (GPL-3.0-only AND Apache-2.0)"
     table = spark.createDataFrame([(text,), (None,), ("cc by cc by",)], "text string")
