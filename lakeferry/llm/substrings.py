@@ -1,9 +1,10 @@
 """Removal of long byte strings that occur more than once in a collection of texts.
 
-Prefix doubling ranks positions by ever longer prefixes: the name of 2n bytes is made of the names of their two
-halves. Spark groups equal names; positions whose prefix is unique drop out, and the others go on with a longer one,
-up to the length looked for. The first round needs only some positions: each window of that length has an anchor
-that its content determines, so equal windows have equal anchors, and neighbouring windows share theirs.
+Strings of 200 bytes are compared by fingerprints. Each such window has an anchor that its content determines, so
+equal windows have equal anchors, and neighbouring windows share theirs. Spark groups equal fingerprints in three
+rounds: of the 64 bytes at each anchor, then of the 189 bytes that up to 12 neighbouring windows share, then of single
+windows. What is unique drops out, and only the rest is taken apart further. Within a task, fingerprints of long
+strings are made by doubling: that of 2n bytes from those of their two halves.
 """
 
 from __future__ import annotations
