@@ -201,6 +201,26 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
     return RunResult(feed, run_ms, out, report, dropped, records)
 
 
+def capped_runs(spark: SparkSession, log: DataFrame, feeds: DataFrame, feed: str, run_ms: int, lake: Lake,
+                cap: int | None) -> DataFrame:
+    """Archive a feed's topic into a new lake, from its first record to its present end, by runs of at most ``cap``
+    offsets per partition; returns the ranges and records that each run read.
+
+    Run folders are named by the minute, so the runs' clocks are a minute apart."""
+    left = [(r.topic, r.partition, r.earliest, r.end)
+            for r in simple_bounds(log, load_feed(feeds, feed).topic).collect()]
+    read, batch = [], 0
+    while left:
+        ends = spark.createDataFrame(left, "topic string, partition int, from_offset bigint, until_offset bigint")
+        res = run_feed(spark, log, None, feeds, feed, run_ms + batch * 60_000, lake, ends=ends, cap=cap)
+        read += [(topic, p, batch, start, until, n) for topic, p, start, until, n, _ in res.report]
+        reached = {p: until for _, p, _, until, _, _ in res.report}
+        left = [(topic, p, reached[p], end) for topic, p, _, end in left if reached[p] < end]
+        batch += 1
+    return spark.createDataFrame(read, "topic string, partition int, batch int, from_offset bigint, "
+                                       "until_offset bigint, n_records bigint")
+
+
 def ingest_incremental(spark: SparkSession, log: DataFrame, lines: DataFrame, feeds: DataFrame,
                        feed: str, run_ms: int, lake: Lake, **kw) -> DataFrame:
     """Run one feed and return the copied range per partition."""

@@ -205,16 +205,22 @@ def json_to_parquet(stream: DataFrame, out: str, report: str, checkpoint: str, t
     run_available(w, timeout_s)
 
 
+def rate_cap(rate: int, batch_seconds: float) -> int | None:
+    """Offsets per partition that a batch may advance; None if the rate sets no limit."""
+    cap = math.trunc(rate * batch_seconds) if rate > 0 else None
+    if cap is not None and cap < 1:
+        raise ValueError("a rate cap below one record per batch stalls the stream")
+    return cap
+
+
 def rate_limited_plan(offsets: DataFrame, starts: DataFrame, rate: int, batch_seconds: int) -> DataFrame:
-    """Micro-batches of a per-partition capped stream.
+    """Micro-batches that a per-partition capped stream would have, without running it.
 
     cap = trunc(rate * batch_seconds) records' worth of offsets per partition
     per batch; a rate of 0 or less means one batch to the end; a positive cap
     below 1 is rejected.  A record's batch is ``(offset - start) div cap``, so
     counting per batch is an equi-aggregation, not a range join."""
-    cap = math.trunc(rate * batch_seconds) if rate > 0 else None
-    if cap is not None and cap < 1:
-        raise ValueError("a rate cap below one record per batch stalls the stream")
+    cap = rate_cap(rate, batch_seconds)
     b = offsets.groupBy(*PART).agg((F.max("offset") + 1).alias("end"))
     s = starts.select(*PART, F.col("offset").alias("start")).join(b, PART)
     if cap is None:

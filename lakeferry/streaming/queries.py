@@ -7,9 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.paths import to_epoch_ms
 from lakeferry.functions.text import utf8_text
 from lakeferry.operators.bounds import simple_bounds
-from lakeferry.operators.records import RECORD_KEY, distinct_records, of_topic
+from lakeferry.operators.records import RECORD_KEY
+from lakeferry.plans.ingest import DEFAULT_RUN, capped_runs
 from lakeferry.plans.lake import Lake
 from lakeferry.plans.sqlparts import RECORDS_CTE, committed_cte
 from lakeferry.session import prepare
@@ -84,13 +86,12 @@ FROM recs WHERE topic = (SELECT topic FROM feeds WHERE feed = '{BEACON_FEED}') G
 
 
 def stream_rate_limited_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Plan the capped micro-batches of the beacon feed from each partition's start."""
-    prepare(spark)
-    log = T.read_log(spark, folder)
-    feed = load_feed(T.read_feeds(spark, folder), BEACON_FEED)
-    offs = distinct_records(of_topic(log, feed.topic))
-    starts = simple_bounds(log, feed.topic).select("topic", "partition", F.col("earliest").alias("offset"))
-    return SJ.rate_limited_plan(offs, starts, feed.max_rate_per_partition, feed.batch_seconds)
+    """Archive the beacon feed in capped batches from each partition's start; returns what each batch read."""
+    log, lake = _setup(spark, folder, "stream-capped")
+    feeds = T.read_feeds(spark, folder)
+    feed = load_feed(feeds, BEACON_FEED)
+    cap = SJ.rate_cap(feed.max_rate_per_partition, feed.batch_seconds)
+    return capped_runs(spark, log, feeds, BEACON_FEED, to_epoch_ms(DEFAULT_RUN), lake, cap)
 
 
 STREAM_RATE_LIMITED_SQL = f"""
