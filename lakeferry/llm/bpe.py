@@ -3,7 +3,7 @@
 A rolling hash over the bytes of a text says where it is cut, so a passage gives the same chunks wherever it stands,
 and a task encodes each different chunk once. A cut may part what the tokenizer takes together. So the text around
 every cut is encoded again, from the last place before it to the first place behind it where the tokens of the chunk
-and those of the whole text surely agree; a chunk without such a place is encoded again as a whole.
+and those of the whole text agree for certain; a chunk without such a place is encoded again as a whole.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
@@ -21,8 +23,18 @@ from lakeferry.llm.packing import read_vocabulary
 
 #: Chunks have at least this many bytes, then end with a chance of 1 in `CHUNK_BYTES` at each byte, at most here.
 LEAST_BYTES, CHUNK_BYTES, MOST_BYTES = 128, 512, 1 << 14
-#: Texts that are encoded at once, and bytes of chunks that a task remembers, about.
-BATCH_TEXTS, REMEMBERED_BYTES = 500, 1 << 25
+#: Texts that are handled at once, and words that are encoded as one text.
+BATCH_TEXTS, JOIN_WORDS = 500, 1000
+#: Bytes of chunks, and words, that a task remembers, about.
+REMEMBERED_BYTES, REMEMBERED_WORDS = 1 << 24, 200_000
+
+# Breaks: white space behind a visible character (1), and a mark behind a letter (2). No token spans these, and what
+# follows is encoded alike after any text.
+BEFORE, BEHIND = np.zeros((2, 256), np.uint8)
+BEFORE[33:127] = 1
+BEFORE[[*range(65, 91), *range(97, 123)]] = 3
+BEHIND[[*b" \n"]] = 1
+BEHIND[[*b"!),.:;?"]] = 2
 
 
 def chunk_starts(data: bytes) -> list[int]:
@@ -46,41 +58,75 @@ def chunk_starts(data: bytes) -> list[int]:
 
 
 class Chunk:
-    """Tokens of a chunk, and its first and last place where they agree with those of any text around it.
-
-    White space after a visible character is such a place: no token spans it, and what follows is encoded alike."""
-    __slots__ = ("ids", "head", "tail", "first", "last")
+    """Tokens of a chunk, up to and from its first and last break: `head` and `tail` are the text outside of these."""
+    __slots__ = ("ids", "first", "last", "head", "tail")
 
-    def __init__(self, data: bytes, ids: np.ndarray, sizes: np.ndarray):
-        self.ids = ids
-        byte = np.frombuffer(data, np.uint8)
-        blank = (byte[1:] == 32) | (byte[1:] == 10)
-        breaks = np.flatnonzero(blank & (byte[:-1] > 32) & (byte[:-1] < 127)) + 1
-        ends = np.cumsum(sizes[ids])
-        token = np.searchsorted(ends, breaks)
-        agree = np.flatnonzero(ends[token] == breaks)
-        self.first = self.last = None
-        if len(agree):
-            a, b = agree[0], agree[-1]
-            self.first, self.last = int(token[a]) + 1, int(token[b]) + 1
-            self.head, self.tail = data[:breaks[a]], data[breaks[b]:]
+    def __init__(self, data: bytes, ids: np.ndarray, words: np.ndarray, tokens: np.ndarray):
+        """`words` are the places where words start, in bytes, and `tokens` the same in tokens."""
+        self.ids, self.first = ids, None
+        if len(words) > 1:
+            self.first, self.last = int(tokens[1]), int(tokens[-1])
+            self.head, self.tail = data[:words[1]], data[words[-1]:]
 
 
 class ChunkedBpe:
-    """Encodes texts as the tokenizer does, and each different chunk once as long as it is remembered."""
+    """Encodes texts as the tokenizer does, but different chunks and words once only, while they are remembered.
+
+    Words go from break to break, so they have the same tokens everywhere."""
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.sizes = np.array([len(b) for b in token_bytes(self.tokenizer)])
+        # The tokenizer is kept on the class, which a Python worker keeps from one task to the next.
+        made = getattr(ChunkedBpe, "made", None)
+        if made is None or made[0] != vocabulary:
+            tokenizer = Tokenizer.from_str(vocabulary)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            made = ChunkedBpe.made = (vocabulary, tokenizer, token_bytes(tokenizer))
+        _, self.tokenizer, self.bytes_of = made
+        self.sizes = np.array([len(b) for b in self.bytes_of])
         self.known: dict[bytes, Chunk] = {}
+        self.words: dict[bytes, bytes] = {}
         self.remembered = 0
 
-    def tokens(self, texts: list[bytes]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(array("i", e.ids), np.int32) for e in found]
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Tokens of new words. Words with breaks on both sides are encoded as one text, which is faster."""
+        parted = [w for w in words if w[0] in b" \n" and 32 < w[-1] < 127]
+        others = [w for w in words if not (w[0] in b" \n" and 32 < w[-1] < 127)]
+        out = {}
+        for i in range(0, len(parted), JOIN_WORDS):
+            some = parted[i:i + JOIN_WORDS]
+            ids = np.array(self.tokenizer.encode(b"".join(some).decode(), add_special_tokens=False).ids, np.int32)
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w) for w in some])) + 1
+            data, ends = ids.tobytes(), (ends * 4).tolist()
+            out.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends))))
+        for i in range(0, len(others), BATCH_TEXTS):
+            some = others[i:i + BATCH_TEXTS]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            out.update((w, array("i", e.ids).tobytes()) for w, e in zip(some, found))
+        return out
+
+    def tokens(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each text's tokens, and where its words start, in bytes and in tokens."""
+        data = b"".join(texts)
+        starts = np.cumsum([0, *map(len, texts)])
+        byte = np.frombuffer(data, np.uint8)
+        edge = np.zeros(len(data) + 1, bool)
+        edge[1:-1] = (BEFORE[byte[:-1]] & BEHIND[byte[1:]]) > 0
+        edge[starts] = True
+        edges = np.flatnonzero(edge)
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
+        coded = words.dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        new = self._encode_words([w for w in different if w not in self.words])
+        tokens = pa.array([self.words.get(w) or new[w] for w in different], pa.large_binary()).take(coded.indices)
+        if len(self.words) < REMEMBERED_WORDS:  # the words seen first are the most frequent ones
+            self.words.update(new)
+        ids = np.frombuffer(tokens.buffers()[2] or b"", np.int32)
+        places = np.concatenate(([0], np.cumsum(pc.binary_length(tokens).to_numpy() // 4)))
+        at = np.searchsorted(edges, starts)
+        return [(ids[places[a]:places[b]], edges[a:b] - start, places[a:b] - places[a])
+                for a, b, start in zip(at[:-1].tolist(), at[1:].tolist(), starts.tolist())]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         chunks = []
@@ -89,12 +135,12 @@ class ChunkedBpe:
             starts = chunk_starts(data)
             chunks.append([data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])])
         new = list(dict.fromkeys(c for parts in chunks for c in parts if c not in self.known))
-        for data, ids in zip(new, self.tokens(new)):
-            self.known[data] = Chunk(data, ids, self.sizes)
+        for data, found in zip(new, self.tokens(new)):
+            self.known[data] = Chunk(data, found[0].copy(), *found[1:])
             self.remembered += len(data)
         joins: list[bytes] = []
         pieces = [self._pieces(parts, joins) for parts in chunks]
-        repaired = self.tokens(joins)
+        repaired = [found[0] for found in self.tokens(joins)]
         if self.remembered > REMEMBERED_BYTES:
             self.known.clear()
             self.remembered = 0
@@ -140,12 +186,11 @@ def encode(text: Column, vocabulary: str) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = ChunkedBpe(vocabulary)
         for texts in batches:
-            ids = []
             for i in range(0, len(texts), BATCH_TEXTS):
                 some = texts.iloc[i:i + BATCH_TEXTS]
                 found = bpe.encode(some.fillna("").tolist())
-                ids += [None if t is None else x for t, x in zip(some, found)]
-            yield pd.Series(ids, dtype=object)
+                yield pd.Series([None if t is None else x for t, x in zip(some, found)], dtype=object)
+                pa.default_memory_pool().release_unused()
 
     return run.asNondeterministic()(text)  # or results that are used twice would be computed twice
 
@@ -154,10 +199,11 @@ def decode(ids: Column, vocabulary: str) -> Column:
     """Texts of token ids, special tokens included; bytes that are no UTF-8 become replacement characters."""
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bytes_of = token_bytes(Tokenizer.from_str(vocabulary)).__getitem__
+        bytes_of = ChunkedBpe(vocabulary).bytes_of.__getitem__
         for lists in batches:
-            yield pd.Series([None if x is None else b"".join(map(bytes_of, x.tolist())).decode("utf-8", "replace")
-                             for x in lists], dtype=object)
+            for i in range(0, len(lists), BATCH_TEXTS):
+                yield pd.Series([None if x is None else b"".join(map(bytes_of, x.tolist())).decode("utf-8", "replace")
+                                 for x in lists.iloc[i:i + BATCH_TEXTS]], dtype=object)
 
     return run.asNondeterministic()(ids)
 
