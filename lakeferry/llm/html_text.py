@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*+>"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.I | re.S)
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>", re.I | re.S)
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+COLUMNS = re.compile(r"""(?:^|\s)colspan\s*=\s*["']?\s*([0-9]{1,4})""", re.I)
 MAY_HIDE = re.compile("hidden|style", re.I)
 HIDDEN_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 HIDDEN = {"head", "title", "datalist", "object", "audio", "video", "canvas"}
@@ -37,6 +38,8 @@ IMPLIED = {
     "tfoot": ({"tbody", "thead"}, {"table"}), "body": ({"head"}, {"html"}),
 } | {block: ({"p"}, {"td", "th", "li", "div", "table", "button", "blockquote", "section", "article"})
      for block in BLOCKS if block not in ("li", "dt", "dd", "option", "caption", "html", "body")}
+#: Tables inside this many others aren't aligned; their text runs on.
+DEEPEST = 8
 #: Cells wider than this don't widen their column; their text stays whole.
 WIDEST = 40
 
@@ -77,12 +80,40 @@ class Element:
     hidden: bool
     text: Text  # where its content goes
     as_is: bool = False  # white space counts
-    rows: list[list[str]] = field(default_factory=list)  # of a table
+    columns: int = 1  # that a cell spans
+    rows: list[list[tuple[str, int]]] = field(default_factory=list)  # of a table: cells' texts and columns
     items: int = 0  # of a list
 
 
-def aligned(rows: list[list[str]]) -> str:
+class Stack:
+    """Open elements, the innermost last, and where those of each tag are."""
+
+    def __init__(self) -> None:
+        self.elements = [Element("", False, Text())]
+        self.places: dict[str, list[int]] = {}
+
+    def push(self, element: Element) -> None:
+        self.places.setdefault(element.tag, []).append(len(self.elements))
+        self.elements.append(element)
+
+    def pop(self) -> Element:
+        element = self.elements.pop()
+        self.places[element.tag].pop()
+        return element
+
+    def last(self, tags) -> int:
+        """Place of the innermost element with one of these tags, 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def table(self) -> Element | None:
+        at = self.last(("table",))
+        return self.elements[at] if at else None
+
+
+def aligned(cells: list[list[tuple[str, int]]]) -> str:
     """Rows of cells as lines, with columns of even width; a cell's own lines stay below each other."""
+    most = max(map(len, cells))
+    rows = [[part for text, columns in row for part in (text, *[""] * (min(columns, most) - 1))] for row in cells]
     widths = [max((len(line) for cell in column for line in cell.split("\n") if len(line) <= WIDEST), default=0)
               for column in zip_longest(*rows, fillvalue="")]
     lines = []
@@ -102,33 +133,34 @@ def _hides(attributes: str) -> bool:
     return "hidden" in values or bool(HIDDEN_STYLE.search(unescape(values.get("style", ""))))
 
 
-def _close(stack: list[Element]) -> None:
+def _close(stack: Stack) -> None:
     element = stack.pop()
-    outer = stack[-1]
+    outer = stack.elements[-1]
     if element.tag in ("td", "th") and element.text is not outer.text:
-        table = next((e for e in reversed(stack) if e.tag == "table"), None)
+        table = stack.table()
         if table and not element.hidden:
             table.rows = table.rows or [[]]
-            table.rows[-1].append(str(element.text))
+            table.rows[-1].append((str(element.text), element.columns))
     elif element.tag == "table" and not element.hidden:
-        if any(cell for row in element.rows for cell in row):
+        if any(text for row in element.rows for text, _ in row):
             outer.text.line(2)
             outer.text.write(aligned([row for row in element.rows if row]), as_is=True)
     if element.tag in BLOCKS:
         outer.text.line(BLOCKS[element.tag])
 
 
-def _open(stack: list[Element], tag: str, attributes: str) -> None:
-    if stack[-1].tag == "head" and tag not in IN_HEAD:
+def _close_to(stack: Stack, place: int) -> None:
+    while len(stack.elements) > place:
+        _close(stack)
+
+
+def _open(stack: Stack, tag: str, attributes: str) -> None:
+    if stack.elements[-1].tag == "head" and tag not in IN_HEAD:
         _close(stack)
     closes, within = IMPLIED.get(tag, ((), ()))
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i].tag in within:
-            break
-        if stack[i].tag in closes:
-            while len(stack) > i:
-                _close(stack)
-    outer = stack[-1]
+    while (place := stack.last(closes)) > stack.last(within):
+        _close_to(stack, place)
+    outer, table = stack.elements[-1], stack.table()
     hidden = outer.hidden or tag in HIDDEN or _hides(attributes)
     if not hidden:
         if tag in BLOCKS:
@@ -138,36 +170,39 @@ def _open(stack: list[Element], tag: str, attributes: str) -> None:
         elif tag == "li":
             outer.items += 1
             outer.text.write(f"{outer.items}. " if outer.tag == "ol" else "- ", as_is=True)
-        elif tag == "tr" and (table := next((e for e in reversed(stack) if e.tag == "table"), None)):
+        elif tag == "tr" and table:
             table.rows.append([])
     if tag not in VOID:
-        cell = tag in ("td", "th") and any(e.tag == "table" for e in stack)
-        stack.append(Element(tag, hidden, Text() if cell else outer.text, outer.as_is or tag in ("pre", "textarea")))
+        cell = tag in ("td", "th") and table and len(stack.places["table"]) <= DEEPEST
+        span = cell and COLUMNS.search(attributes)
+        stack.push(Element(tag, hidden, Text() if cell else outer.text, outer.as_is or tag in ("pre", "textarea"),
+                           max(1, int(span[1])) if span else 1))
 
 
 def visible_text(html: str) -> str:
-    """All text that a page shows; scripts, styles, comments, the head and hidden elements show none."""
-    stack, at = [Element("", False, Text())], 0
+    """All text that a page shows; scripts, styles, comments, the head and hidden elements show none.
+
+    A tag that the page's end cuts off shows nothing either."""
+    stack, at = Stack(), 0
+    page = html + ">"  # so that every tag has an end, and none is looked for in vain
 
     def write(text: str) -> None:
-        if stack[-1].tag == "head" and text.strip():
+        if stack.elements[-1].tag == "head" and text.strip():
             _close(stack)
-        if text and not stack[-1].hidden:
-            stack[-1].text.write(unescape(text) if "&" in text else text, as_is=stack[-1].as_is)
+        inner = stack.elements[-1]
+        if text and not inner.hidden:
+            inner.text.write(unescape(text) if "&" in text else text, as_is=inner.as_is)
 
-    for token in TOKEN.finditer(html):
-        write(html[at:token.start()])
+    for token in TOKEN.finditer(page):
+        write(page[at:token.start()])
         at, tag = token.end(), (token["tag"] or "").lower()
         if tag and not token["end"]:
             _open(stack, tag, token["attributes"])
-        elif tag and any(e.tag == tag for e in reversed(stack)):
-            while stack[-1].tag != tag:
-                _close(stack)
-            _close(stack)
-    write(html[at:])
-    while len(stack) > 1:
-        _close(stack)
-    return str(stack[0].text).strip()
+        elif place := stack.last((tag,)):
+            _close_to(stack, place)
+    write(page[at:-1])
+    _close_to(stack, 1)
+    return str(stack.elements[0].text).strip()
 
 
 def _render(pages: pd.Series) -> pd.Series:
@@ -175,7 +210,7 @@ def _render(pages: pd.Series) -> pd.Series:
 
 
 def page_text(html: Column) -> Column:
-    """Visible text of an HTML column; null for null."""
+    """Visible text of an HTML column; null for null. It depends on nothing but the page, so rows may repeat."""
     return F.pandas_udf(_render, "string")(html)
 
 
