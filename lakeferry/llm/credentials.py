@@ -28,7 +28,9 @@ class Rule:
     least: int = 1
 
 
-END = r"-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+# Java's patterns recurse for each repetition of a group, so the number of words before the name has a limit.
+KIND_OF_KEY = r"(?:[A-Z]+ ){0,4}PRIVATE KEY-----"
+END = "-----END " + KIND_OF_KEY
 EDGE = r"-----(?:BEGIN|END) "
 BREAK = r"(?:\\[nrt]|[\s\p{Punct}]){1,40}+"  # line ends, also escaped ones, and marks around quoted lines
 BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
@@ -47,7 +49,7 @@ RULES = (
     Rule("hosting", r"()(gh[pousr]_[A-Za-z0-9]{36,})"),
     Rule("chat", r"()(xox[abprs]-[A-Za-z0-9-]{10,})"),
     Rule("web", r"()(eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})"),
-    Rule("key", r"()(-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----" + KEY_BODY + ")"),
+    Rule("key", "()(-----BEGIN " + KIND_OF_KEY + KEY_BODY + ")"),
 )
 
 
