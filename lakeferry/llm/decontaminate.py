@@ -89,7 +89,7 @@ class ItemAutomaton:
                 self.whole[s] = self.whole.get(s, []) + self.whole[self.link[s]]
 
     def match(self, words: list[bytes]) -> tuple[int, list[tuple[int, int]], set]:
-        """Longest run of item words, spans of leaked words and the items with a leaked window."""
+        """Longest leaked run of one item's words, spans of leaked words and the items with a leaked window."""
         spans: list[list[int]] = []
         longest, items, get = 0, set(), self.vocabulary.get
         known = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
@@ -102,7 +102,6 @@ class ItemAutomaton:
                     s = self.link[s]
                     size = self.length[s]
                 s, size = (self.step[s][word], size + 1) if word in self.step[s] else (0, 0)
-                longest = max(longest, size)
                 hit = 0
                 if size >= self.window:
                     hit = self.window
@@ -112,6 +111,7 @@ class ItemAutomaton:
                         hit = max(hit, n)
                         items.add(name)
                 if hit:
+                    longest = max(longest, size if size >= self.window else hit)
                     at = i + 1 - hit
                     while spans and spans[-1][1] >= at:
                         at = min(at, spans.pop()[0])
@@ -144,7 +144,7 @@ def _collected(items: DataFrame) -> list[tuple[str | None, bytes]]:
 def leaked_spans(rows: DataFrame, text: Column, items: DataFrame, id_col: str = "item_id", text_col: str = "text",
                  window: int = 10) -> DataFrame:
     """The rows with the leaks of benchmark items in a text of theirs, `match`: a struct of `n_words`, `longest` (the
-    longest run of words that some item has too), `spans` (of leaked words, by word number) and `items` (their ids).
+    longest leaked run of words that one item has), `spans` (of leaked words, by word number) and `items` (their ids).
 
     A word is leaked if it lies in `window` consecutive words that an item has as well, or in an item of
     fewer words that occurs whole. Items without words match nothing; those without an id are found but
@@ -182,13 +182,17 @@ def leaked_words(match: Column) -> Column:
 
 
 def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """Texts without the words in the spans, and without what stands between those words."""
+    """Texts without the words in the spans, and without what stands between those words.
+
+    Spans that touch are one, whichever items they came from."""
     def cut(text: bytes, found: list) -> str:
         words = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(WORD_BYTES))]
-        keep, at = [], 0
+        keep, at, last = [], 0, -1
         for first, until in sorted((s["first"], s["until"]) for s in found):
-            keep.append(text[at:max(at, words[first][0])])
-            at = max(at, words[until - 1][1])
+            if first > last:
+                keep.append(text[at:words[first][0]])
+            last = max(last, until)
+            at = words[last - 1][1]
         return b"".join([*keep, text[at:]]).decode()
 
     return pd.Series([None if t is None else cut(t, s) for t, s in zip(texts, spans)], dtype=object)
