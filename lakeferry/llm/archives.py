@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from lakeferry.llm.rows import few_rows
 from lakeferry.session import shared_dir
 
 #: Bytes of payload, about, that a reading task hands on at once.
@@ -144,7 +145,7 @@ def _members(records: pd.Series) -> pd.Series:
 
     That byte is the highest one of the record's length, so it is zero below 16 MB, and the writer puts it between the
     records. A longer record keeps it, and an empty member follows."""
-    members = (gzip.compress(r, 6, mtime=0) for r in records)
+    members = (gzip.compress(r, 3, mtime=0) for r in records)
     return pd.Series([m[:-1] if m[-1] == 0 else m + gzip.compress(b"", mtime=0)[:-1] for m in members], dtype=object)
 
 
@@ -183,4 +184,6 @@ def convert_to_warc(captures: DataFrame, folder: str, record_id: Column | None =
             "Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.length(block)), F.lit("\r\n"))
     records = F.concat(header.cast("binary"), block, F.lit(b"\r\n\r\n"))
-    rows.select(F.pandas_udf(_members, "binary")(records).cast("string").alias("value")).write.option("lineSep", "\0").mode("errorifexists").text(folder)
+    members = rows.select(F.pandas_udf(_members, "binary")(records).cast("string").alias("value"))
+    with few_rows(spark):
+        members.write.option("lineSep", "\0").text(folder)
