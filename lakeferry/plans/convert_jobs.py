@@ -7,10 +7,8 @@ what it could not convert instead of failing, and merges small output files.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions import json_payloads as J
@@ -29,8 +27,6 @@ from lakeferry.sources import tables as T
 AD_TOPIC = "ad_impressions"
 APP_TOPIC = "app_activity_pb"
 BEACON_TOPIC = "device_beacons"
-# Rows per output file when merging small files.
-ROWS_PER_FILE = 1_000_000
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,10 +40,24 @@ def run_partition_columns(run_ms: int) -> list:
     return [F.date_format(ts, "yyyy-MM-dd").alias("date"), F.hour(ts).cast("int").alias("hour")]
 
 
-def write_hourly(df: DataFrame, path: str, n_rows: int) -> None:
-    """Parquet partitioned by date and hour, merged into few files."""
-    n_files = max(1, math.ceil(n_rows / ROWS_PER_FILE))
-    df.repartition(n_files).write.mode("append").partitionBy("date", "hour").parquet(path)
+def write_hourly(df: DataFrame, path: str) -> int:
+    """Write Parquet partitioned by date and hour; returns the number of rows, as counted by the write itself.
+
+    All rows of a run belong to one hour, so each input split gives one file, and
+    small inputs share splits: files are merged without a shuffle of the rows."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("date", "hour").parquet(path)
+    return seen.get["n"]
+
+
+def convert_once(rows: DataFrame, path: str) -> dict[int, int]:
+    """Write converted rows and count them by log partition.
+
+    Payloads are read and converted once: the counts come from the partition
+    column of the written files, which is a few bytes for each file."""
+    write_hourly(rows, path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return {r.partition: r.n for r in written.groupBy("partition").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
 # ---- JSON -----------------------------------------------------------------
@@ -146,9 +156,7 @@ def json_archive_to_parquet_job(spark: SparkSession, folder: str, run=DEFAULT_RU
     lines_written = write_text(values, archive, on_bad="drop").written
     rows = convert_json_lines(read_text(spark, archive), run_ms)
     out = lake.dir("parquet/ad_impressions")
-    write_hourly(rows, out, lines_written)
-    # Row counts of the written Parquet come from file footers.
-    n = spark.read.parquet(out).count()
+    n = write_hourly(rows, out)
     spark.createDataFrame([(run_ms, n, lines_written - n)], "run_ms bigint, n_converted bigint, n_dropped bigint") \
         .write.mode("append").parquet(lake.control("conversion_report"))
     back = spark.read.parquet(out)
@@ -190,12 +198,8 @@ def ingest_json_feed_job(spark: SparkSession, folder: str, run=DEFAULT_RUN, lake
     run_ms = to_epoch_ms(run)
     res = run_feed(spark, log, lines, feeds, "ad_archive", run_ms, lake)
     recs = res.records
-    ok = J.decode_ad_events(recs, ["partition", "offset"])
-    rows = ok.drop("offset").select("*", *run_partition_columns(run_ms))
-    flags = J.object_flag(recs, ["partition"])
-    n_conv = {r.partition: r.n for r in flags.where("is_object").groupBy("partition")
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    write_hourly(rows, lake.dir("parquet/ad_impressions"), sum(n_conv.values()))
+    rows = J.decode_ad_events(recs, ["partition", "offset"]).drop("offset").select("*", *run_partition_columns(run_ms))
+    n_conv = convert_once(rows, lake.dir("parquet/ad_impressions"))
     report = [(t, p, a, b, n, n_conv.get(p, 0), n - n_conv.get(p, 0)) for t, p, a, b, n, _ in res.report]
     df = spark.createDataFrame(report, "topic string, partition int, from_offset bigint, until_offset bigint, "
                                        "n_records bigint, n_converted bigint, n_dropped bigint")
@@ -236,8 +240,7 @@ def protobuf_archive_to_parquet_job(spark: SparkSession, folder: str, run=DEFAUL
     payloads = read_sequence_file(spark, archive)
     rows = decode_app_events(payloads, []).select(*APP_EVENT_COLUMNS, *run_partition_columns(run_ms))
     out = lake.dir("parquet/app_activity")
-    write_hourly(rows, out, n_in)
-    n = spark.read.parquet(out).count()
+    n = write_hourly(rows, out)
     spark.createDataFrame([(run_ms, n, n_in - n)], "run_ms bigint, n_converted bigint, n_dropped bigint") \
         .write.mode("append").parquet(lake.control("conversion_report"))
     back = spark.read.parquet(out)
@@ -252,10 +255,8 @@ def ingest_protobuf_feed_job(spark: SparkSession, folder: str, run=DEFAULT_RUN,
     lake = lake or Lake.scratch(spark, "ingest-pb")
     run_ms = to_epoch_ms(run)
     res = run_feed(spark, log, lines, feeds, "app_archive", run_ms, lake, skip_rule=False)
-    dec = decode_app_events(res.records, ["partition", "offset"])
-    rows = dec.select(*APP_EVENT_COLUMNS, *run_partition_columns(run_ms))
-    n_conv = {r.partition: r.n for r in dec.groupBy("partition").agg(F.count(F.lit(1)).alias("n")).collect()}
-    write_hourly(rows, lake.dir("parquet/app_activity"), sum(n_conv.values()))
+    rows = decode_app_events(res.records, ["partition"]).select("partition", *APP_EVENT_COLUMNS, *run_partition_columns(run_ms))
+    n_conv = convert_once(rows, lake.dir("parquet/app_activity"))
     report = [(t, p, a, b, n, n_conv.get(p, 0), n - n_conv.get(p, 0)) for t, p, a, b, n, _ in res.report]
     df = spark.createDataFrame(report, "topic string, partition int, from_offset bigint, until_offset bigint, "
                                        "n_records bigint, n_converted bigint, n_dropped bigint")

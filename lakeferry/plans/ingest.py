@@ -36,7 +36,7 @@ from lakeferry.operators.scans import records_in_ranges
 from lakeferry.plans.lake import LEDGER_SCHEMA, LINE_SCHEMA, PLAN_SCHEMA, Lake
 from lakeferry.plans.sqlparts import RECORDS_CTE, committed_cte
 from lakeferry.sinks import fs
-from lakeferry.sinks.archive import claim_run_dir, write_sequence_file, write_text
+from lakeferry.sinks.archive import claim_run_dir, write_payload_text, write_sequence_file
 from lakeferry.sources.checkpoints import committed_offsets
 from lakeferry.sources.feeds import Feed, FeedError, load_feed, load_feeds
 
@@ -77,13 +77,12 @@ def _store_plan(spark: SparkSession, lake: Lake, feed: Feed, run_ms: int, ranges
 
 
 def write_payloads(records: DataFrame, reader: str, path: str, counts: tuple[int, int] | None = None) -> dict:
-    """Archive payloads with the feed's reader; null payloads (and, for text,
-    payloads with line breaks) are dropped and counted."""
+    """Archive payloads with the feed's reader; null payloads, and only those, are dropped and counted."""
     values = records.select("value")
     if reader == "bytebuffer":
         rep = write_sequence_file(values, path, on_null="drop", counts=counts)
     elif reader == "string":
-        rep = write_text(values, path, on_bad="drop")
+        rep = write_payload_text(values, path)
     else:
         raise FeedError(f"unknown reader {reader!r}")
     return rep.dropped
@@ -130,7 +129,8 @@ def _stored_result(lake: Lake, log: DataFrame, feed: Feed, run_ms: int) -> RunRe
     report = [(r.topic, r.partition, r.from_offset, r.until_offset, c.get("n_records", 0), c.get("n_bytes", 0))
               for r, c in zip(entry, counts)]
     ranges = lake.ledger().where((F.col("group_id") == feed.feed) & (F.col("run_id") == run_ms))
-    return RunResult(feed, run_ms, entry[0].output_dir if entry else "", report, {},
+    n_null = sum(c.get("n_null", 0) for c in counts)
+    return RunResult(feed, run_ms, entry[0].output_dir if entry else "", report, {"null": n_null} if n_null else {},
                      records_in_ranges(log, ranges, "value", n_ranges=len(entry)))
 
 
@@ -193,7 +193,7 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
         records.unpersist()
     if fail_after_data:
         raise RuntimeError(f"run {feed.feed}@{run_ms} stopped before its commit")
-    counts = {p: {"n_records": n, "n_bytes": b} for p, (n, b, _) in stats.items()}
+    counts = {p: {"n_records": n, "n_bytes": b, "n_null": nn} for p, (n, b, nn) in stats.items()}
     commit_run(spark, lake, feed, run_ms, ranges, out, counts)
     write_checkpoint(spark, lake, feed, run_ms, ranges, carried)
     report = [(r.topic, r.partition, r.from_offset, r.until_offset,

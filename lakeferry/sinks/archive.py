@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.text import utf8_text
@@ -81,17 +81,34 @@ def text_lines(values: DataFrame) -> DataFrame:
 def write_text(values: DataFrame, path: str, on_bad: str = "fail") -> SinkReport:
     """Write one UTF-8 line per payload, no escaping and no codec.
 
-    One aggregation pass counts payloads by the reason they cannot be a line
-    (none, null, line_break); the write is the second and last pass."""
+    The job that writes also counts the payloads that cannot be a line, by reason
+    (null, line_break).  Only the ``fail`` policy looks for them beforehand."""
     _policy(on_bad)
     lines = text_lines(values)
-    by_reason = {r.reason: r.n for r in lines.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
-    bad = {k: v for k, v in by_reason.items() if k is not None}
-    if bad and on_bad == "fail":
-        raise BadPayload(f"payloads that cannot be text lines: {bad}")
-    good = lines.where(F.col("reason").isNull()).select("line")
-    good.write.mode("errorifexists").text(path)
-    return SinkReport(written=by_reason.get(None, 0), dropped=bad)
+    if on_bad == "fail":
+        bad = {r.reason: r.n for r in lines.where("reason is not null").groupBy("reason").agg(F.count("*").alias("n")).collect()}
+        if bad:
+            raise BadPayload(f"payloads that cannot be text lines: {bad}")
+    seen = Observation()
+    counted = lines.observe(seen, F.count_if(F.col("reason").isNull()).alias("written"),
+                            F.count_if(F.col("reason") == "null").alias("null"),
+                            F.count_if(F.col("reason") == "line_break").alias("line_break"))
+    counted.where(F.col("reason").isNull()).select("line").write.mode("errorifexists").text(path)
+    counts = seen.get
+    return SinkReport(written=counts.pop("written"), dropped={k: v for k, v in counts.items() if v})
+
+
+def write_payload_text(values: DataFrame, path: str) -> SinkReport:
+    """Write each payload as UTF-8 text with a line feed after it; null payloads are dropped and counted.
+
+    Line breaks inside a payload stay as they are, so no text is lost, but such a
+    payload takes several lines when the archive is read line by line."""
+    seen = Observation()
+    text = values.select(utf8_text("value").alias("text")).observe(
+        seen, F.count("text").alias("written"), F.count_if(F.col("text").isNull()).alias("null"))
+    text.where(F.col("text").isNotNull()).write.mode("errorifexists").text(path)
+    counts = seen.get
+    return SinkReport(written=counts["written"], dropped={"null": counts["null"]} if counts["null"] else {})
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

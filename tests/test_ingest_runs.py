@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
 from lakeferry.functions.paths import to_epoch_ms
+from lakeferry.functions.text import utf8_text
 from lakeferry.operators.bounds import simple_bounds
 from lakeferry.operators.records import distinct_records, of_topic
 from lakeferry.plans.ingest import capped_runs, run_feed
 from lakeferry.plans.lake import Lake
-from lakeferry.sinks.archive import read_sequence_file, read_text
+from lakeferry.sinks.archive import read_sequence_file
 from lakeferry.sources import tables as T
 from lakeferry.streaming.jobs import rate_limited_plan
 
@@ -34,18 +36,28 @@ def test_second_run_copies_nothing(spark):
     assert archived + dropped == sum(r[4] for r in first.report)
 
 
-def test_text_feed_archives_lines(spark):
-    log, lines, feeds = _tables(spark, "odd")
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_text_feed_keeps_payloads_whole(spark, folder):
+    log, lines, feeds = _tables(spark, folder)
     lake = Lake.scratch(spark, "test-text")
-    res = run_feed(spark, log, lines, feeds, "beacon_archive", to_epoch_ms("2026-03-09T00:00:00Z"), lake)
-    n = read_text(spark, res.output_dir).count()
-    assert n + sum(res.dropped.values()) == sum(r[4] for r in res.report)
+    run_ms = to_epoch_ms("2026-03-09T00:00:00Z")
+    res = run_feed(spark, log, lines, feeds, "beacon_archive", run_ms, lake)
+    texts = [r.t for r in res.records.select(utf8_text("value").alias("t")).collect()]
+    kept = [t for t in texts if t is not None]
+    stored = b"".join(bytes(r.content) for r in spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(res.output_dir).collect())
+    assert any("\n" in t for t in kept)
+    # Every payload and its line feed are there, in any order, and nothing else is.
+    assert sorted(stored.decode().split("\n")[:-1]) == sorted(line for t in kept for line in t.split("\n"))
+    assert len(stored) == sum(len(t.encode()) + 1 for t in kept)
+    assert all(f"{t}\n".encode() in stored for t in kept)
+    assert res.dropped == ({"null": len(texts) - len(kept)} if len(texts) > len(kept) else {})
+    again = run_feed(spark, log, lines, feeds, "beacon_archive", run_ms, lake)
+    assert (again.report, again.dropped) == (res.report, res.dropped)
 
 
 def test_invalid_reader_is_rejected_before_output(spark):
     log, lines, feeds = _tables(spark, "sf0.01")
     lake = Lake.scratch(spark, "test-reject")
-    import pytest
     from lakeferry.sources.feeds import FeedError
     with pytest.raises(FeedError):
         run_feed(spark, log, lines, feeds, "beacon_legacy", to_epoch_ms("2026-03-09T00:00:00Z"), lake)
