@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators.bounds import offsets_at_time, simple_bounds
+from lakeferry.operators.pieces import cut_ranges, locate
 from lakeferry.operators.records import LOG_COLUMNS, distinct_records, of_topic
 
 PART = ["topic", "partition"]
 RANGE_COLUMNS = ["topic", "partition", "from_offset", "until_offset"]
 # Range lists up to this length are joined on (topic, partition) directly.
 FEW_RANGES = 64
-# Longest range list whose offset index is broadcast; longer lists are shuffled.
+# Most rows of a range list's offset index that are broadcast; larger ones are shuffled.
 BROADCAST_RANGES = 100_000
 # Offsets per bucket in the range index, and the width past which a range is
-# joined without the index.
+# cut into pieces.
 RANGE_BUCKET = 1 << 16
 WIDE_RANGE_BUCKETS = 1024
 
@@ -70,10 +71,10 @@ def join_ranges(records: DataFrame, ranges: DataFrame, n_ranges: int | None = No
     and joined on (topic, partition).  A longer list (e.g. years of run
     history) is indexed by offset bucket, so each record meets only the ranges
     overlapping its bucket; the index is broadcast while it has at most
-    ``BROADCAST_RANGES`` ranges and joined by a shuffle on (topic, partition,
+    ``BROADCAST_RANGES`` rows and joined by a shuffle on (topic, partition,
     bucket) beyond that, which also spreads a hot partition over many tasks.
-    Ranges wider than ``WIDE_RANGE_BUCKETS`` buckets stay on the plain path so
-    the index never explodes."""
+    Ranges wider than ``WIDE_RANGE_BUCKETS`` buckets are cut into disjoint pieces
+    first, so that a record meets its own piece and not every wide range."""
     keep = keep or []
     r = ranges.where(F.col("from_offset") < F.col("until_offset")).select(*RANGE_COLUMNS, *keep)
     in_range = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
@@ -83,16 +84,19 @@ def join_ranges(records: DataFrame, ranges: DataFrame, n_ranges: int | None = No
         return records.join(F.broadcast(r), PART).where(in_range)
     b = F.lit(RANGE_BUCKET)
     first, last = F.floor(F.col("from_offset") / b), F.floor((F.col("until_offset") - 1) / b)
-    narrow = r.where(last - first < WIDE_RANGE_BUCKETS)
-    wide = r.where(last - first >= WIDE_RANGE_BUCKETS)
-    index = narrow.withColumn("bucket", F.explode(F.sequence(first, last)))
-    if n_ranges <= BROADCAST_RANGES:
+    is_wide = last - first >= WIDE_RANGE_BUCKETS
+    rows, n_wide = r.agg(F.sum(F.when(~is_wide, last - first + 1)), F.count_if(is_wide)).first()
+    index = r.where(~is_wide).withColumn("bucket", F.explode(F.sequence(first, last)))
+    if (rows or 0) <= BROADCAST_RANGES:
         index = F.broadcast(index)
-        wide = F.broadcast(wide)
     recs = records.withColumn("bucket", F.floor(F.col("offset") / b))
     by_bucket = recs.join(index, PART + ["bucket"]).where(in_range).drop("bucket")
-    by_partition = records.join(wide, PART).where(in_range)
-    return by_bucket.unionByName(by_partition)
+    if not n_wide:
+        return by_bucket
+    own = ["from_offset", "until_offset", *keep]
+    pieces = cut_ranges(r.where(is_wide), PART, ["from_offset", "until_offset"], own, every=True).drop("n_ranges")
+    by_piece = locate(records, pieces, PART).select(*records.columns, F.inline("ranges"))
+    return by_bucket.unionByName(by_piece)
 
 
 def scan_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
