@@ -71,7 +71,7 @@ def cut_ranges(ranges: DataFrame, keys: list[str], order: list[str], keep: list[
             found.insert(i, key, group[key].iloc[0])
         return found
 
-    pieces = rows.groupBy(*keys).applyInPandas(cut, schema)
+    pieces = materialize(rows.groupBy(*keys).applyInPandas(cut, schema))
     if every:
         return pieces.withColumnRenamed("_kept", "ranges")
     return pieces.select(*keys, "from_offset", "until_offset", "n_ranges", F.col("_kept")[0].alias("_first")).select(
@@ -79,11 +79,12 @@ def cut_ranges(ranges: DataFrame, keys: list[str], order: list[str], keep: list[
 
 
 def locate(records: DataFrame, pieces: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Records with the columns of the piece that they lie in; with ``how='left'`` also those in none.
+    """Records with the columns of the piece that they lie in.
+
+    With ``how='left'`` those in none come too, with ``how='left_anti'`` only those.
 
     Pieces are indexed by buckets as wide as an average piece, so the index has at most two rows for each and a record
     meets the few pieces of its bucket only.  The bucket is part of the join's key, which spreads a hot partition."""
-    pieces = materialize(pieces)
     n, width = pieces.agg(F.count(F.lit(1)), F.sum(F.col("until_offset") - F.col("from_offset"))).first()
     size = F.lit(max(1, (width or 0) // max(n, 1)))
     buckets = F.sequence(F.floor(F.col("from_offset") / size), F.floor((F.col("until_offset") - 1) / size))

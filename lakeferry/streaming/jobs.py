@@ -4,8 +4,9 @@ Every job writes through ``foreachBatch`` into folders named by batch id.  A
 batch that already completed (its folder has ``_SUCCESS``) is skipped when
 Spark replays it after a restart, so output is exactly once even though the
 sink is plain files.  Start positions are small tables joined to the stream
-(stream-static joins); duplicates across batches are removed with
-``dropDuplicates`` on the record key, whose state lives in the checkpoint.
+(stream-static joins).  Records that were taken before, in the same batch or an
+earlier one, are left out by their offsets, which are kept as intervals
+(:mod:`lakeferry.streaming.seen`).
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ import math
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions import json_payloads as J
 from lakeferry.functions.paths import run_dir_suffix
 from lakeferry.operators.bounds import simple_bounds
 from lakeferry.operators.consumers import COMMIT_COLUMNS, current_commits
-from lakeferry.operators.records import RECORD_KEY
 from lakeferry.sinks import fs
+from lakeferry.streaming.seen import SeenOffsets
+from lakeferry.streaming.sources import LOG_SCHEMA
 
 PART = ["topic", "partition"]
 # Store attempts per micro-batch before the stream stops.
@@ -38,6 +40,10 @@ class StreamUnfinished(TimeoutError):
     """A stream did not process everything available within the caller's limit."""
 
 
+class StopRequested(Exception):
+    """Ends a stream before a micro-batch that it was not to take."""
+
+
 def run_available(stream_writer, timeout_s: float | None = None):
     """Start a query that processes everything available, and wait until it has.
 
@@ -64,33 +70,53 @@ def from_offsets(stream: DataFrame, starts: DataFrame, topics: list[str] | None
     if topics is not None:
         stream = stream.where(F.col("topic").isin(*topics))
     return (stream.join(F.broadcast(s), PART, "inner" if topics is None else "left")
-            .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
-            .dropDuplicates(RECORD_KEY))
+            .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start"))
+
 
+def run_some(stream_writer, enough, timeout_s: float = 600) -> None:
+    """Start a query and stop it between micro-batches, as soon as ``enough()`` holds after one of them."""
+    q = stream_writer.trigger(processingTime="0 seconds").start()
+    ends = time.monotonic() + timeout_s
+    while q.isActive and not enough() and time.monotonic() < ends:
+        time.sleep(0.02)
+    q.stop()
+    if not enough():
+        raise q.exception() or StreamUnfinished(f"the stream was stopped after {timeout_s} s")
 
-def archive_stream(stream: DataFrame, base: str, checkpoint: str, columns: list[str] | None = None,
-                   timeout_s: float | None = None) -> None:
+
+def archive_stream(stream: DataFrame, base: str, checkpoint: str, timeout_s: float | None = None,
+                   stop_after: int | None = None) -> None:
     """Archive every record once: each micro-batch lands under
     ``base/<yyyy/MM/dd/HH-mm of the batch clock>/batch=<id>/attempt=<unique>``.
 
+    The stream ends when all that is available has been read or, with ``stop_after``,
+    once that many batches are in the archive; the next start reads on from there.
+
     A marker per batch id names the attempt that completed; a replayed batch
     whose marker exists is skipped, and an interrupted attempt is left aside
     rather than appended to."""
-    cols = columns or ["topic", "partition", "offset", "key", "value", "timestamp"]
+    session = stream.sparkSession
+    seen = SeenOffsets(session, f"{base}/_seen")
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         marker = f"{base}/_batches/{batch_id}"
         if batch_done(spark, marker):
             return
+        if stop_after is not None and batch_id >= stop_after:
+            raise StopRequested  # the batch counts as not done, so the next start begins with it
         when_ms = int(time.time() * 1000)
         sub = spark.range(1).select(run_dir_suffix(F.lit(when_ms))).first()[0]
         out = f"{base}/{sub}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        df.select(*cols).write.mode("errorifexists").parquet(out)
+        seen.fresh(df, batch_id).write.mode("errorifexists").parquet(out)
+        seen.add(spark.read.schema(LOG_SCHEMA).parquet(out), batch_id)
         fs.write_small_text(spark, f"{marker}/_SUCCESS", out)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    run_available(w, timeout_s)
+    if stop_after is None:
+        run_available(w, timeout_s)
+    else:
+        run_some(w, lambda: batch_done(session, f"{base}/_batches/{stop_after - 1}"))
 
 
 def committed_batch_paths(spark: SparkSession, base: str) -> list[str]:
@@ -141,8 +167,11 @@ def store_then_commit(stream: DataFrame, group: str, store_dir: str, commit_dir:
     positions (next offset to read) to the commit log.  A batch whose store
     fails four times stops the stream without committing.
 
-    Every attempt has a folder of its own, also after a restart, and the batch's
-    marker names the one that counts (:func:`stored_batches`)."""
+    A position is one past the greatest offset that the stream ever took, so a
+    late file with older offsets never moves the group back.  Every attempt has a
+    folder of its own, also after a restart, and the batch's marker names the one
+    that counts (:func:`stored_batches`)."""
+    seen = SeenOffsets(stream.sparkSession, f"{store_dir}/_seen")
 
     def default_store(df: DataFrame, path: str) -> None:
         df.write.mode("append").parquet(path)
@@ -153,11 +182,12 @@ def store_then_commit(stream: DataFrame, group: str, store_dir: str, commit_dir:
         spark = df.sparkSession
         path = f"{store_dir}/batch={batch_id}"
         if not batch_done(spark, path):
-            last = None
+            fresh, last = seen.fresh(df, batch_id), None
             for _ in range(STORE_ATTEMPTS):
                 try:
                     attempt = f"{path}/attempt={uuid.uuid4().hex}"
-                    do_store(df.select(*RECORD_KEY, "key", "value", "timestamp"), attempt)
+                    do_store(fresh, attempt)
+                    seen.add(fresh, batch_id)
                     fs.write_small_text(spark, f"{path}/_SUCCESS", attempt)
                     last = None
                     break
@@ -165,7 +195,8 @@ def store_then_commit(stream: DataFrame, group: str, store_dir: str, commit_dir:
                     last = exc
             if last is not None:
                 raise RuntimeError(f"batch {batch_id} not stored after {STORE_ATTEMPTS} attempts") from last
-        nxt = df.groupBy(*PART).agg((F.max("offset") + 1).alias("offset"))
+        nxt = seen.after(batch_id).join(df.select(*PART).distinct(), PART, "left_semi").groupBy(*PART).agg(
+            F.max("until_offset").alias("offset"))
         commit = nxt.select(F.lit(group).alias("group_id"), *PART, "offset", F.lit(f"batch={batch_id}").alias("metadata"),
                             F.current_timestamp().alias("commit_ts"))
         commit.select(*COMMIT_COLUMNS).coalesce(1).write.mode("append").parquet(f"{commit_dir}/batch={batch_id}")
@@ -183,22 +214,25 @@ def stored_batches(spark: SparkSession, folder: str) -> list[str]:
 def json_to_parquet(stream: DataFrame, out: str, report: str, checkpoint: str, timeout_s: float | None = None) -> None:
     """Convert JSON payloads to typed rows per micro-batch; count drops per batch.
 
-    A batch is complete once its rows and its counts are written; the marker then
-    names the attempt, so a stop in between repeats both."""
+    One job writes the rows and counts both the payloads and the rows.  A batch is
+    complete once its counts are stored too; the marker then names the attempt, so a
+    stop in between repeats both."""
+    seen = SeenOffsets(stream.sparkSession, f"{out}/_seen")
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         path = f"{out}/batch={batch_id}"
         if batch_done(spark, path):
             return
-        rows = J.decode_ad_events(df, ["partition", "offset"], ["event", "event_time", "device_id", "campaign_id",
-                                                                 "price_micros", "country"])
+        fresh, read, written = seen.fresh(df, batch_id), Observation(), Observation()
+        rows = J.decode_ad_events(fresh.observe(read, F.count(F.lit(1)).alias("n")), ["partition", "offset"],
+                                  ["event", "event_time", "device_id", "campaign_id", "price_micros", "country"])
         attempt = f"{path}/attempt={uuid.uuid4().hex}"
-        rows.write.parquet(attempt)
-        n = df.count()
-        n_ok = spark.read.schema(rows.schema).parquet(attempt).count()
+        rows.observe(written, F.count(F.lit(1)).alias("n")).write.parquet(attempt)
+        n, n_ok = read.get["n"], written.get["n"]
         spark.createDataFrame([(batch_id, n, n - n_ok)], "batch_id bigint, n_records bigint, n_dropped bigint") \
             .write.mode("overwrite").parquet(f"{report}/batch={batch_id}")
+        seen.add(fresh, batch_id)
         fs.write_small_text(spark, f"{path}/_SUCCESS", attempt)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -211,30 +245,3 @@ def rate_cap(rate: int, batch_seconds: float) -> int | None:
     if cap is not None and cap < 1:
         raise ValueError("a rate cap below one record per batch stalls the stream")
     return cap
-
-
-def rate_limited_plan(offsets: DataFrame, starts: DataFrame, rate: int, batch_seconds: int) -> DataFrame:
-    """Micro-batches that a per-partition capped stream would have, without running it.
-
-    cap = trunc(rate * batch_seconds) records' worth of offsets per partition
-    per batch; a rate of 0 or less means one batch to the end; a positive cap
-    below 1 is rejected.  A record's batch is ``(offset - start) div cap``, so
-    counting per batch is an equi-aggregation, not a range join."""
-    cap = rate_cap(rate, batch_seconds)
-    b = offsets.groupBy(*PART).agg((F.max("offset") + 1).alias("end"))
-    s = starts.select(*PART, F.col("offset").alias("start")).join(b, PART)
-    if cap is None:
-        batches = s.select(*PART, F.lit(0).alias("batch"), F.col("start").alias("from_offset"),
-                           F.col("end").alias("until_offset"))
-        rec = offsets.join(F.broadcast(s), PART).where(F.col("offset") >= F.col("start")).withColumn("batch", F.lit(0))
-    else:
-        nb = F.greatest(F.ceil((F.col("end") - F.col("start")) / F.lit(cap)), F.lit(1)).cast("int")
-        batches = (s.withColumn("batch", F.explode(F.sequence(F.lit(0), nb - 1)))
-                   .select(*PART, "batch", (F.col("start") + F.col("batch") * cap).alias("from_offset"),
-                           F.least(F.col("start") + (F.col("batch") + 1) * cap, F.col("end")).alias("until_offset")))
-        rec = (offsets.join(F.broadcast(s), PART).where(F.col("offset") >= F.col("start"))
-               .withColumn("batch", F.floor((F.col("offset") - F.col("start")) / F.lit(cap)).cast("int")))
-    n = rec.groupBy(*PART, "batch").agg(F.count(F.lit(1)).alias("n_records"))
-    return (batches.join(n, PART + ["batch"], "left")
-            .select(*PART, F.col("batch").cast("int"), "from_offset", "until_offset",
-                    F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records")))

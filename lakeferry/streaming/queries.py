@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lakeferry.functions.paths import to_epoch_ms
 from lakeferry.functions.text import utf8_text
 from lakeferry.operators.bounds import simple_bounds
-from lakeferry.operators.records import RECORD_KEY
 from lakeferry.plans.ingest import DEFAULT_RUN, capped_runs
 from lakeferry.plans.lake import Lake
 from lakeferry.plans.sqlparts import RECORDS_CTE, committed_cte
@@ -167,7 +166,7 @@ def stream_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the ad topic as a restartable stream and count what landed."""
     log, lake = _setup(spark, folder, "stream-archive")
     base, ck = lake.dir("stream/archive"), lake.control("checkpoints/archive")
-    stream = log_stream(spark, folder).where(F.col("topic") == AD_TOPIC).dropDuplicates(RECORD_KEY)
+    stream = log_stream(spark, folder).where(F.col("topic") == AD_TOPIC)
     _twice(lambda: SJ.archive_stream(stream, base, ck))
     got = SJ.read_archive(spark, base, LOG_SCHEMA)
     return got.groupBy("topic", "partition").agg(
@@ -186,7 +185,7 @@ def stream_json_to_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
     """Continuously convert the ad topic's JSON payloads into typed Parquet rows."""
     log, lake = _setup(spark, folder, "stream-json")
     out, report, ck = lake.dir("stream/json"), lake.control("stream_json_report"), lake.control("checkpoints/json")
-    stream = log_stream(spark, folder).where(F.col("topic") == AD_TOPIC).dropDuplicates(RECORD_KEY)
+    stream = log_stream(spark, folder).where(F.col("topic") == AD_TOPIC)
     _twice(lambda: SJ.json_to_parquet(stream, out, report, ck))
     schema = ("partition int, offset bigint, event string, event_time bigint, device_id string, "
               "campaign_id bigint, price_micros bigint, country string")

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from helpers import data_dir
 from lakeferry.functions.paths import to_epoch_ms
 from lakeferry.functions.text import utf8_text
-from lakeferry.operators.bounds import simple_bounds
 from lakeferry.operators.records import distinct_records, of_topic
 from lakeferry.plans.ingest import capped_runs, run_feed
 from lakeferry.plans.lake import Lake
 from lakeferry.sinks.archive import read_sequence_file
 from lakeferry.sources import tables as T
-from lakeferry.streaming.jobs import rate_limited_plan
 
 
 def _tables(spark, folder):
@@ -70,9 +68,14 @@ def test_capped_runs_read_and_write_what_was_planned(spark):
     log, _, feeds = _tables(spark, "sf0.001")
     lake = Lake.scratch(spark, "test-capped-runs")
     got = capped_runs(spark, log, feeds, "beacon_archive", to_epoch_ms("2026-03-09T00:00:00Z"), lake, cap=10).collect()
-    offsets = distinct_records(of_topic(log, "device_beacons"))
-    starts = simple_bounds(log, "device_beacons").withColumnRenamed("earliest", "offset")
-    assert sorted(got) == sorted(rate_limited_plan(offsets, starts, 10, 1).collect())
+    want, offsets = [], {}
+    for r in distinct_records(of_topic(log, "device_beacons")).collect():
+        offsets.setdefault(r.partition, []).append(r.offset)
+    for p, mine in offsets.items():
+        for batch, start in enumerate(range(min(mine), max(mine) + 1, 10)):
+            until = min(start + 10, max(mine) + 1)
+            want.append(("device_beacons", p, batch, start, until, sum(start <= o < until for o in mine)))
+    assert sorted(map(tuple, got)) == sorted(want)
     assert max(r.batch for r in got) > 0 and lake.ledger().count() == len(got)
 
 

@@ -14,6 +14,7 @@ from helpers import data_dir
 from lakeferry.operators import scans as S
 from lakeferry.operators.records import RECORD_KEY
 from lakeferry.streaming import jobs as SJ
+from lakeferry.streaming.seen import SeenOffsets
 from lakeferry.streaming.sources import LOG_SCHEMA, log_stream
 
 
@@ -32,13 +33,13 @@ def test_archive_stream_across_restart_keeps_each_record_once(spark):
     landing, base, ck = f"{root}/landing", f"{root}/archive", f"{root}/ck"
     for p in range(2):
         _land(spark, log, landing, p, 5)
-    stream = log_stream(spark, landing, file_glob="*.parquet", max_files_per_trigger=1).dropDuplicates(RECORD_KEY)
+    stream = log_stream(spark, landing, file_glob="*.parquet", max_files_per_trigger=1)
     SJ.archive_stream(stream, base, ck)
     first = SJ.read_archive(spark, base, LOG_SCHEMA).count()
     for p in range(2, 5):
         _land(spark, log, landing, p, 5)
     copies.coalesce(1).write.mode("append").parquet(landing)
-    stream = log_stream(spark, landing, file_glob="*.parquet", max_files_per_trigger=1).dropDuplicates(RECORD_KEY)
+    stream = log_stream(spark, landing, file_glob="*.parquet", max_files_per_trigger=1)
     SJ.archive_stream(stream, base, ck)
     got = SJ.read_archive(spark, base, LOG_SCHEMA)
     want = log.select(*RECORD_KEY).distinct()
@@ -118,3 +119,46 @@ def test_store_then_commit_retries_then_commits(spark):
     assert calls["n"] == SJ.STORE_ATTEMPTS
     from lakeferry.sinks import fs
     assert not fs.exists(spark, f"{root}/commits2")
+
+
+def _records(offsets, partition=0):
+    return [("t", partition, o, None, bytearray(b"%d" % o), T0) for o in offsets]
+
+
+def test_seen_offsets_grow_with_gaps_only(spark):
+    root = tempfile.mkdtemp(prefix="lakeferry-seen-")
+    seen = SeenOffsets(spark, f"{root}/seen")
+    batches = [range(0, 200_000), [*range(199_990, 200_010), *range(300_000, 300_005)], range(200_010, 300_000), range(5, 50)]
+    new = []
+    for i, offsets in enumerate(batches):
+        batch = spark.createDataFrame(_records(offsets) + _records([7, 7], 1), LOG_SCHEMA)
+        fresh = seen.fresh(batch, i)
+        new.append(fresh.count())
+        seen.add(fresh, i)
+    assert new == [200_001, 15, 99_990, 0]
+    assert [seen.after(i).count() for i in range(4)] == [2, 3, 2, 2]
+    assert sorted(map(tuple, seen.after(3).collect())) == [("t", 0, 0, 300_005), ("t", 1, 7, 8)]
+    assert seen.fresh(batch, 0).count() == 46  # a repeated batch starts from the state before it
+
+
+def test_late_files_never_move_a_group_back(spark):
+    root = tempfile.mkdtemp(prefix="lakeferry-late-")
+    for offsets in (range(100, 150), range(60, 100), [70, 149]):
+        spark.createDataFrame(_records(offsets), LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        SJ.store_then_commit(log_stream(spark, f"{root}/landing", file_glob="*.parquet"), "g", f"{root}/store", f"{root}/commits", f"{root}/ck")
+    commits = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/commits").orderBy("commit_ts").collect()
+    assert [r.offset for r in commits] == [150, 150, 150]
+    assert spark.read.parquet(*SJ.stored_batches(spark, f"{root}/store")).count() == 90
+
+
+def test_a_stream_stops_between_batches_and_goes_on(spark):
+    root = tempfile.mkdtemp(prefix="lakeferry-stop-")
+    for i in range(4):
+        spark.createDataFrame(_records(range(i * 10, i * 10 + 12)), LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+
+    def run(**stop):
+        SJ.archive_stream(log_stream(spark, f"{root}/landing", file_glob="*.parquet", max_files_per_trigger=1), f"{root}/base", f"{root}/ck", **stop)
+        return SJ.read_archive(spark, f"{root}/base", LOG_SCHEMA).count()
+
+    assert [run(stop_after=2), run(), run()] == [22, 42, 42]
+    assert len(SJ.committed_batch_paths(spark, f"{root}/base")) == 4
