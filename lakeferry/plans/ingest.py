@@ -62,11 +62,14 @@ def _ms_ts(ms: int) -> datetime:
 
 def plan_ranges(log: DataFrame, lines: DataFrame, feeds: DataFrame, feed: Feed,
                 skip_rule: bool = True, on_missing: str = "earliest",
-                committed: DataFrame | None = None) -> DataFrame:
-    """The ranges the next run of ``feed`` copies (one row per partition)."""
+                committed: DataFrame | None = None, bounds: DataFrame | None = None) -> DataFrame:
+    """The ranges the next run of ``feed`` copies (one row per partition).
+
+    ``bounds`` (topic, partition, earliest, end) spares a look at the whole log,
+    for example those of a :class:`lakeferry.plans.landings.FileIndex`."""
     if committed is None:
         committed = committed_offsets(lines, feeds, feed.feed)
-    bounds = simple_bounds(log, feed.topic)
+    bounds = simple_bounds(log, feed.topic) if bounds is None else bounds.where(F.col("topic") == feed.topic)
     return ingest_ranges(committed, bounds, feed.part_num, feed.skip if skip_rule else None, on_missing)
 
 
@@ -137,9 +140,11 @@ def _stored_result(lake: Lake, log: DataFrame, feed: Feed, run_ms: int) -> RunRe
 def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds: DataFrame,
              feed_name: str, run_ms: int, lake: Lake, skip_rule: bool = True,
              on_missing: str = "earliest", ends: DataFrame | None = None,
-             fail_after_data: bool = False, cap: int | None = None) -> RunResult:
+             fail_after_data: bool = False, cap: int | None = None, bounds: DataFrame | None = None) -> RunResult:
     """One incremental run of a feed; see the module docstring.
 
+    ``bounds`` are each partition's earliest offset and end, if known already.
+
     ``ends`` optionally replaces the live partition ends (topic, partition,
     from_offset, until_offset already chosen), as the snapshot-driven job does.
     ``cap`` limits each partition to ``cap`` offsets per run (the exact form of
@@ -166,7 +171,7 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
                   .select("topic", "partition", "from_offset", "until_offset").orderBy("partition").collect())
     else:
         planned = ends if ends is not None else plan_ranges(log, all_lines, feeds, feed, skip_rule, on_missing,
-                                                            committed=committed_df)
+                                                            committed=committed_df, bounds=bounds)
         if cap is not None:
             planned = planned.withColumn("until_offset", F.least(F.col("until_offset"), F.col("from_offset") + cap))
         ranges = planned.select("topic", "partition", "from_offset", "until_offset").orderBy("partition").collect()

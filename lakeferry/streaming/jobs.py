@@ -22,6 +22,7 @@ from lakeferry.functions import json_payloads as J
 from lakeferry.functions.paths import run_dir_suffix
 from lakeferry.operators.bounds import simple_bounds
 from lakeferry.operators.consumers import COMMIT_COLUMNS, current_commits
+from lakeferry.session import materialize
 from lakeferry.sinks import fs
 from lakeferry.streaming.seen import SeenOffsets
 from lakeferry.streaming.sources import LOG_SCHEMA
@@ -137,6 +138,30 @@ def read_archive(spark: SparkSession, base: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
+class ArchiveIncomplete(RuntimeError):
+    """An archive lacks records of its log or holds some of them twice."""
+
+
+def check_archive(landed: DataFrame, archive: DataFrame) -> DataFrame:
+    """Compare an archive with everything that landed; fails unless each record is archived once.
+
+    Returns per partition the rows landed, with repeats, and archived, and the least
+    and greatest offset archived.  Only record keys are shuffled."""
+    key = [*PART, "offset"]
+    per_key = landed.groupBy(*key).agg(F.count(F.lit(1)).alias("landed")).join(
+        archive.groupBy(*key).agg(F.count(F.lit(1)).alias("archived")), key, "full")
+    out = per_key.groupBy(*PART).agg(
+        F.sum(F.coalesce("landed", F.lit(0))).alias("n_landed"), F.sum(F.coalesce("archived", F.lit(0))).alias("n_archived"),
+        F.min(F.when(F.col("archived") > 0, F.col("offset"))).alias("min_offset"),
+        F.max(F.when(F.col("archived") > 0, F.col("offset"))).alias("max_offset"),
+        F.count_if(F.col("landed").isNull() | F.col("archived").isNull() | (F.col("archived") != 1)).alias("wrong"))
+    out = materialize(out)
+    bad = out.where("wrong > 0").orderBy(*PART).limit(5).collect()
+    if bad:
+        raise ArchiveIncomplete("records missing, unknown or archived twice: " + ", ".join(f"{r.topic}/{r.partition}: {r.wrong}" for r in bad))
+    return out.drop("wrong")
+
+
 def fixed_start(spark: SparkSession, log_now: DataFrame, topic: str, starts_at: str, state_dir: str) -> DataFrame:
     """Start positions chosen once, at the first start, and kept beside the checkpoint.
 

@@ -10,7 +10,7 @@ import duckdb
 
 from lakeferry.session import build_session
 
-TABLES = ["log_records", "checkpoint_lines", "consumer_commits", "offset_snapshots", "feeds", "topic_partitions"]
+TABLES = ["log_records", "log_landings", "checkpoint_lines", "consumer_commits", "offset_snapshots", "feeds", "topic_partitions"]
 
 
 def data_dir(name: str) -> str:
