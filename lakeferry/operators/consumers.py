@@ -125,10 +125,9 @@ def consumer_time_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     with_data = offs.select(*PART).distinct()
     cur = cur.join(with_data, PART, "left_semi")
     last = last_record_before(offs, cur.withColumn("probe", F.col("committed_offset")))
-    # One row per (group, partition) probe: bounded by the commit log's keys.
     ts = distinct_records(log, "timestamp")
     want = last.select(*PART, F.col("last_offset").alias("offset")).where(F.col("offset").isNotNull()).distinct()
-    last_ts = ts.join(F.broadcast(want), RECORD_KEY).select(
+    last_ts = ts.join(want, RECORD_KEY).select(
         *PART, F.col("offset").alias("last_offset"), F.col("timestamp").alias("last_ts"))
     newest = log.groupBy(*PART).agg(F.max("timestamp").alias("newest_ts"))
     out = last.join(last_ts, PART + ["last_offset"], "left").join(newest, PART, "left")
@@ -213,3 +212,37 @@ def groups_behind_retention(commits: DataFrame, log: DataFrame) -> DataFrame:
     j = cur.join(b, PART).where(F.col("committed_offset") < F.col("earliest"))
     return j.select(*GROUP_PART, "committed_offset", "earliest",
                     (F.col("earliest") - F.col("committed_offset")).alias("expired_positions"), "commit_ts")
+
+
+# Offsets per block when records below an offset are counted.
+RANK_BLOCK = 1 << 16
+
+
+def records_below(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """How many records each partition has below any offset: ``positions`` (topic, partition, offset) with
+    ``n_below`` and ``n_records``, the partition's total.
+
+    Records are counted by block of offsets.  A running sum over the blocks counts those in earlier blocks, and a
+    window inside the block the rest, so neither a hot partition nor many positions meet in one task."""
+    wanted = positions.select(*PART, "offset").distinct()
+    rows = distinct_records(log).withColumn("_n", F.lit(1)).unionByName(wanted.withColumn("_n", F.lit(0)))
+    rows = rows.withColumn("_block", F.floor(F.col("offset") / F.lit(RANK_BLOCK)))
+    blocks = rows.groupBy(*PART, "_block").agg(F.sum("_n").alias("_size"))
+    of_part = Window.partitionBy(*PART)
+    blocks = blocks.select(*PART, "_block", F.sum("_size").over(of_part).alias("n_records"),
+                           (F.sum("_size").over(of_part.orderBy("_block")) - F.col("_size")).alias("_before"))
+    # A position comes before the record that has its offset.
+    inside = F.sum("_n").over(Window.partitionBy(*PART, "_block").orderBy("offset", "_n").rowsBetween(Window.unboundedPreceding, 0))
+    found = rows.withColumn("_inside", inside).where("_n = 0").join(blocks, [*PART, "_block"])
+    return found.select(*PART, "offset", (F.col("_before") + F.col("_inside")).alias("n_below"), "n_records")
+
+
+def mirrored_positions(commits: DataFrame, log: DataFrame) -> DataFrame:
+    """Each group's position in a mirror whose partitions number the same records 0, 1, 2, ...
+
+    A position in a gap moves to the next record, one before the log to 0 and one past
+    its end to the mirror's end."""
+    current = current_commits(commits)
+    ranks = records_below(log, current.withColumnRenamed("committed_offset", "offset"))
+    return current.join(ranks.withColumnRenamed("offset", "committed_offset"), [*PART, "committed_offset"]).select(
+        *GROUP_PART, "committed_offset", F.col("n_below").alias("mirror_offset"), (F.col("n_records") - F.col("n_below")).alias("n_remaining"))

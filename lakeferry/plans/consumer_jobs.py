@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators import consumers as K
 from lakeferry.operators.bounds import simple_bounds
+from lakeferry.operators.publish import position_within
+from lakeferry.operators.records import distinct_records
 from lakeferry.plans.lake import Lake
+from lakeferry.plans.sqlparts import RECORDS_CTE
 from lakeferry.session import prepare
 from lakeferry.sources import tables as T
 
@@ -160,3 +163,28 @@ SELECT c.group_id, c.topic, c."partition", c.committed_offset, e.least_offset AS
        e.least_offset - c.committed_offset AS expired_positions, c.commit_ts
 FROM cur c JOIN ends e USING (topic, "partition") WHERE c.committed_offset < e.least_offset
 """
+
+
+def migrate_groups(commits: DataFrame, log: DataFrame, folder: str) -> DataFrame:
+    """Mirror the whole log with offsets from 0, then commit every group's position in the mirror.
+
+    The mirror lies in ``<folder>/log``, laid out like the source, and the positions in ``<folder>/commits``: they are
+    written once the mirror is complete, so a migration that stopped has none.  The source stays as it is."""
+    spark = log.sparkSession
+    records = position_within(distinct_records(log, "key", "value", "timestamp"), ["topic", "partition"], "offset", "mirror_offset")
+    records.select("topic", "partition", F.col("mirror_offset").alias("offset"), "key", "value", "timestamp").write.parquet(f"{folder}/log")
+    K.mirrored_positions(commits, log).coalesce(1).write.parquet(f"{folder}/commits")
+    return spark.read.parquet(f"{folder}/commits")
+
+
+def migrate_groups_to_mirror_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Mirror all topics and carry every consumer group over to the same record of the mirror."""
+    return migrate_groups(*_load(spark, folder), (lake or Lake.scratch(spark, "mirror")).dir("mirror"))
+
+
+MIGRATE_GROUPS_TO_MIRROR_SQL = f"""
+WITH {RECORDS_CTE}, {_CURRENT_CTE}
+SELECT c.group_id, c.topic, c."partition", c.committed_offset, count(x."offset") FILTER (WHERE x."offset" < c.committed_offset) AS mirror_offset,
+       count(x."offset") FILTER (WHERE x."offset" >= c.committed_offset) AS n_remaining
+FROM cur c LEFT JOIN recs x USING (topic, "partition") GROUP BY ALL
+"""

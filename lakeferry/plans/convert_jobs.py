@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions import json_payloads as J
 from lakeferry.functions.beacons import beacon_columns
+from lakeferry.functions.messages import MessageField, decode_messages, message_schema
 from lakeferry.functions.paths import to_epoch_ms
 from lakeferry.functions.protobuf import APP_EVENT_COLUMNS, decode_app_events
 from lakeferry.functions.text import trim_unicode_ws
@@ -264,6 +265,32 @@ def ingest_protobuf_feed_job(spark: SparkSession, folder: str, run=DEFAULT_RUN,
     return df
 
 
+# Fields of an app event that usage reports need.
+USAGE_FIELDS = [
+    MessageField(1, "user_id", "string"), MessageField(3, "event_type", "string"), MessageField(5, "duration_ms", "int64"),
+    MessageField(6, "tags", "string", repeated=True), MessageField(8, "amount_cents", "int64"),
+]
+
+
+def convert_by_message_description_job(spark: SparkSession, folder: str, topic: str = APP_TOPIC, run=DEFAULT_RUN,
+                                       fields: list[MessageField] | None = None, lake: Lake | None = None) -> DataFrame:
+    """Convert a protobuf topic to hourly Parquet with the fields that the caller describes.
+
+    An invalid description fails before any output; records that don't convert are counted while the others are written."""
+    fields = fields or USAGE_FIELDS
+    message_schema(fields, ["partition", "offset", "date", "hour"])
+    run_ms = to_epoch_ms(run)
+    lake = lake or Lake.scratch(spark, "described")
+    read = Observation()
+    records = distinct_records(of_topic(_log(spark, folder), topic), "value").observe(read, F.count(F.lit(1)).alias("n"))
+    out = lake.dir(f"parquet/{topic}")
+    rows = decode_messages(records, fields, ["partition", "offset"]).select("*", *run_partition_columns(run_ms))
+    n = write_hourly(rows, out)
+    spark.createDataFrame([(run_ms, n, read.get["n"] - n)], "run_ms bigint, n_converted bigint, n_dropped bigint") \
+        .write.mode("append").parquet(lake.control("conversion_report"))
+    return spark.read.schema(rows.schema).parquet(out).drop("date", "hour")
+
+
 # ---- beacon text ------------------------------------------------------------
 
 def parse_beacon_lines(log: DataFrame) -> DataFrame:
