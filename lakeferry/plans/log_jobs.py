@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeferry.operators import keys as KY
 from lakeferry.operators import snapshots as SN
@@ -12,6 +15,7 @@ from lakeferry.plans.lake import Lake
 from lakeferry.plans.offset_jobs import LOOKUP_TIME, LOOKUP_TOPIC
 from lakeferry.plans.sqlparts import RECORDS_CTE
 from lakeferry.session import prepare
+from lakeferry.sinks import fs
 from lakeferry.sources import tables as T
 
 # Parameters of the profiles below.
@@ -197,18 +201,30 @@ SELECT * FROM recs
 """
 
 
-def snapshot_offsets_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
-    """Snapshot the ad topic's offsets before the lookup time into a history table."""
+def snapshot_offsets_job(spark: SparkSession, folder: str, topic: str = LOOKUP_TOPIC, t: str = LOOKUP_TIME,
+                         partitions: list[int] | None = None, n: int = SNAPSHOT_DEPTH, lake: Lake | None = None) -> DataFrame:
+    """Snapshot the offsets that a topic's partitions had before a time, or at 'earliest' or 'latest'.
+
+    Rows are added to the snapshot history, and the lake's current snapshot becomes this one; partitions
+    that were skipped are noted beside them.  Nothing is written when no partition is left."""
     log = _log(spark, folder)
-    snap, skipped = SN.snapshot_offsets(log, T.read_topic_partitions(spark, folder), LOOKUP_TOPIC,
-                                        LOOKUP_TIME, n=SNAPSHOT_DEPTH)
     lake = lake or Lake.scratch(spark, "snapshots")
-    from pyspark.sql import functions as F
-    rows = snap.withColumn("snapshot_ts", F.lit(LOOKUP_TIME).cast("timestamp"))
-    if rows.limit(1).count():
-        rows.coalesce(1).write.mode("append").parquet(lake.control("snapshot_history"))
-        skipped.coalesce(1).write.mode("append").parquet(lake.control("snapshot_skipped"))
-    return snap
+    snap, skipped = SN.snapshot_offsets(log, T.read_topic_partitions(spark, folder), topic, t, partitions, n)
+    if snap.isEmpty():
+        return snap
+    taken = F.current_timestamp() if t in ("earliest", "latest") else F.lit(t).cast("timestamp")
+    name = uuid.uuid4().hex
+    history = lake.control(f"snapshot_history/{name}")
+    snap.withColumn("snapshot_ts", taken).coalesce(1).write.parquet(history)
+    skipped.coalesce(1).write.parquet(lake.control(f"snapshot_skipped/{name}"))
+    fs.write_small_text(spark, lake.control(f"current_snapshots/{topic}"), history)
+    return spark.read.parquet(history).drop("snapshot_ts")
+
+
+def read_current_snapshot(spark: SparkSession, lake: Lake, topic: str) -> DataFrame | None:
+    """The newest snapshot of a topic (topic, partition, offsets, snapshot_ts), None before the first."""
+    path = fs.read_small_text(spark, lake.control(f"current_snapshots/{topic}"))
+    return spark.read.parquet(path) if path else None
 
 
 SNAPSHOT_OFFSETS_SQL = f"""

@@ -7,6 +7,8 @@ data is always written by Spark tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -63,6 +65,33 @@ def create_small_text(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def claim_small_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Put a small file in place whole, or not at all if there is one already.
+
+    It is written beside its place first and then renamed, so no reader ever sees
+    a part of it.  Renaming never replaces a file on HDFS; file systems without
+    that promise need one writer at a time."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    whole = f"{path}.{uuid.uuid4().hex}"
+    write_small_text(spark, whole, text)
+    fs, target = _fs_path(spark, path)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    try:
+        context.rename(jvm.org.apache.hadoop.fs.Path(whole), target, gateway.new_array(rename, 0))
+        return True
+    except Py4JJavaError:
+        if fs.exists(target):
+            return False
+        raise
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a path, sorted (empty when the path is absent)."""
+    fs, p = _fs_path(spark, path)
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a path, sorted (empty when the path is absent)."""
     fs, p = _fs_path(spark, path)
