@@ -119,10 +119,11 @@ class ItemAutomaton:
         return longest, spans, items - {None}
 
 
-def _matcher(items: list[tuple[str | None, bytes]], window: int):
+def _matcher(items: list[tuple[str | None, bytes]], window: int, cut: bool = False):
+    """Finds an item group's leaks in texts; with `cut` the match also has the text without them, `clean`, if there are any."""
     made: list[ItemAutomaton] = []
 
-    @F.pandas_udf(MATCH)
+    @F.pandas_udf(MATCH[:-1] + ", clean:string>" if cut else MATCH)
     def match(texts: pd.Series) -> pd.DataFrame:
         if not made:
             made.append(ItemAutomaton(window))
@@ -131,8 +132,9 @@ def _matcher(items: list[tuple[str | None, bytes]], window: int):
         for text in texts:
             words = words_of(text)
             longest, spans, names = made[0].match(words)
-            rows.append((len(words), longest, [{"first": a, "until": b} for a, b in spans], sorted(names)))
-        return pd.DataFrame(rows, columns=["n_words", "longest", "spans", "items"])
+            rows.append((len(words), longest, [{"first": a, "until": b} for a, b in spans], sorted(names),
+                         _without(text, [tuple(s) for s in spans]) if cut and spans else None))
+        return pd.DataFrame(rows, columns=["n_words", "longest", "spans", "items", "clean"]).iloc[:, :5 if cut else 4]
 
     return match.asNondeterministic()  # or filters on the result would run it twice
 
@@ -142,13 +144,14 @@ def _collected(items: DataFrame) -> list[tuple[str | None, bytes]]:
 
 
 def leaked_spans(rows: DataFrame, text: Column, items: DataFrame, id_col: str = "item_id", text_col: str = "text",
-                 window: int = 10) -> DataFrame:
+                 window: int = 10, cut: bool = False) -> DataFrame:
     """The rows with the leaks of benchmark items in a text of theirs, `match`: a struct of `n_words`, `longest` (the
     longest leaked run of words that one item has), `spans` (of leaked words, by word number) and `items` (their ids).
 
     A word is leaked if it lies in `window` consecutive words that an item has as well, or in an item of
     fewer words that occurs whole. Items without words match nothing; those without an id are found but
-    not named. A null text has no words.
+    not named. A null text has no words. With `cut`, `match` also has `clean`: the text without its leaks, null if it
+    has none.
 
     Items that are too many for one automaton are taken in groups, one after the other: each is matched with all
     texts by a job of its own, so neither the driver nor a task ever holds more than one group."""
@@ -156,7 +159,7 @@ def leaked_spans(rows: DataFrame, text: Column, items: DataFrame, id_col: str =
                          F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit(b"")).alias("text")).distinct()
     n = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // AUTOMATON_BYTES) or 1
     if n == 1:
-        return rows.withColumn("match", _matcher(_collected(items), window)(text.cast("binary")))
+        return rows.withColumn("match", _matcher(_collected(items), window, cut)(text.cast("binary")))
     spark = rows.sparkSession
     folder = f"{shared_dir(spark)}/leaks/{uuid.uuid4().hex}"
     items.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(n))).repartition("part") \
@@ -172,7 +175,9 @@ def leaked_spans(rows: DataFrame, text: Column, items: DataFrame, id_col: str =
         F.flatten(F.collect_set("spans")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
     merged = merged.select("_blob", F.struct("n_words", "longest", "spans", "items").alias("match"))
-    return rows.withColumn("_blob", content(text)).join(merged, "_blob").drop("_blob")
+    found = rows.withColumn("_blob", content(text)).join(merged, "_blob").drop("_blob")
+    leaked = F.when(F.size("match.spans") > 0, text.cast("binary"))  # others aren't sent to Python again
+    return found.withColumn("match", F.col("match").withField("clean", F.pandas_udf(_cut, "string")(leaked, F.col("match.spans")))) if cut else found
 
 
 def leaked_words(match: Column) -> Column:
@@ -181,32 +186,32 @@ def leaked_words(match: Column) -> Column:
     return F.size(F.array_distinct(places)).cast("long")
 
 
-def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """Texts without the words in the spans, and without what stands between those words.
+def _without(text: bytes, spans: list[tuple[int, int]]) -> str:
+    """A text without the words in the spans, and without what stands between those words.
 
     Spans that touch are one, whichever items they came from."""
-    def cut(text: bytes, found: list) -> str:
-        words = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(WORD_BYTES))]
-        keep, at, last = [], 0, -1
-        for first, until in sorted((s["first"], s["until"]) for s in found):
-            if first > last:
-                keep.append(text[at:words[first][0]])
-            last = max(last, until)
-            at = words[last - 1][1]
-        return b"".join([*keep, text[at:]]).decode()
+    words = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(WORD_BYTES))]
+    keep, at, last = [], 0, -1
+    for first, until in sorted(spans):
+        if first > last:
+            keep.append(text[at:words[first][0]])
+        last = max(last, until)
+        at = words[last - 1][1]
+    return b"".join([*keep, text[at:]]).decode()
 
-    return pd.Series([None if t is None else cut(t, s) for t, s in zip(texts, spans)], dtype=object)
+
+def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    return pd.Series([None if t is None else _without(t, [(x["first"], x["until"]) for x in s]) for t, s in zip(texts, spans)], dtype=object)
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text", window: int = 10,
                   max_coverage: float = 0.5) -> DataFrame:
     """Documents without benchmark text: leaked spans are cut out, and a document of which more than
     `max_coverage` of the words is leaked goes altogether. Others come back unchanged, with all columns."""
-    rows = leaked_spans(packed(docs), field(text_col), items, window=window)
+    rows = leaked_spans(packed(docs), field(text_col), items, window=window, cut=True)
     rows = rows.withColumn("n_hit", leaked_words(F.col("match")))
     rows = rows.where(F.col("n_hit") <= max_coverage * F.col("match.n_words"))
-    leaked = F.when(F.col("n_hit") > 0, field(text_col).cast("binary"))  # others aren't sent to Python again
-    return unpacked(rows, {text_col: F.coalesce(F.pandas_udf(_without, "string")(leaked, F.col("match.spans")), field(text_col))}).select(
+    return unpacked(rows, {text_col: F.coalesce("match.clean", field(text_col))}).select(
         *[F.col(f"`{c}`") for c in docs.columns])
 
 
