@@ -13,10 +13,12 @@ from lakeferry.operators import audit as A
 from lakeferry.operators import bounds as B
 from lakeferry.operators import scans as S
 from lakeferry.operators.resume import ingest_ranges
+from lakeferry.plans.ingest import capped_runs
+from lakeferry.plans.lake import Lake
 from lakeferry.sinks.archive import BadPayload, RunDirectoryTaken, claim_run_dir, write_sequence_file
 from lakeferry.sources import checkpoints as C
 from lakeferry.sources import kafka
-from lakeferry.streaming.jobs import rate_limited_plan
+from lakeferry.streaming.jobs import rate_cap
 
 T0 = datetime(2026, 3, 2)
 LOG = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
@@ -93,12 +95,14 @@ def test_last_and_next_n(spark):
 
 
 def test_rate_cap_batches(spark):
-    offs = small_log(spark).select("topic", "partition", "offset")
-    starts = committed(spark, 10)
-    got = [(r.from_offset, r.until_offset) for r in rate_limited_plan(offs, starts, 2, 2).orderBy("batch").collect()]
-    assert got == [(10, 14), (14, 18), (18, 20)]
+    feeds = spark.createDataFrame([("f", "t", 8, "bytebuffer", "\t", 0, "/o", None, 2, 2, "smallest")],
+                                  "feed string, topic string, part_num int, reader string, delimiter string, skip bigint, output_base_dir string, "
+                                  "converter string, max_rate_per_partition bigint, batch_seconds int, offset_reset string")
+    runs = capped_runs(spark, small_log(spark), feeds, "f", 1_772_409_600_000, Lake.scratch(spark, "test-cap"), rate_cap(2, 2))
+    got = [(r.from_offset, r.until_offset, r.n_records) for r in runs.orderBy("batch").collect()]
+    assert got == [(10, 14, 4), (14, 18, 4), (18, 20, 2)]
     with pytest.raises(ValueError):
-        rate_limited_plan(offs, starts, 1, 0.5)
+        rate_cap(1, 0.5)
 
 
 def test_clock_line_is_not_a_position(spark):
