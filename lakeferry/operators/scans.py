@@ -78,14 +78,13 @@ def join_ranges(records: DataFrame, ranges: DataFrame, n_ranges: int | None = No
     keep = keep or []
     r = ranges.where(F.col("from_offset") < F.col("until_offset")).select(*RANGE_COLUMNS, *keep)
     in_range = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
-    if n_ranges is None:
-        n_ranges = r.count()
-    if n_ranges <= FEW_RANGES:
-        return records.join(F.broadcast(r), PART).where(in_range)
     b = F.lit(RANGE_BUCKET)
     first, last = F.floor(F.col("from_offset") / b), F.floor((F.col("until_offset") - 1) / b)
     is_wide = last - first >= WIDE_RANGE_BUCKETS
-    rows, n_wide = r.agg(F.sum(F.when(~is_wide, last - first + 1)), F.count_if(is_wide)).first()
+    if n_ranges is None or n_ranges > FEW_RANGES:
+        n_ranges, rows, n_wide = r.agg(F.count(F.lit(1)), F.sum(F.when(~is_wide, last - first + 1)), F.count_if(is_wide)).first()
+    if n_ranges <= FEW_RANGES:
+        return records.join(F.broadcast(r), PART).where(in_range)
     index = r.where(~is_wide).withColumn("bucket", F.explode(F.sequence(first, last)))
     if (rows or 0) <= BROADCAST_RANGES:
         index = F.broadcast(index)
