@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.operators.bounds import simple_bounds
 from lakeferry.operators.pieces import cut_ranges, locate
 from lakeferry.operators.records import distinct_records
 from lakeferry.operators.scans import within_bounds
 from lakeferry.plans.lake import Lake
 from lakeferry.plans.sqlparts import RECORDS_CTE
-from lakeferry.session import prepare
+from lakeferry.session import materialize, prepare
 from lakeferry.sinks import fs
 from lakeferry.sources import tables as T
 
@@ -92,10 +93,11 @@ class HourlyArchive:
     """Records by topic and the hour of their own time, with a manifest that names each hour's folders.
 
     A run adds a folder and manifest rows for the hours it touches; other hours keep their files.  A run counts once its
-    manifest is complete, and its files are then known and not taken again.  One run may add at a time."""
+    manifest is complete, and its files are then known and not taken again.  One run may change the archive at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
+        self._made: set[str] = set()  # data folders that this object wrote
 
     def hours(self) -> DataFrame:
         """The newest manifest row of each topic and hour."""
@@ -114,9 +116,24 @@ class HourlyArchive:
         return self.spark.read.schema(STORED).option("basePath", f"{self.folder}/data").parquet(*folders)
 
     def _write(self, records: DataFrame, name: str) -> None:
+        self._made.add(f"run={name}")
         # Rebalancing gives a small hour one file and splits a large one.
         records.hint("rebalance", "topic", "hour_of").write.partitionBy("topic", "hour_of").parquet(f"{self.folder}/data/run={name}")
 
+    def _next_run(self) -> tuple[int, str]:
+        run = len(fs.list_dirs(self.spark, f"{self.folder}/manifest"))
+        return run, f"{run}-{uuid.uuid4().hex[:8]}"
+
+    def _hour_folder(self, name: str) -> Column:
+        """Where a run put the records of the row's topic and hour."""
+        return F.concat(F.lit(f"{self.folder}/data/run={name}/topic="), "topic", F.lit("/hour_of="),
+                        F.coalesce("hour_of", F.lit("__HIVE_DEFAULT_PARTITION__")))
+
+    def _commit(self, run: int, name: str, files: DataFrame, hours: DataFrame) -> None:
+        """Note the files that a run took, then its hours; a reader sees all of these at once."""
+        files.select("file_id").distinct().coalesce(1).write.parquet(f"{self.folder}/files/{name}")
+        hours.withColumn("run", F.lit(run).cast("bigint")).coalesce(1).write.parquet(f"{self.folder}/manifest/{name}")
+
     def add(self, log: DataFrame, landings: DataFrame) -> None:
         """Archive the records of the files that are new; ``landings`` lists the earlier files too.
 
@@ -128,16 +145,14 @@ class HourlyArchive:
         if new.isEmpty():
             return
         pieces = cut_ranges(files, PART, LANDED, [*LANDED, "taken"]).where(~F.col("taken")).drop("taken", "n_ranges")
-        run = len(fs.list_dirs(self.spark, f"{self.folder}/manifest"))
-        name = f"{run}-{uuid.uuid4().hex[:8]}"
+        run, name = self._next_run()
         records = locate(distinct_records(within_bounds(log, new), "key", "value", "timestamp"), pieces, PART)
         hour = F.date_format(F.date_trunc("hour", "timestamp"), "yyyy-MM-dd-HH")
         self._write(records.withColumns({"hour_of": hour, "n_bytes": F.coalesce(F.octet_length("value"), F.lit(0))}), name)
-        folder = F.lit(f"{self.folder}/data/run={name}/topic=")
-        hour_folder = F.concat(folder, "topic", F.lit("/hour_of="), F.coalesce("hour_of", F.lit("__HIVE_DEFAULT_PARTITION__")))
         added = self._read([f"{self.folder}/data/run={name}"]).groupBy("topic", "hour_of").agg(
             F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("b"), F.count_distinct("file_id").alias("u"), F.max("landed_at").alias("at"))
-        added = added.select("topic", F.to_timestamp("hour_of", "yyyy-MM-dd-HH").alias("hour"), "n", "b", "u", "at", hour_folder.alias("folder"))
+        added = added.select("topic", F.to_timestamp("hour_of", "yyyy-MM-dd-HH").alias("hour"), "n", "b", "u", "at",
+                             self._hour_folder(name).alias("folder"))
         old = self.hours().withColumnsRenamed({"topic": "_topic", "hour": "_hour"})
         rows = added.join(old, (F.col("topic") == F.col("_topic")) & F.col("hour").eqNullSafe(F.col("_hour")), "left").select(
             "topic", "hour", (F.coalesce("n_records", F.lit(0)) + F.col("n")).alias("n_records"),
@@ -149,12 +164,50 @@ class HourlyArchive:
             self._write(self._read(scattered).drop("run"), f"{name}-merged")
             merged = F.array(F.regexp_replace(F.element_at("folders", -1), f"run={name}/", f"run={name}-merged/"))
             rows = rows.withColumn("folders", F.when(F.size("folders") > MOST_FOLDERS, merged).otherwise(F.col("folders")))
-        new.select("file_id").distinct().coalesce(1).write.parquet(f"{self.folder}/files/{name}")
-        rows.withColumn("run", F.lit(run).cast("bigint")).coalesce(1).write.parquet(f"{self.folder}/manifest/{name}")
+        self._commit(run, name, new, rows)
+
+    def erase_deleted(self) -> DataFrame:
+        """Erase every record that a later tombstone of its key, in its partition, deletes.
+
+        A key's last tombstone stays, and so does what follows it.  Hours that lose records are written again without
+        them and change together; others keep their files.  Old files are then removed if this object wrote them.  Those of
+        earlier runs are left to whoever owns the storage: :meth:`unused_folders` lists them.
+
+        Returns topic, hour, n_erased, n_kept and bytes_erased of the hours that lost records."""
+        same_key = ["topic", "partition", "key"]
+        gone = F.coalesce(F.col("offset") < F.col("deleted_at"), F.lit(False))
+        records = self.records(self.hours())
+        deleted = materialize(records.where(F.col("key").isNotNull() & F.col("value").isNull()).groupBy(*same_key).agg(
+            F.max("offset").alias("deleted_at")))
+        lost = materialize(records.join(deleted, same_key, "left").groupBy("topic", "hour_of").agg(
+            F.count_if(gone).alias("n_erased"), F.count_if(~gone).alias("n_kept"),
+            F.sum(F.when(gone, F.col("n_bytes")).otherwise(0)).alias("bytes_erased")).where("n_erased > 0"))
+        lost = lost.withColumn("hour", F.to_timestamp("hour_of", "yyyy-MM-dd-HH"))
+        if not lost.isEmpty():
+            run, name = self._next_run()
+            old = self.hours().withColumnsRenamed({"topic": "_topic", "hour": "_hour"})
+            rows = lost.join(old, (F.col("topic") == F.col("_topic")) & F.col("hour").eqNullSafe(F.col("_hour")))
+            kept = self.records(rows).join(deleted, same_key, "left").where(~gone)
+            self._write(kept.drop("deleted_at", "run"), name)
+            folders = F.when(F.col("n_kept") > 0, F.array(self._hour_folder(name))).otherwise(F.array().cast("array<string>"))
+            self._commit(run, name, self._taken().limit(0), rows.select(
+                "topic", "hour", F.col("n_kept").alias("n_records"), (F.col("n_bytes") - F.col("bytes_erased")).alias("n_bytes"),
+                "n_updates", "complete_at", folders.alias("folders")))
+        for folder in self.unused_folders():
+            if folder.split("/")[-3] in self._made:
+                fs.remove_dir(self.spark, folder)
+        return lost.select("topic", "hour", "n_erased", "n_kept", "bytes_erased")
+
+    def unused_folders(self) -> list[str]:
+        """Folders of records that no hour refers to any more, left by merging, erasing or a stopped run."""
+        used = {f for r in self.hours().select("folders").collect() for f in r.folders}
+        found = fs.match_dirs(self.spark, f"{self.folder}/data/run=*/topic=*/hour_of=*")
+        return [f for f in (f"{self.folder}/data/" + "/".join(path.split("/")[-3:]) for path in found) if f not in used]
 
     def records(self, hours: DataFrame) -> DataFrame:
         """The archived records of some of the manifest's hours."""
-        return self._read([f for r in hours.select("folders").collect() for f in r.folders])
+        folders = [f for r in hours.select("folders").collect() for f in r.folders]
+        return self._read(folders) if folders else self.spark.createDataFrame([], STORED)
 
 
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -203,3 +256,28 @@ SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*) AS n_records,
        CAST(sum(coalesce(octet_length("value"), 0)) AS BIGINT) AS n_bytes, count(DISTINCT file_id) AS n_updates, max(landed_at) AS complete_at
 FROM held WHERE is_new GROUP BY 1, 2
 """
+
+
+def erase_deleted_keys_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Archive the whole log by record hour, then erase what later tombstones of the same key delete."""
+    prepare(spark)
+    log = T.read_log(spark, folder)
+    archive = HourlyArchive(spark, (lake or Lake.scratch(spark, "erasure")).dir("by_hour"))
+    archive.add(log, simple_bounds(log).select(
+        F.lit(0).cast("bigint").alias("file_id"), F.current_timestamp().alias("landed_at"), *PART,
+        F.col("earliest").alias("from_offset"), F.col("end").alias("until_offset")))
+    return archive.erase_deleted()
+
+
+ERASE_DELETED_KEYS_SQL = f"""
+WITH {RECORDS_CTE},
+deleted AS (
+  SELECT topic, "partition", "key", max("offset") AS deleted_at FROM recs WHERE "key" IS NOT NULL AND "value" IS NULL GROUP BY ALL),
+marked AS (
+  SELECT r.topic, date_trunc('hour', r."timestamp") AS hour, coalesce(octet_length(r."value"), 0) AS n_bytes,
+         coalesce(r."offset" < d.deleted_at, false) AS gone
+  FROM recs r LEFT JOIN deleted d ON r.topic = d.topic AND r."partition" = d."partition" AND r."key" = d."key")
+SELECT topic, hour, count(*) FILTER (WHERE gone) AS n_erased, count(*) FILTER (WHERE NOT gone) AS n_kept,
+       CAST(sum(n_bytes) FILTER (WHERE gone) AS BIGINT) AS bytes_erased
+FROM marked GROUP BY 1, 2 HAVING n_erased > 0
+"""

@@ -104,3 +104,15 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     """True when the path exists and is a folder."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def match_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders whose path matches a pattern with ``*``, sorted."""
+    fs, p = _fs_path(spark, pattern)
+    return sorted(str(s.getPath().toString()) for s in fs.globStatus(p) or [] if s.isDirectory())
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder and what it holds; only for folders that the caller made itself in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)

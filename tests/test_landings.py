@@ -13,6 +13,7 @@ from lakeferry.operators.bounds import simple_bounds
 from lakeferry.plans.ingest import run_feed
 from lakeferry.plans.lake import Lake
 from lakeferry.plans.landings import FileIndex, HourlyArchive
+from lakeferry.sinks import fs
 from lakeferry.sources import tables as T
 from lakeferry.streaming.jobs import ArchiveIncomplete, check_archive
 from lakeferry.streaming.sources import LOG_SCHEMA
@@ -74,6 +75,40 @@ def test_hours_are_the_same_in_steps_and_untouched_ones_keep_their_files(spark,
     assert sorted(map(str, steps.records(steps.hours()).select(key).collect())) == sorted(map(str, log.select(key).distinct().collect()))
 
 
+def test_erased_records_are_in_no_file_and_other_hours_keep_theirs(spark, landings):
+    # Made-up records: key a is deleted at offset 40, b at 12 and 70, c never; a null key can't be deleted.
+    tombstones = {(0, 40): b"a", (0, 12): b"b", (0, 70): b"b"}
+    key = lambda p, o: tombstones.get((p, o)) or (b"a", b"b", b"c", None)[o % 4]
+    rows = [("t", p, o, key(p, o), None if (p, o) in tombstones else b"%d/%d" % (p, o), None if o == 1 else T0 + timedelta(minutes=3 * o))
+            for p, n in ((0, 103), (1, 10)) for o in range(n)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    archive = HourlyArchive(spark, Lake.scratch(spark, "test-erase").dir("h"))
+    for hour in range(1, 9):
+        archive.add(log, up_to(landings, hour))
+    before = {r.hour: r.folders for r in archive.hours().collect()}
+    last = {b"a": 40, b"b": 70}
+    stays = lambda r: not (r[1] == 0 and r[2] < last.get(r[3], 0))
+    lost = archive.erase_deleted().collect()
+    assert sum(r.n_erased for r in lost) == sum(not stays(r) for r in rows)
+    assert sum(r.bytes_erased for r in lost) == sum(len(r[4] or b"") for r in rows if not stays(r))
+    after = {r.hour: r.folders for r in archive.hours().collect()}
+    assert {h for h in before if before[h] != after[h]} == {r.hour for r in lost} < set(before)
+    on_disk = spark.read.parquet(f"{archive.folder}/data").select("partition", "offset").collect()
+    assert sorted(map(tuple, on_disk)) == sorted((r[1], r[2]) for r in rows if stays(r))
+    assert archive.unused_folders() == [] and archive.erase_deleted().count() == 0
+
+
+def test_erasing_leaves_files_of_earlier_runs_to_their_owner(spark, landings, log):
+    folder = Lake.scratch(spark, "test-erase").dir("h")
+    HourlyArchive(spark, folder).add(log, landings)
+    later = HourlyArchive(spark, folder)
+    lost = later.erase_deleted().collect()
+    unused = later.unused_folders()
+    # Offset 7 is a tombstone; the records before it lie in the first hour and, without a timestamp, in the null hour.
+    assert {r.hour for r in lost} == {T0, None} and len(unused) == 2 and all(fs.exists(spark, f) for f in unused)
+    assert HourlyArchive(spark, Lake.scratch(spark, "test-erase").dir("empty")).erase_deleted().count() == 0
+
+
 def test_runs_take_their_bounds_from_the_index(spark):
     d = data_dir("sf0.01")
     log, lines, feeds = T.read_log(spark, d), T.read_checkpoint_lines(spark, d), T.read_feeds(spark, d)
