@@ -162,14 +162,18 @@ def decode_message(data: bytes | None, fields: list[MessageField]) -> dict | Non
     return out
 
 
-def decode_messages(rows: DataFrame, fields: list[MessageField], keep: list[str]) -> DataFrame:
-    """Rows whose binary ``value`` is a message: the columns ``keep`` and one for each described field."""
+def decode_messages(rows: DataFrame, fields: list[MessageField], keep: list[str], every: bool = False) -> DataFrame:
+    """Rows whose binary ``value`` is a message: the columns ``keep`` and one for each described field.
+
+    With ``every``, the other rows stay too, with nulls for all fields."""
     schema = StructType([rows.schema[k] for k in keep] + message_schema(fields, keep).fields)
     arrow = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [decode_message(v, fields) for v in batch.column("value").to_pylist()]
+            if every:
+                found = [m or dict.fromkeys([f.name for f in fields]) for m in found]
             kept = batch.select(keep).filter(pa.array([m is not None for m in found], pa.bool_()))
             messages = [m for m in found if m is not None]
             columns = [pa.array([m[f.name] for m in messages], arrow.field(f.name).type) for f in fields]
