@@ -18,18 +18,37 @@ from lakeferry.llm.rows import words_of
 COMMON_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 # More notices, found by the same automaton.
 OTHER_PHRASES = {
-    "apache license": "apache", "bsd license": "bsd", "creative commons": "creative-commons",
-    "lesser general public license": "lgpl", "affero general public license": "agpl", "mit license": "mit",
-    "mozilla public license": "mpl", "public domain": "public-domain", "cc by nc": "cc-by-nc", "cc0": "public-domain",
+    "academic free license": "afl", "affero general public license": "agpl", "apache license": "apache", "apache software license": "apache",
+    "artistic license": "artistic", "boost software license": "bsl", "bsd license": "bsd", "cc by nc": "cc-by-nc", "cc by nd": "cc-by-nd",
+    "cc by sa": "cc-by-sa", "cc0": "public-domain", "common development and distribution license": "cddl",
+    "creative commons": "creative-commons", "eclipse public license": "epl", "european union public licence": "eupl",
+    "free documentation license": "gfdl", "isc license": "isc", "lesser general public license": "lgpl",
+    "microsoft public license": "ms-pl", "mit license": "mit", "mozilla public license": "mpl", "open database license": "odbl",
+    "open font license": "ofl", "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "public domain": "public-domain", "python software foundation license": "psf",
+    "redistribution and use in source and binary forms": "bsd", "unlicense": "unlicense", "zlib license": "zlib",
 }
 TAG = "spdx license identifier"
 # How much a licence restricts reuse: 0 not at all, 1 no reuse. By label, or by how an identifier begins.
 RESTRICTION = {
-    "public-domain": 0.0, "cc0": 0.0, "unlicense": 0.0, "0bsd": 0.0, "mit": 0.1, "bsd": 0.1, "isc": 0.1, "apache": 0.2,
-    "creative-commons": 0.3, "cc-by": 0.3, "cc-by-nc": 0.8, "mpl": 0.5, "epl": 0.5, "lgpl": 0.5, "gpl": 0.7, "agpl": 0.9,
-    "reserved": 1.0,
+    "public-domain": 0.0, "cc0": 0.0, "unlicense": 0.0, "0bsd": 0.0, "mit": 0.1, "bsd": 0.1, "isc": 0.1, "zlib": 0.1, "bsl": 0.1,
+    "psf": 0.1, "apache": 0.2, "afl": 0.2, "ms-pl": 0.3, "ofl": 0.3, "artistic": 0.3, "creative-commons": 0.3, "cc-by": 0.3,
+    "cc-by-sa": 0.5, "cc-by-nd": 0.8, "cc-by-nc": 0.8, "mpl": 0.5, "epl": 0.5, "cddl": 0.5, "lgpl": 0.5, "odbl": 0.5, "eupl": 0.6,
+    "gfdl": 0.7, "gpl": 0.7, "agpl": 0.9, "reserved": 1.0,
 }
 UNKNOWN_RESTRICTION = 0.8
+# SPDX identifiers without a version number, in lower case.
+PLAIN_IDENTIFIERS = set("""
+0bsd aal abstyles adobe-glyph adsl afmparse aml apafml baekmuk bahyph barr beerware bittorrent borceux bzip2 caldera copyleft-next
+crossword crystalstacker cube curl diffmark doc dotseqn dsdp dvipdfm egenix eurosym fair freeimage ftl giftware gl2ps glide glulxe
+gnuplot haskellreport hpnd ibm-pibs icu ijg imagemagick imatix info-zip intel intel-acpi isc jasper json latex2e leptonica libpng
+libtiff linux-openib makeindex miros mit mit-0 mit-advertising mit-cmu mit-enna mit-feh mitnfa motosoto mpich2 ms-pl ms-rl mtll multics
+mup naumen ncsa net-snmp netcdf newsletr ngpl nlpl noweb nrl ntp oclc openssl plexus postgresql psfrag psutils qhull rdisc rsa-md ruby
+saxpath scea sendmail sissl smppl snia ssh-openssh ssh-short tcl tcp-wrappers tosl unlicense vim w3c wsuipa wtfpl x11 xerox xinetd xnet
+xpp xskat zed zlib zlib-acknowledgement
+""".split())
+# All others carry a version, or are custom ones.
+VERSIONED = re.compile(r"[a-z][a-z0-9.+-]*-v?[0-9]+(\.[0-9]+)*([+a-z-][a-z0-9+-]*)?|bsd-[1-4]-clause[a-z0-9-]*|(documentref-[a-z0-9.-]+:)?licenseref-[a-z0-9.-]+")
 PRIORITY = {"or": 1, "and": 2, "with": 3}
 FOUND = "struct<n_words:bigint, places:array<bigint>, common:array<string>, labels:array<string>, restriction:double>"
 
@@ -40,11 +59,17 @@ def restriction(identifier: str) -> float:
     return RESTRICTION[max(known, key=len)] if known else UNKNOWN_RESTRICTION
 
 
+def is_identifier(word: str) -> bool:
+    """Whether a word, in lower case, is a licence identifier rather than prose."""
+    return word.removesuffix("+") in PLAIN_IDENTIFIERS or bool(VERSIONED.fullmatch(word))
+
+
 def evaluate(expression: str) -> tuple[list[str], float] | None:
     """Identifiers of a licence expression and its restriction, None if it isn't one.
 
     Either side of `or` may be chosen, so the milder counts; under `and` the stricter; an exception after
-    `with` takes a quarter off. `with` binds closest, then `and`."""
+    `with` takes a quarter off. `with` binds closest, then `and`. The expression ends where prose begins: of
+    `MIT and so on` it is `MIT`."""
     values: list[float] = []
     operators: list[str] = []
     names: list[str] = []
@@ -67,8 +92,14 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
                 apply()
             operators.append(word)
             operand_next = True
-        elif operand_next and word not in PRIORITY and re.search(r"[a-z0-9]", word):
+        elif operand_next and word not in PRIORITY and word not in "()":
             exception = bool(operators) and operators[-1] == "with"
+            if not exception and not is_identifier(word.rstrip(".:")):
+                if values and operators[-1] != "(":  # the operator was a word of the prose
+                    operators.pop()
+                    operand_next = False
+                break
+            word = word.rstrip(".:")
             values.append(0.0 if exception else restriction(word))
             names += [] if exception else [word]
             operand_next = False
