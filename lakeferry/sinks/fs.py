@@ -86,6 +86,21 @@ def claim_small_text(spark: SparkSession, path: str, text: str) -> bool:
         raise
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
+def move_file(spark: SparkSession, source: str, target: str, modified_ms: int) -> None:
+    """Move a file within one file system and set its modification time, by which streams order files."""
+    fs, p = _fs_path(spark, source)
+    to = _fs_path(spark, target)[1]
+    fs.setTimes(p, modified_ms, -1)
+    if not fs.rename(p, to):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the files in a path, sorted (empty when the path is absent)."""
     fs, p = _fs_path(spark, path)

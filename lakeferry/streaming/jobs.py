@@ -111,7 +111,8 @@ def archive_stream(stream: DataFrame, base: str, checkpoint: str, timeout_s: flo
         out = f"{base}/{sub}/batch={batch_id}/attempt={uuid.uuid4().hex}"
         seen.fresh(df, batch_id).write.mode("errorifexists").parquet(out)
         seen.add(spark.read.schema(LOG_SCHEMA).parquet(out), batch_id)
-        fs.write_small_text(spark, f"{marker}/_SUCCESS", out)
+        # The stream may be stopped as soon as the marker is seen, so it has to appear whole.
+        fs.claim_small_text(spark, f"{marker}/_SUCCESS", out)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if stop_after is None:

@@ -4,6 +4,7 @@ properties of consecutive runs."""
 from __future__ import annotations
 
 import tempfile
+import time
 from datetime import datetime, timedelta
 
 from hypothesis import given, settings
@@ -162,3 +163,21 @@ def test_a_stream_stops_between_batches_and_goes_on(spark):
 
     assert [run(stop_after=2), run(), run()] == [22, 42, 42]
     assert len(SJ.committed_batch_paths(spark, f"{root}/base")) == 4
+
+
+def test_a_batch_counts_as_archived_only_once_its_marker_is_whole(spark, monkeypatch):
+    from lakeferry.sinks import fs
+    root = tempfile.mkdtemp(prefix="lakeferry-marker-")
+    for i in range(3):
+        spark.createDataFrame(_records(range(i * 10, i * 10 + 10)), LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    write = fs.write_small_text
+
+    def slow(session, path, text):  # a store that shows a file some time before its content
+        write(session, path, "")
+        time.sleep(1)
+        write(session, path, text)
+
+    monkeypatch.setattr(fs, "write_small_text", slow)
+    for stop in ({"stop_after": 1}, {}):
+        SJ.archive_stream(log_stream(spark, f"{root}/landing", file_glob="*.parquet", max_files_per_trigger=1), f"{root}/base", f"{root}/ck", **stop)
+    assert SJ.read_archive(spark, f"{root}/base", LOG_SCHEMA).count() == 30
