@@ -212,6 +212,14 @@ def test_join_ranges_paths_agree(spark, n_ranges):
     assert got == want
 
 
+def test_records_meet_few_of_many_narrow_ranges(spark):
+    r = spark.range(20_000).selectExpr("id * 12 AS from_offset", "id * 12 + 12 + id % 5 AS until_offset")
+    size = S.bucket_size()
+    index = r.select(size.alias("size"), F.explode(F.sequence(F.floor(F.col("from_offset") / size), F.floor((F.col("until_offset") - 1) / size))).alias("bucket"))
+    assert index.groupBy("size", "bucket").count().agg(F.max("count")).first()[0] <= 2 * S.WIDTH_STEP
+    assert index.count() <= 2 * 20_000
+
+
 def test_kafka_time_bounds():
     start = datetime(2026, 3, 5, 12, 0, 0, 1, tzinfo=timezone.utc)
     opts = kafka.time_read_options(["b", "a"], "host:1", start, start + timedelta(hours=1))
