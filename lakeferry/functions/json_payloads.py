@@ -79,6 +79,24 @@ AD_EVENT_FIELDS = [
 ]
 
 
+def parse_objects(df, keep: list[str], name: str):
+    """``keep`` plus, as ``name``, the VARIANT of the binary ``value`` if that is exactly one JSON object, else null.
+
+    A parser stops after the first complete value, so a text is parsed once as ``[text,mark]``, its mark being a hash of
+    it.  The mark comes second only if the text is one value: a text that closes the array early or has a comma of its
+    own would have to hold its own hash.  Each step runs inside a one-row generator, so the optimizer cannot copy it
+    into filters that it pushes further down the plan."""
+    def step(rows, *made: Column):
+        return rows.select(*keep, F.inline(F.array(F.struct(*made))))
+
+    texts = step(df, json_text(F.col("value")).alias("_text"))
+    mark = F.xxhash64("_text")
+    marked = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(","), mark.cast("string"), F.lit("]")))
+    parsed = step(texts, F.when(F.col("_text").startswith("{"), marked).alias("_marked"), mark.alias("_mark"))
+    whole = F.try_variant_get("_marked", "$[1]", "bigint") == F.col("_mark")
+    return step(parsed, F.when(whole, F.try_variant_get("_marked", "$[0]", "variant")).alias(name))
+
+
 def _struct_schema(fields) -> str:
     """A struct of VARIANT fields mirroring the JSON paths, e.g. geo.country."""
     top: dict[str, list[str]] = {}
@@ -117,14 +135,10 @@ def decode_ad_events(df, keep: list[str], names: list[str] | None = None):
     """Rows of ``df`` whose binary ``value`` is one JSON object, as ``keep``
     plus typed ad event fields (all, or the named ones).
 
-    Each payload is parsed once: the validity checks and the VARIANT parse run
-    inside a one-row generator, so the optimizer cannot copy them into filters
-    it pushes further down the plan; the object is then cast once into a
-    struct of VARIANT fields."""
+    Each payload is parsed once (:func:`parse_objects`); the object is then cast once
+    into a struct of VARIANT fields."""
     wanted = [f for f in AD_EVENT_FIELDS if names is None or f[0] in names]
-    text = json_text(F.col("value"))
-    v = F.when(is_object_text(text), F.try_parse_json(text))
-    g = df.select(*keep, F.inline(F.array(F.struct(v.alias("_v")))))
+    g = parse_objects(df, keep, "_v")
     s = g.where(F.col("_v").isNotNull()).select(
         *keep, F.try_variant_get(F.col("_v"), "$", _struct_schema(wanted)).alias("_s"))
     return s.select(*keep, *_typed_fields(F.col("_s"), wanted))

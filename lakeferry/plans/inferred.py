@@ -71,9 +71,7 @@ def convert_by_inferred_schema(log: DataFrame, topic: str, run_ms: int, folder:
     read twice, for the schema and for the rows; all counts come from the write.  Without any field no file is written.
     ``log`` must belong to a session that tells names by letter case."""
     records = distinct_records(of_topic(log, topic), "value")
-    text = J.json_text(F.col("value"))
-    # A one-row generator keeps payloads from being parsed again wherever the result is used.
-    parsed = records.select(F.inline(F.array(F.struct(F.when(J.is_object_text(text), F.try_parse_json(text)).alias("object")))))
+    parsed = J.parse_objects(records, [], "object")
     schema = infer_schema(parsed)
     fields, seen, total = schema_fields(schema), Observation(), Observation()
     counted = parsed.observe(total, F.count(F.lit(1)).alias("n"), F.count("object").alias("converted"))

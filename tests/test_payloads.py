@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
+from lakeferry.functions import json_payloads as J
 from lakeferry.functions.beacons import beacon_columns
 from lakeferry.functions.protobuf import decode_app_event, decode_app_events
 from lakeferry.functions.text import utf8_text
@@ -167,3 +168,14 @@ def test_ad_fields_keep_json_types(spark):
     assert [tuple(r) for r in df.select(*J.ad_event_columns(v)).collect()] == got
     none = [None] * 9
     assert got == [("x", 5, *none[2:]), ("y", *none[1:]), (*none[:8], "c"), ("z", *none[1:])]
+
+
+def test_a_payload_is_parsed_once_and_whole(spark, capsys):
+    # Made-up payloads, most of them more or less than one object.
+    good = [b'{"a": 1}', b' {"a": "]"}\n', b"{}", b'{"a": {"b": [1, 2]}}']
+    bad = [b'{"a": 1} x', b'{"a": 1},2', b'{"a": 1}] [2', b'{"a": 1}, 5] x', b'{"a": 1}{"b": 2}', b"[1]", b"1", b"", b"{'a': 1}", b'{"a": "\t"}', b'{"a": 01}',
+           b'{"a": NaN}', b'{"a": 1', b'{"a": "\xff"}']
+    df = spark.createDataFrame([(v,) for v in [*good, *bad, None]], "value binary")
+    assert sorted(bytes(r.value) for r in J.parse_objects(df, ["value"], "v").where("v is not null").collect()) == sorted(good)
+    J.decode_ad_events(df, []).explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
