@@ -21,6 +21,7 @@ run time that is in the ledger already returns its stored report and writes noth
 from __future__ import annotations
 
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.paths import run_dir_for
 from lakeferry.operators.bounds import simple_bounds
+from lakeferry.operators.records import OFFSETS_PER_FILE
 from lakeferry.operators.resume import ingest_ranges
 from lakeferry.operators.scans import records_in_ranges
 from lakeferry.plans.lake import LEDGER_SCHEMA, LINE_SCHEMA, PLAN_SCHEMA, Lake
@@ -44,6 +46,9 @@ from lakeferry.sources.feeds import Feed, FeedError, load_feed, load_feeds
 MAX_CONCURRENT_FEEDS = 4
 REPORT_SCHEMA = ("topic string, partition int, from_offset bigint, until_offset bigint, "
                  "n_records bigint, n_bytes bigint")
+# Offsets of a run's ranges that one task archives.
+OFFSETS_PER_TASK = 1 << 14
+RUN_ROWS = "topic string, partition int, offset bigint, value binary"
 
 
 @dataclass
@@ -185,8 +190,10 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
                                 "topic string, partition int, from_offset bigint, until_offset bigint")
     # The run's slice is read once from the log and kept (memory, spilling to
     # disk) for the statistics pass and the write; a lost block is recomputed
-    # from the same deterministic ranges.
-    records = records_in_ranges(log, rdf, "value", n_ranges=len(ranges)).persist(StorageLevel.MEMORY_AND_DISK)
+    # from the same deterministic ranges.  A kept table keeps all partitions of
+    # its shuffle, so a small slice is put into few, and few files, beforehand.
+    n_tasks = 1 + sum(max(r.until_offset - r.from_offset, 0) for r in ranges) // OFFSETS_PER_TASK
+    records = records_in_ranges(log, rdf, "value", n_ranges=len(ranges)).coalesce(n_tasks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = {r.partition: (r.n, r.b, r.nn) for r in records.groupBy("partition").agg(
             F.count(F.lit(1)).alias("n"),
@@ -206,22 +213,46 @@ def run_feed(spark: SparkSession, log: DataFrame, lines: DataFrame | None, feeds
     return RunResult(feed, run_ms, out, report, dropped, records)
 
 
+def lay_out_by_run(log: DataFrame, starts: DataFrame, cap: int, folder: str) -> None:
+    """Write the payloads of some partitions into one folder for each run that advances a partition by ``cap`` offsets.
+
+    ``starts`` (topic, partition, start) says where a partition's first run begins.  One shuffle puts a run's rows into
+    few files, however many runs there are, and copies of a record into the same one."""
+    run = F.floor((F.col("offset") - F.col("start")) / F.lit(cap)).cast("bigint")
+    rows = log.select("topic", "partition", "offset", "value").join(F.broadcast(starts), ["topic", "partition"])
+    rows.withColumn("run", run).drop("start").repartition(
+        "run", F.floor(F.col("offset") / F.lit(OFFSETS_PER_FILE))).write.partitionBy("run").parquet(folder)
+
+
 def capped_runs(spark: SparkSession, log: DataFrame, feeds: DataFrame, feed: str, run_ms: int, lake: Lake,
                 cap: int | None) -> DataFrame:
     """Archive a feed's topic into a new lake, from its first record to its present end, by runs of at most ``cap``
     offsets per partition; returns the ranges and records that each run read.
 
-    Run folders are named by the minute, so the runs' clocks are a minute apart."""
+    Run folders are named by the minute, so the runs' clocks are a minute apart. If it takes several runs, the log is
+    read once and laid out by run, so that each run reads its own records only."""
     left = [(r.topic, r.partition, r.earliest, r.end)
             for r in simple_bounds(log, load_feed(feeds, feed).topic).collect()]
+    by_run = None
+    if cap is not None and any(end - start > cap for _, _, start, end in left):
+        by_run = lake.control(f"capped_runs/{uuid.uuid4().hex}")
+        starts = spark.createDataFrame([r[:3] for r in left], "topic string, partition int, start bigint")
+        lay_out_by_run(log, starts, cap, by_run)
     read, batch = [], 0
     while left:
+        own = log
+        if by_run is not None:
+            # A run whose offsets are all missing from the log has no folder.
+            path = f"{by_run}/run={batch}"
+            own = spark.read.schema(RUN_ROWS).parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], RUN_ROWS)
         ends = spark.createDataFrame(left, "topic string, partition int, from_offset bigint, until_offset bigint")
-        res = run_feed(spark, log, None, feeds, feed, run_ms + batch * 60_000, lake, ends=ends, cap=cap)
+        res = run_feed(spark, own, None, feeds, feed, run_ms + batch * 60_000, lake, ends=ends, cap=cap)
         read += [(topic, p, batch, start, until, n) for topic, p, start, until, n, _ in res.report]
         reached = {p: until for _, p, _, until, _, _ in res.report}
         left = [(topic, p, reached[p], end) for topic, p, _, end in left if reached[p] < end]
         batch += 1
+    if by_run is not None:
+        fs.remove_dir(spark, by_run)
     return spark.createDataFrame(read, "topic string, partition int, batch int, from_offset bigint, "
                                        "until_offset bigint, n_records bigint")
 

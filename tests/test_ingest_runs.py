@@ -9,6 +9,7 @@ from helpers import data_dir
 from lakeferry.functions.paths import to_epoch_ms
 from lakeferry.functions.text import utf8_text
 from lakeferry.operators.records import distinct_records, of_topic
+from lakeferry.plans import ingest
 from lakeferry.plans.ingest import capped_runs, run_feed
 from lakeferry.plans.lake import Lake
 from lakeferry.sinks.archive import read_sequence_file
@@ -79,6 +80,23 @@ def test_capped_runs_read_and_write_what_was_planned(spark):
     assert max(r.batch for r in got) > 0 and lake.ledger().count() == len(got)
 
 
+def test_a_capped_run_reads_its_own_records_only(spark, monkeypatch):
+    log = spark.createDataFrame([("device_beacons", p, o, b"x") for p, offsets in enumerate(([*range(12), 40, 40], range(3, 9))) for o in offsets],
+                                "topic string, partition int, offset bigint, value binary")
+    read = []
+
+    def run(session, own, *args, **kw):
+        read.append(own.count())
+        return run_feed(session, own, *args, **kw)
+
+    monkeypatch.setattr(ingest, "run_feed", run)
+    lake = Lake.scratch(spark, "test-capped-reads")
+    got = capped_runs(spark, log, _tables(spark, "sf0.001")[2], "beacon_archive", to_epoch_ms("2026-03-09T00:00:00Z"), lake, cap=10).collect()
+    # Partition 0 has no offsets from 12 to 39, and its last record came twice.
+    assert read == [16, 2, 0, 0, 2]
+    assert sorted((r.partition, r.batch, r.n_records) for r in got) == [(0, 0, 10), (0, 1, 2), (0, 2, 0), (0, 3, 0), (0, 4, 1), (1, 0, 6)]
+
+
 def test_capped_runs_walk_the_backlog(spark):
     log, lines, feeds = _tables(spark, "sf0.01")
     lake = Lake.scratch(spark, "test-capped")
