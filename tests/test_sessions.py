@@ -6,6 +6,7 @@ import random
 from itertools import groupby
 
 from lakeferry.plans.lake import Lake
+from lakeferry.sinks import fs
 from lakeferry.streaming.sessions import GAP_MS, SessionStore, decoding_counts, sessionize_stream
 from lakeferry.streaming.sources import LOG_SCHEMA, log_stream
 
@@ -64,3 +65,27 @@ def test_a_late_event_joins_two_sessions_and_other_days_keep_their_files(spark):
     assert sorted(map(tuple, store.sessions().collect())) == [("u", T0, T0 + 2 * GAP_MS, 3), ("u", T0 + 100 * GAP_MS, T0 + 100 * GAP_MS, 1)]
     assert len(folders & {d.folder for d in store._days(1)}) == 1
     assert SessionStore(spark, Lake.scratch(spark, "test-joined").dir("none")).sessions().count() == 0
+
+
+def jobs_of(spark, group, action):
+    """How many Spark jobs an action starts."""
+    spark.sparkContext.setJobGroup(group, "counted jobs")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_a_batch_takes_few_jobs_and_counts_only_once_it_is_finished(spark):
+    store = SessionStore(spark, Lake.scratch(spark, "test-finished").dir("s"))
+    events = lambda *rows: spark.createDataFrame(rows, "user_id string, client_ms bigint")
+    store.add(events(("u", T0)), 0)
+    assert jobs_of(spark, "test-finished", lambda: store.add(events(("u", T0 + GAP_MS), ("v", T0)), 1)) <= 8
+    before = sorted(map(tuple, store.sessions().collect()))
+    assert before == [("u", T0, T0 + GAP_MS, 2), ("v", T0, T0, 1)]
+    days = store.write(events(("v", T0 + GAP_MS)), 2)
+    fs.write_small_text(spark, f"{store.folder}/batches/2.stopped", "[")
+    assert not store.has(2) and sorted(map(tuple, store.sessions().collect())) == before
+    store.finish(days, 2)
+    assert sorted(map(tuple, store.sessions().collect())) == [before[0], ("v", T0, T0 + GAP_MS, 2)]
