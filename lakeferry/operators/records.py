Shuffle records once when they are archived by hour

Symptom: archive_by_record_hour wrote and read over four times its input in shuffles.
Evidence: each run shuffled whole records twice, once to drop copies and once to bring an hour's records together; 235 MB written for 0.05 GB of input.
Fix: records are dealt out by range of topic, hour, partition and offset, and the sort that the folders need also finds the copies. The log is scanned once more to sample the ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 570 -> 576 s, shuffle 3.48 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 2.26 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 1783 -> 1627 s, shuffle 28.53 -> 13.49 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 10.18 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 507 -> 540 s, shuffle 3.48 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 2.26 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -19,7 +19,7 @@ RECORD_KEY = ["topic", "partition", "offset"]
 LOG_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
 
-def distinct_records(log: DataFrame, *cols: str) -> DataFrame:
+def distinct_records(log: DataFrame, *cols: str, order: list[str] | None = None) -> DataFrame:
     """One row per (topic, partition, offset) carrying ``cols``.
 
     The key columns and the requested columns are projected first so that the
@@ -29,9 +29,15 @@ def distinct_records(log: DataFrame, *cols: str) -> DataFrame:
     hash aggregation even with binary payloads (keeping ``first`` of a binary
     column would force a sort-based aggregation with a sort on both sides of
     the shuffle).  The shuffle hashes the whole row, record key included,
-    which spreads a hot partition over all reducers."""
+    which spreads a hot partition over all reducers.
+
+    With ``order``, columns that include the record key, the rows are instead
+    dealt out by range and sorted in that order, for a write that wants them so.
+    The same shuffle and sort bring copies together."""
     wanted = RECORD_KEY + [c for c in cols if c not in RECORD_KEY]
-    return log.select(*wanted).distinct()
+    if order is None:
+        return log.select(*wanted).distinct()
+    return log.select(*wanted).repartitionByRange(*order).dropDuplicates(order).sortWithinPartitions(*order)
 
 
 def of_topic(log: DataFrame, topic: str | None) -> DataFrame:

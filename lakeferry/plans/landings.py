@@ -32,6 +32,8 @@ STORED = ("partition int, offset bigint, key binary, value binary, timestamp tim
           "n_bytes int, run string, topic string, hour_of string")
 # Folders that an hour's records may lie in before they are merged into one.
 MOST_FOLDERS = 4
+# How a folder's name gives a null hour.
+NO_HOUR = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _complete_runs(spark: SparkSession, folder: str) -> list[str]:
@@ -117,8 +119,11 @@ class HourlyArchive:
 
     def _write(self, records: DataFrame, name: str) -> None:
         self._made.add(f"run={name}")
+        records.write.partitionBy("topic", "hour_of").parquet(f"{self.folder}/data/run={name}")
+
+    def _rewrite(self, records: DataFrame, name: str) -> None:
         # Rebalancing gives a small hour one file and splits a large one.
-        records.hint("rebalance", "topic", "hour_of").write.partitionBy("topic", "hour_of").parquet(f"{self.folder}/data/run={name}")
+        self._write(records.hint("rebalance", "topic", "hour_of"), name)
 
     def _next_run(self) -> tuple[int, str]:
         run = len(fs.list_dirs(self.spark, f"{self.folder}/manifest"))
@@ -127,7 +132,7 @@ class HourlyArchive:
     def _hour_folder(self, name: str) -> Column:
         """Where a run put the records of the row's topic and hour."""
         return F.concat(F.lit(f"{self.folder}/data/run={name}/topic="), "topic", F.lit("/hour_of="),
-                        F.coalesce("hour_of", F.lit("__HIVE_DEFAULT_PARTITION__")))
+                        F.coalesce("hour_of", F.lit(NO_HOUR)))
 
     def _commit(self, run: int, name: str, files: DataFrame, hours: DataFrame) -> None:
         """Note the files that a run took, then its hours; a reader sees all of these at once."""
@@ -146,9 +151,13 @@ class HourlyArchive:
             return
         pieces = cut_ranges(files, PART, LANDED, [*LANDED, "taken"]).where(~F.col("taken")).drop("taken", "n_ranges")
         run, name = self._next_run()
-        records = locate(distinct_records(within_bounds(log, new), "key", "value", "timestamp"), pieces, PART)
         hour = F.date_format(F.date_trunc("hour", "timestamp"), "yyyy-MM-dd-HH")
-        self._write(records.withColumns({"hour_of": hour, "n_bytes": F.coalesce(F.octet_length("value"), F.lit(0))}), name)
+        # Payloads are shuffled once, into the order of the folders: an hour lies in few files, a large one in many tasks.
+        # Spark would sort again for folder names that may be null.
+        rows = locate(within_bounds(log, new), pieces, PART).withColumns(
+            {"topic": F.coalesce("topic", F.lit("")), "hour_of": F.coalesce(hour, F.lit(NO_HOUR))})
+        records = distinct_records(rows, "key", "value", "timestamp", *LANDED, "hour_of", order=["topic", "hour_of", "partition", "offset"])
+        self._write(records.withColumn("n_bytes", F.coalesce(F.octet_length("value"), F.lit(0))), name)
         added = self._read([f"{self.folder}/data/run={name}"]).groupBy("topic", "hour_of").agg(
             F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("b"), F.count_distinct("file_id").alias("u"), F.max("landed_at").alias("at"))
         added = added.select("topic", F.to_timestamp("hour_of", "yyyy-MM-dd-HH").alias("hour"), "n", "b", "u", "at",
@@ -161,7 +170,7 @@ class HourlyArchive:
             F.concat(F.coalesce("folders", F.array().cast("array<string>")), F.array("folder")).alias("folders"))
         scattered = [f for r in rows.where(F.size("folders") > MOST_FOLDERS).select("folders").collect() for f in r.folders]
         if scattered:
-            self._write(self._read(scattered).drop("run"), f"{name}-merged")
+            self._rewrite(self._read(scattered).drop("run"), f"{name}-merged")
             merged = F.array(F.regexp_replace(F.element_at("folders", -1), f"run={name}/", f"run={name}-merged/"))
             rows = rows.withColumn("folders", F.when(F.size("folders") > MOST_FOLDERS, merged).otherwise(F.col("folders")))
         self._commit(run, name, new, rows)
@@ -188,7 +197,7 @@ class HourlyArchive:
             old = self.hours().withColumnsRenamed({"topic": "_topic", "hour": "_hour"})
             rows = lost.join(old, (F.col("topic") == F.col("_topic")) & F.col("hour").eqNullSafe(F.col("_hour")))
             kept = self.records(rows).join(deleted, same_key, "left").where(~gone)
-            self._write(kept.drop("deleted_at", "run"), name)
+            self._rewrite(kept.drop("deleted_at", "run"), name)
             folders = F.when(F.col("n_kept") > 0, F.array(self._hour_folder(name))).otherwise(F.array().cast("array<string>"))
             self._commit(run, name, self._taken().limit(0), rows.select(
                 "topic", "hour", F.col("n_kept").alias("n_records"), (F.col("n_bytes") - F.col("bytes_erased")).alias("n_bytes"),

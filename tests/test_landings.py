@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from helpers import data_dir
@@ -75,6 +76,27 @@ def test_hours_are_the_same_in_steps_and_untouched_ones_keep_their_files(spark,
     assert sorted(map(str, steps.records(steps.hours()).select(key).collect())) == sorted(map(str, log.select(key).distinct().collect()))
 
 
+def test_records_are_shuffled_once_on_their_way_to_an_hour(spark, landings, log, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        if "/data/run=" in path:
+            plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    archive = HourlyArchive(spark, Lake.scratch(spark, "test-shuffles").dir("h"))
+    # File 5 holds no offsets at all, and the log may hold copies of a record without a key, a payload or a time.
+    archive.add(log, landings.where("file_id = 5"))
+    assert archive.hours().count() == 0
+    bare = log.where("partition = 1").select("topic", "partition", "offset", *[F.lit(None).cast(log.schema[c].dataType).alias(c) for c in ("key", "value", "timestamp")])
+    both = log.where("partition = 0").unionAll(bare).unionAll(bare)
+    archive.add(both, landings)
+    assert [p.count("Exchange") - p.count("BroadcastExchange") for p in plans[1:]] == [1]
+    key = ["partition", "offset", "key", "value", "timestamp"]
+    assert sorted(map(str, archive.records(archive.hours()).select(key).collect())) == sorted(map(str, both.select(key).distinct().collect()))
+
+
 def test_erased_records_are_in_no_file_and_other_hours_keep_theirs(spark, landings):
     # Made-up records: key a is deleted at offset 40, b at 12 and 70, c never; a null key can't be deleted.
     tombstones = {(0, 40): b"a", (0, 12): b"b", (0, 70): b"b"}
