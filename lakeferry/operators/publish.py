Number mirrored records where they are de-duplicated

Symptom: migrate_groups_to_mirror wrote and read about four times its input in shuffles.
Evidence: whole records were shuffled twice, by one block size to drop copies and by another to number them; 108 MB each of 232 MB written for 0.06 GB of input.
Fix: both steps use the same blocks of offsets, so one shuffle and one sort serve both, and rows are numbered before they meet the block totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 418 -> 402 s, shuffle 2.34 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 1289 -> 1242 s, shuffle 14.06 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.84 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 429 -> 403 s, shuffle 2.34 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -19,17 +19,21 @@ from lakeferry.operators.records import distinct_records, of_topic
 ORDER_BUCKET = 1 << 16
 
 
-def position_within(df: DataFrame, group_cols: list[str], order_col: str, name: str = "pos") -> DataFrame:
-    """0-based rank of each row within ``group_cols`` by a unique numeric ``order_col``."""
-    b = F.floor(F.col(order_col) / F.lit(ORDER_BUCKET))
-    x = df.withColumn("_ob", b)
-    counts = x.groupBy(*group_cols, "_ob").agg(F.count(F.lit(1)).alias("_n"))
-    wb = Window.partitionBy(*group_cols).orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
+def position_within(df: DataFrame, group_cols: list[str], order_col: str, name: str = "pos", bucket: str | None = None) -> DataFrame:
+    """0-based rank of each row within ``group_cols`` by a unique numeric ``order_col``.
+
+    ``bucket`` names a column of ``df`` that already cuts each group into buckets which ascend with ``order_col``; rows
+    dealt out by it are ranked where they are.  The result doesn't have it."""
+    b = bucket or "_ob"
+    x = df if bucket else df.withColumn(b, F.floor(F.col(order_col) / F.lit(ORDER_BUCKET)))
+    counts = x.groupBy(*group_cols, b).agg(F.count(F.lit(1)).alias("_n"))
+    wb = Window.partitionBy(*group_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     base = counts.withColumn("_base", F.coalesce(F.sum("_n").over(wb), F.lit(0))).drop("_n")
-    wi = Window.partitionBy(*group_cols, "_ob").orderBy(order_col)
-    return (x.join(base, group_cols + ["_ob"])
-            .withColumn(name, (F.col("_base") + F.row_number().over(wi) - 1).cast("bigint"))
-            .drop("_ob", "_base"))
+    wi = Window.partitionBy(*group_cols, b).orderBy(order_col)
+    # Ranked before the join, which keeps the order that the rows may come in.
+    return (x.withColumn("_rank", F.row_number().over(wi)).join(base, group_cols + [b])
+            .withColumn(name, (F.col("_base") + F.col("_rank") - 1).cast("bigint"))
+            .drop(b, "_base", "_rank"))
 
 
 def mirror_topic(log: DataFrame, source: str, target: str) -> DataFrame:

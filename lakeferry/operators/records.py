@@ -54,7 +54,7 @@ def dedupe_log(log: DataFrame) -> DataFrame:
 OFFSETS_PER_FILE = 1 << 18
 
 
-def dedupe_for_layout(log: DataFrame) -> DataFrame:
+def dedupe_for_layout(log: DataFrame, block: str | None = None, block_size: int = OFFSETS_PER_FILE) -> DataFrame:
     """Every record once, clustered for a ``partitionBy("topic", "partition")`` write.
 
     One shuffle does both jobs: rows are hashed by (topic, partition, offset
@@ -62,10 +62,13 @@ def dedupe_for_layout(log: DataFrame) -> DataFrame:
     a few partition folders to write, one file per block, instead of every
     task writing into every folder.  A hot partition is spread over its
     blocks.  Copies are found by one sort on the record key, which can spill and
-    also gives the order of the files; a hash table would hold all payloads."""
-    x = log.select(*LOG_COLUMNS).withColumn("_blk", F.floor(F.col("offset") / F.lit(OFFSETS_PER_FILE)))
+    also gives the order of the files; a hash table would hold all payloads.
+
+    ``block`` names a column that keeps each row's offset block."""
+    x = log.select(*LOG_COLUMNS).withColumn("_blk", F.floor(F.col("offset") / F.lit(block_size)))
     by_block = x.repartition("topic", "partition", "_blk").dropDuplicates(["topic", "partition", "_blk", "offset"])
-    return by_block.sortWithinPartitions("topic", "partition", "_blk", "offset").drop("_blk")
+    rows = by_block.sortWithinPartitions("topic", "partition", "_blk", "offset")
+    return rows.withColumnRenamed("_blk", block) if block else rows.drop("_blk")
 
 
 def removed_copies(log: DataFrame) -> DataFrame:

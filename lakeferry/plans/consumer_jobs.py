@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators import consumers as K
 from lakeferry.operators.bounds import simple_bounds
-from lakeferry.operators.publish import position_within
+from lakeferry.operators.publish import ORDER_BUCKET, position_within
 from lakeferry.operators.records import dedupe_for_layout
 from lakeferry.plans.lake import Lake
 from lakeferry.plans.sqlparts import RECORDS_CTE
@@ -171,7 +171,8 @@ def migrate_groups(commits: DataFrame, log: DataFrame, folder: str) -> DataFrame
     The mirror lies in ``<folder>/log``, laid out like the source, and the positions in ``<folder>/commits``: they are
     written once the mirror is complete, so a migration that stopped has none.  The source stays as it is."""
     spark = log.sparkSession
-    records = position_within(dedupe_for_layout(log), ["topic", "partition"], "offset", "mirror_offset")
+    by_block = dedupe_for_layout(log, "block", ORDER_BUCKET)
+    records = position_within(by_block, ["topic", "partition"], "offset", "mirror_offset", bucket="block")
     records.select("topic", "partition", F.col("mirror_offset").alias("offset"), "key", "value", "timestamp").write.parquet(f"{folder}/log")
     # Shuffled into one file: coalesce would put the records' ranking into one task too.
     K.mirrored_positions(commits, log).repartition(1).write.parquet(f"{folder}/commits")

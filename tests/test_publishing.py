@@ -9,12 +9,15 @@ import pytest
 
 from helpers import data_dir
 from lakeferry import __main__ as cli
+from lakeferry.operators import records
 from lakeferry.operators.bounds import simple_bounds
+from lakeferry.operators.publish import position_within
 from lakeferry.operators.records import distinct_records
 from lakeferry.plans import log_jobs, published
 from lakeferry.plans.lake import Lake
 from lakeferry.sinks import fs
 from lakeferry.sources import tables as T
+from lakeferry.streaming.sources import LOG_SCHEMA
 
 T0 = datetime(2026, 3, 2)
 
@@ -63,6 +66,24 @@ def test_a_publisher_that_runs_again_adds_nothing(spark, monkeypatch):
     assert [c["publisher"] for c in topic._claims()] == ["a", "c", "b"]
 
 
+def test_records_laid_out_by_block_are_numbered_where_they_are(spark):
+    rows = [("t", p, o, None if o % 3 else b"k", None if o % 5 == 0 else b"%d" % o, None) for p, n in ((0, 50), (1, 3)) for o in range(n) if o % 7]
+    log = spark.createDataFrame(rows + rows[::2], LOG_SCHEMA)
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        placed = position_within(records.dedupe_for_layout(log, "block", 8), ["topic", "partition"], "offset", "place", bucket="block")
+        plan = placed._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, placed.collect()), key=lambda r: r[:3])
+    finally:
+        spark.conf.set(broadcast, before)
+    # One shuffle of whole records; the other three carry record keys and counts only.
+    assert plan.count("Exchange") == 4
+    place = {p: sorted(r[2] for r in rows if r[1] == p).index for p in (0, 1)}
+    assert placed.columns == [*records.LOG_COLUMNS, "place"] and got == [(*r, place[r[1]](r[2])) for r in rows]
+
+
 def test_current_snapshot_is_replaced(spark):
     lake, d = Lake.scratch(spark, "test-snapshots"), data_dir("sf0.01")
     topic = "ad_impressions"
