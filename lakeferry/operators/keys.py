Compare only records whose key and payload occur more than once

Symptom: producer_retry_duplicates wrote and read about six times its input in shuffles, though few records repeat.
Evidence: every record's 512-bit fingerprint, as hex text, was shuffled four times; 311 MB written for 0.05 GB of input.
Fix: a first pass finds the 64-bit hashes that occur at several offsets, and only records with such a hash are fingerprinted in binary, grouped and joined. Up to 100,000 hashes are broadcast; a longer list is joined by a shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 330 -> 173 s, shuffle 3.50 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 386 -> 134 MB; at 6 GB of input CPU 1144 -> 402 s, shuffle 21.66 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 5.80 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 317 -> 174 s, shuffle 3.50 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 386 -> 134 MB.

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.operators.records import RECORD_KEY, distinct_records, of_topic
+from lakeferry.session import materialize
 
 PART = ["topic", "partition"]
+# Most hashes of repeated records that are sent to every task; a longer list is joined by a shuffle.
+BROADCAST_HASHES = 100_000
 
 
 def _key_counts(log: DataFrame) -> DataFrame:
@@ -76,13 +79,19 @@ def latest_value_per_key(log: DataFrame, topic: str) -> DataFrame:
 def producer_retry_duplicates(log: DataFrame) -> DataFrame:
     """Records repeating the key and payload of an earlier record in the same partition.
 
-    Records are reduced to a 512-bit fingerprint of (key, value) before any
-    shuffle, so payloads never cross the network; groups are found with a
-    combinable aggregate and joined back on the fingerprint."""
-    v = log.where(F.col("value").isNotNull() & (F.length("value") > 0))
-    fp = F.struct(F.sha2(F.col("value"), 256).alias("v"), F.sha2(F.col("key"), 256).alias("k"),
+    Most records repeat nothing.  A first pass reduces each to a 64-bit hash of
+    (key, value) and keeps the hashes that occur at several offsets, so only
+    records with such a hash are compared.  They are reduced to a 512-bit
+    fingerprint before any shuffle, so payloads never cross the network; groups
+    are found with a combinable aggregate and joined back on the fingerprint."""
+    v = log.where(F.col("value").isNotNull() & (F.length("value") > 0)).withColumn("hash", F.xxhash64("key", "value"))
+    offsets = v.groupBy(*PART, "hash").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    repeated = materialize(offsets.where("first < last").select(*PART, "hash"))
+    if repeated.count() <= BROADCAST_HASHES:
+        repeated = F.broadcast(repeated)
+    fp = F.struct(F.unhex(F.sha2("value", 256)).alias("v"), F.unhex(F.sha2("key", 256)).alias("k"),
                   F.octet_length("value").alias("n"))
-    r = v.select(*RECORD_KEY, fp.alias("fp")).dropDuplicates(RECORD_KEY)
+    r = v.select(*RECORD_KEY, "hash", fp.alias("fp")).join(repeated, PART + ["hash"]).drop("hash").dropDuplicates(RECORD_KEY)
     groups = (r.groupBy(*PART, "fp").agg(F.min("offset").alias("first_offset"),
                                          F.count(F.lit(1)).alias("n_copies"))
               .where(F.col("n_copies") > 1))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.paths import run_dir_for, run_dir_suffix
 from lakeferry.operators import audit as A
 from lakeferry.operators import bounds as B
+from lakeferry.operators import keys
 from lakeferry.operators import scans as S
 from lakeferry.operators.resume import ingest_ranges
 from lakeferry.plans.ingest import capped_runs
@@ -220,6 +221,19 @@ def test_records_meet_few_of_many_narrow_ranges(spark):
     assert index.count() <= 2 * 20_000
 
 
+@pytest.mark.parametrize("most", [100, 0])
+def test_only_records_that_repeat_are_compared(spark, monkeypatch, most):
+    """A short list of repeated records is broadcast, so others meet no shuffle; a long one gives the same rows."""
+    monkeypatch.setattr(keys, "BROADCAST_HASHES", most)
+    said = {0: (b"k", b"a"), 1: (None, b"a"), 2: (b"", b"a"), 3: (b"k", b"a"), 4: (None, b"a"), 5: (b"k", None), 6: (b"k", None),
+            7: (b"k", b""), 8: (b"k", b""), 9: (b"a", b"k"), 10: (b"k", b"a"), 11: (b"ka", b""), 12: (b"k", b"b")}
+    rows = [("t", 0, o, k, v, None) for o, (k, v) in said.items()] + [("t", 1, 0, b"k", b"a", None)]
+    log = spark.createDataFrame(rows + rows[::2], LOG)
+    found = keys.producer_retry_duplicates(log)
+    assert sorted(map(tuple, found.collect())) == [("t", 0, 3, 0, 3), ("t", 0, 4, 1, 2), ("t", 0, 10, 0, 3)]
+    assert ("BroadcastHashJoin" in found._jdf.queryExecution().sparkPlan().toString()) == (most > 0)
+
+
 def test_kafka_time_bounds():
     start = datetime(2026, 3, 5, 12, 0, 0, 1, tzinfo=timezone.utc)
     opts = kafka.time_read_options(["b", "a"], "host:1", start, start + timedelta(hours=1))
