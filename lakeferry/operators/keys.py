Shuffle records once to find and list repeated ones

Symptom: on a log whose records nearly all repeat, producer_retry_duplicates shuffled as much as it did without its first pass.
Evidence: records were fingerprinted and de-duplicated twice, for the groups and for the join with them, as the two plans differed in one filter on offsets.
Fix: both uses start from records with an offset, which the log promises, so Spark runs that part once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 330 -> 173 s, shuffle 3.50 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 386 -> 134 MB; at 6 GB of input CPU 1144 -> 402 s, shuffle 21.66 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 5.80 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 317 -> 174 s, shuffle 3.50 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 386 -> 134 MB.

@@ -84,7 +84,9 @@ def producer_retry_duplicates(log: DataFrame) -> DataFrame:
     records with such a hash are compared.  They are reduced to a 512-bit
     fingerprint before any shuffle, so payloads never cross the network; groups
     are found with a combinable aggregate and joined back on the fingerprint."""
-    v = log.where(F.col("value").isNotNull() & (F.length("value") > 0)).withColumn("hash", F.xxhash64("key", "value"))
+    # Offsets are never null. Saying so gives both uses of ``r`` the same plan, so they share its shuffle.
+    v = log.where(F.col("offset").isNotNull() & F.col("value").isNotNull() & (F.length("value") > 0))
+    v = v.withColumn("hash", F.xxhash64("key", "value"))
     offsets = v.groupBy(*PART, "hash").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
     repeated = materialize(offsets.where("first < last").select(*PART, "hash"))
     if repeated.count() <= BROADCAST_HASHES:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from datetime import datetime, timedelta, timezone
 
@@ -232,6 +233,9 @@ def test_only_records_that_repeat_are_compared(spark, monkeypatch, most):
     found = keys.producer_retry_duplicates(log)
     assert sorted(map(tuple, found.collect())) == [("t", 0, 3, 0, 3), ("t", 0, 4, 1, 2), ("t", 0, 10, 0, 3)]
     assert ("BroadcastHashJoin" in found._jdf.queryExecution().sparkPlan().toString()) == (most > 0)
+    # The records and their groups come from one shuffle.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange .*Exchange hashpartitioning\(topic#\d+, partition#\d+, offset#", plan)
 
 
 def test_kafka_time_bounds():
